@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "occuspark",
     """Create (or reuse) a session with the package's settings applied."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -42,11 +44,15 @@ def apply_settings(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Job state and lineage cuts go there, never to a machine-local folder.
+    Job state and lineage cuts go there, never to a machine-local folder.  A
+    single-machine session (``local`` master) without the setting gets a new
+    folder of its own; on a cluster the setting is required.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+        if not directory and spark.sparkContext.master.startswith("local"):
+            directory = tempfile.mkdtemp(prefix="occuspark-")
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir()
