@@ -53,8 +53,14 @@ def _cells(df: DataFrame, size: int, clip: tuple | None = None) -> DataFrame:
 def zone_shapes(zones: DataFrame) -> DataFrame:
     """Zones with their edges, first vertex and bounding box (parsed once)."""
     shaped = _with_shape(zones.select("zone_id", "type_zone", "code", "geometrie"), "geometrie")
+    # An axis-aligned rectangle: four axis-parallel edges through the box corners.
+    rect = ((F.size("_segments") == 4)
+            & F.forall("_segments", lambda e: (e["ax"] == e["bx"]) | (e["ay"] == e["by"]))
+            & F.forall("_vertices", lambda v: ((v["x"] == F.col("_minx")) | (v["x"] == F.col("_maxx")))
+                       & ((v["y"] == F.col("_miny")) | (v["y"] == F.col("_maxy")))))
     return shaped.select("zone_id", "type_zone", "code", "_minx", "_maxx", "_miny", "_maxy",
-                         F.col("_segments").alias("_z_edges"), F.col("_vertices")[0].alias("_z_first"))
+                         F.col("_segments").alias("_z_edges"), F.col("_vertices")[0].alias("_z_first"),
+                         rect.alias("_z_rect"))
 
 
 def relate_to_zones(records: DataFrame, zones: DataFrame, id_col: str = "identifiant_origine",
@@ -73,7 +79,7 @@ def relate_to_zones(records: DataFrame, zones: DataFrame, id_col: str = "identif
     zone_attrs = zs.select(F.col("zone_id").alias("_za_id"), "type_zone", "code",
                            F.col("_minx").alias("_zminx"), F.col("_maxx").alias("_zmaxx"),
                            F.col("_miny").alias("_zminy"), F.col("_maxy").alias("_zmaxy"),
-                           "_z_edges", "_z_first")
+                           "_z_edges", "_z_first", "_z_rect")
     recs = _cells(_with_shape(records.select(id_col, wkt_col), wkt_col), cell_size, clip)
     cand = recs.join(bounded_broadcast(zone_cells),
                      (recs["_cx"] == F.col("_zcx")) & (recs["_cy"] == F.col("_zcy")), "inner")
@@ -82,6 +88,9 @@ def relate_to_zones(records: DataFrame, zones: DataFrame, id_col: str = "identif
     cand = cand.join(bounded_broadcast(zone_attrs), F.col("zone_id") == F.col("_za_id"), "inner")
     boxes = ((F.col("_minx") <= F.col("_zmaxx")) & (F.col("_zminx") <= F.col("_maxx"))
              & (F.col("_miny") <= F.col("_zmaxy")) & (F.col("_zminy") <= F.col("_maxy")))
-    hit = G.intersects_area(F.col("_gtype"), F.col("_vertices"), F.col("_segments"),
-                            F.col("_z_edges"), F.col("_z_first"))
+    # A point and a rectangle share a point exactly when the boxes overlap.
+    simple = (F.col("_gtype") == F.lit("POINT")) & F.col("_z_rect")
+    hit = F.when(simple, F.lit(True)).otherwise(
+        G.intersects_area(F.col("_gtype"), F.col("_vertices"), F.col("_segments"),
+                          F.col("_z_edges"), F.col("_z_first")))
     return cand.filter(boxes & hit).select(id_col, "zone_id", "type_zone", "code")

@@ -27,6 +27,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         for f in declared.fields])
 
 
+# Tables that grow with the data volume; their scans are spread over the
+# cluster's cores when the files give fewer splits than there are cores.
+GROWING_TABLES = {"field_observations", "observers", "person_registry", "id_ledger", "modified_observations"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session's parallelism.
+
+    A large input arrives in many files or row groups and is left alone; a
+    small one stored as a single row group would otherwise run every step
+    before the first shuffle in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class SourceTables:
     """Lazy access to the tables of one input folder."""
 
@@ -35,7 +51,8 @@ class SourceTables:
         self.root = root.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        return spread(df) if name in GROWING_TABLES else df
 
     @cached_property
     def observations(self) -> DataFrame:
