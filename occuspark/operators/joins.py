@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    The count is taken on the (projected) side itself, so the decision holds
-    whatever the data volume; above the bound the join stays a shuffle join
-    that adaptive execution may still turn into a broadcast at run time.
+    ``rows`` is a known upper bound on the side's size (for instance the row
+    count of the table it projects or filters); without it the side is
+    counted.  Above the bound the join stays a shuffle join that adaptive
+    execution may still turn into a broadcast at run time.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= max_rows else df

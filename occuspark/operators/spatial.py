@@ -67,7 +67,10 @@ def relate_to_zones(records: DataFrame, zones: DataFrame, id_col: str = "identif
                     wkt_col: str = "geometrie", cell_size: int = CELL_SIZE) -> DataFrame:
     """(id, zone_id, type_zone, code) for every zone a record's geometry touches."""
     zs = zone_shapes(zones)
-    extent = zs.agg(F.min("_minx"), F.max("_maxx"), F.min("_miny"), F.max("_maxy")).first()
+    cells_of = (F.floor(F.col("_maxx") / cell_size) - F.floor(F.col("_minx") / cell_size) + 1) \
+        * (F.floor(F.col("_maxy") / cell_size) - F.floor(F.col("_miny") / cell_size) + 1)
+    extent = zs.agg(F.min("_minx"), F.max("_maxx"), F.min("_miny"), F.max("_maxy"),
+                    F.count(F.lit(1)), F.sum(cells_of)).first()
     if extent[0] is None:
         return records.sparkSession.createDataFrame(
             [], f"{id_col} string, zone_id bigint, type_zone string, code string")
@@ -81,11 +84,12 @@ def relate_to_zones(records: DataFrame, zones: DataFrame, id_col: str = "identif
                            F.col("_miny").alias("_zminy"), F.col("_maxy").alias("_zmaxy"),
                            "_z_edges", "_z_first", "_z_rect")
     recs = _cells(_with_shape(records.select(id_col, wkt_col), wkt_col), cell_size, clip)
-    cand = recs.join(bounded_broadcast(zone_cells),
+    n_zones, n_cells = int(extent[4]), int(extent[5])
+    cand = recs.join(bounded_broadcast(zone_cells, rows=n_cells),
                      (recs["_cx"] == F.col("_zcx")) & (recs["_cy"] == F.col("_zcy")), "inner")
     # Test each (record, zone) pair only in the lowest cell both boxes cover.
     cand = cand.filter((F.col("_cx") == F.greatest("_cx0", "_zx0")) & (F.col("_cy") == F.greatest("_cy0", "_zy0")))
-    cand = cand.join(bounded_broadcast(zone_attrs), F.col("zone_id") == F.col("_za_id"), "inner")
+    cand = cand.join(bounded_broadcast(zone_attrs, rows=n_zones), F.col("zone_id") == F.col("_za_id"), "inner")
     boxes = ((F.col("_minx") <= F.col("_zmaxx")) & (F.col("_zminx") <= F.col("_maxx"))
              & (F.col("_miny") <= F.col("_zmaxy")) & (F.col("_zminy") <= F.col("_maxy")))
     # A point and a rectangle share a point exactly when the boxes overlap.

@@ -13,14 +13,14 @@ RANK_COLUMNS = [("KD", "kingdom"), ("PH", "phylum"), ("CL", "class_code"),
                 ("OR", "order_code"), ("FM", "family"), ("GN", "genus")]
 
 
-def resolve_taxa(obs: DataFrame, taxa: DataFrame) -> DataFrame:
+def resolve_taxa(obs: DataFrame, taxa: DataFrame, taxa_rows: int | None = None) -> DataFrame:
     """Add ``taxon_code`` (parsed code) and ``cd_ref_resolved`` to source rows.
 
     The taxonomy is a fixed reference table; it is broadcast after a size
     check, so the skewed popularity of taxa never meets a shuffle here.
     """
     lookup = bounded_broadcast(taxa.select(F.col("cd_nom").alias("_tx_cd_nom"),
-                                           F.col("cd_ref").alias("_tx_cd_ref")))
+                                           F.col("cd_ref").alias("_tx_cd_ref")), rows=taxa_rows)
     coded = obs.withColumn("taxon_code", rules.taxon_code(F.col("cd_nom")))
     joined = coded.join(lookup, coded["taxon_code"] == lookup["_tx_cd_nom"], "left")
     return joined.withColumn("cd_ref_resolved",

@@ -73,9 +73,9 @@ def record_columns(obs: DataFrame, profile: ImportProfile) -> dict[str, F.Column
     return cols
 
 
-def with_taxon(obs: DataFrame, taxa: DataFrame) -> DataFrame:
+def with_taxon(obs: DataFrame, taxa: DataFrame, taxa_rows: int | None = None) -> DataFrame:
     """Source rows with ``cd_nom``/``cd_ref`` of the fact: the resolved accepted code."""
-    resolved = resolve_taxa(obs, taxa)
+    resolved = resolve_taxa(obs, taxa, taxa_rows)
     return resolved.withColumn("fact_cd_ref", F.col("cd_ref_resolved"))
 
 
@@ -98,7 +98,8 @@ def fact_rows(tables: SourceTables, profile: ImportProfile, obs: DataFrame | Non
     with_ds = obs.withColumn("jdd_id", F.lit(profile.dataset_id)) \
         .join(ds, F.col("jdd_id") == F.col("_ds_id"), "inner").drop("_ds_id")
     place_lookup = bounded_broadcast(places.select(F.col("id").alias("_place_id"),
-                                                   F.col("nom").alias("_place_nom")))
+                                                   F.col("nom").alias("_place_nom")),
+                                     rows=tables.rows("place_names") if places is tables.places else None)
     return with_ds.join(place_lookup, with_ds["id_lieu_dit"] == place_lookup["_place_id"], "left") \
         .drop("_place_id")
 
@@ -142,7 +143,7 @@ def build_facts(tables: SourceTables, profile: ImportProfile, start: int = 0,
     """The dataset's 50-column facts, in the standard column order."""
     obs = tables.observations if obs is None else obs
     ledger = tables.ledger if ledger is None else ledger
-    facts = fact_rows(tables, profile, obs=with_taxon(obs, tables.taxa), datasets=datasets)
+    facts = fact_rows(tables, profile, obs=with_taxon(obs, tables.taxa, tables.rows("taxa")), datasets=datasets)
     keyed = keyed_facts(facts, ledger, profile, start, salt)
     cols = record_columns(keyed, profile)
     cols.update({
@@ -188,7 +189,7 @@ def observation_taxon(spark: SparkSession, sf_dir: str, profile: ImportProfile |
     """Accepted taxon code and cited name of each source record."""
     profile = profile or ImportProfile()
     tables = SourceTables(spark, sf_dir)
-    resolved = with_taxon(tables.observations, tables.taxa)
+    resolved = with_taxon(tables.observations, tables.taxa, tables.rows("taxa"))
     return resolved.select(
         id_text(F.col("id_obs")).alias("identifiant_origine"),
         F.col("fact_cd_ref").alias("cd_nom"),

@@ -25,7 +25,7 @@ def enriched_records(tables: SourceTables, profile: ImportProfile | None = None)
     """
     profile = profile or ImportProfile()
     c = F.col
-    resolved = resolve_taxa(tables.observations, tables.taxa)
+    resolved = resolve_taxa(tables.observations, tables.taxa, tables.rows("taxa"))
     sens = rules.sensitivity_columns(c("diffusable"), profile.organisation, profile.run_ts)
     return resolved.withColumnRenamed("cd_ref_resolved", "cd_ref").select(
         "*",
@@ -67,7 +67,7 @@ def listed_taxa(taxon_status: DataFrame, profile: ImportProfile) -> DataFrame:
 
 def with_reassessed_sensitivity(records: DataFrame, tables: SourceTables, profile: ImportProfile) -> DataFrame:
     """Replace the provisional sensitivity of records of listed taxa (level '4', named referential)."""
-    listed = bounded_broadcast(listed_taxa(tables.taxon_status, profile))
+    listed = bounded_broadcast(listed_taxa(tables.taxon_status, profile), rows=tables.rows("taxon_status"))
     c = F.col
     base = rules.sensitivity_columns(c("diffusable"), profile.organisation, profile.run_ts)
     joined = records.join(listed, records["cd_ref"] == listed["_listed_ref"], "left")

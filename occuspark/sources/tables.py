@@ -49,6 +49,13 @@ class SourceTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: dict[str, int] = {}
+
+    def rows(self, name: str) -> int:
+        """Row count of a table, counted once per instance (an upper bound for its projections)."""
+        if name not in self._rows:
+            self._rows[name] = read_table(self.spark, self.root, name).count()
+        return self._rows[name]
 
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.root, name)
