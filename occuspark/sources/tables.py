@@ -27,6 +27,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         for f in declared.fields])
 
 
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partition_column: str | None = None,
+                    lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int = 1,
+                    properties: dict | None = None) -> DataFrame:
+    """Read a remote table over JDBC under the declared schema of ``name``.
+
+    With a numeric ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` range queries that run in parallel; only the declared
+    columns are requested, so undeclared (secret or contact) columns never
+    leave the source database.
+    """
+    declared = schemas.SOURCE_SCHEMAS[name]
+    query = f"(SELECT {', '.join(f.name for f in declared.fields)} FROM {table}) src"
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", query)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound) \
+            .option("upperBound", upper_bound).option("numPartitions", num_partitions)
+    df = reader.load()
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 # Tables that grow with the data volume; their scans are spread over the
 # cluster's cores when the files give fewer splits than there are cores.
 GROWING_TABLES = {"field_observations", "observers", "person_registry", "id_ledger", "modified_observations"}
