@@ -69,16 +69,18 @@ def latest_changes_result(spark: SparkSession, sink: str) -> DataFrame:
     return newest.select("id_obs", "_v.last_modified_at", "_v.last_kind", "_v.n_changes", "_v.first_reported_at")
 
 
-def start_change_dedup(feed: DataFrame, sink: str, checkpoint: str, watermark: str = "45 days",
+def start_change_dedup(feed: DataFrame, sink: str, checkpoint: str, watermark: str | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Maintain one row per distinct change (id_obs, modified_at, change_kind) with its first report.
 
-    The watermark on the change time lets the state store forget changes
-    older than the longest delivery delay; a change arriving within that
-    delay still lands in its own day.
+    By default no change is ever dropped for lateness, whatever order the
+    feed arrives in.  A ``watermark`` on the change time (longer than the
+    longest delivery delay) lets the state store forget old changes when the
+    feed is known to arrive in order.
     """
-    state = feed.withWatermark("modified_at", watermark) \
-        .groupBy("id_obs", "modified_at", "change_kind").agg(F.min("reported_at").alias("first_reported_at"))
+    if watermark is not None:
+        feed = feed.withWatermark("modified_at", watermark)
+    state = feed.groupBy("id_obs", "modified_at", "change_kind").agg(F.min("reported_at").alias("first_reported_at"))
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(_versioned_sink(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer
