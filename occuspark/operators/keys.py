@@ -8,11 +8,19 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 1_000_000
+
+
+def _bucketize(df: DataFrame, order_col: str, splits: list[float] | None) -> DataFrame:
+    if splits is None:
+        return df.withColumn("_bucket", F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket") \
+        .transform(df.withColumn("_order_value", F.col(order_col).cast("double"))).drop("_order_value")
 
 
 def assign_dense_keys(df: DataFrame, order_col: str, start: int, key: str,
-                      tiebreak: tuple[str, ...] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      tiebreak: tuple[str, ...] = (), rows_per_bucket: int = ROWS_PER_BUCKET,
+                      weights: DataFrame | None = None) -> DataFrame:
     """Add ``key`` = start+1 .. start+n, increasing with ``order_col``.
 
     Rows are cut into buckets of about ``rows_per_bucket`` consecutive values
@@ -21,21 +29,25 @@ def assign_dense_keys(df: DataFrame, order_col: str, start: int, key: str,
     bucket sizes offsets the buckets.  No task ever sees more than one bucket,
     and the key is a pure function of the data, so a recomputed task gives
     the same keys.
+
+    ``weights`` (columns ``order_col`` and ``_w``) may give the number of rows
+    of ``df`` per value of ``order_col`` from a cheaper plan, so the sizing
+    passes do not recompute an expensive ``df``.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n")).first()
-    n = stats["n"]
+    counting = weights if weights is not None else df.select(order_col, F.lit(1).alias("_w"))
+    n = counting.agg(F.sum("_w").alias("n")).first()["n"] or 0
     order = [F.col(order_col)] + [F.col(c) for c in tiebreak]
-    if n <= rows_per_bucket:
-        bucketed = df.withColumn("_bucket", F.lit(0.0))
-    else:
+    splits = None
+    if n > rows_per_bucket:
         n_buckets = math.ceil(n / rows_per_bucket)
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (10 * n_buckets))))
+        bounds = sorted(set(counting.approxQuantile(order_col, probs, 1.0 / (10 * n_buckets))))
         splits = [-math.inf] + [float(b) for b in bounds] + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket") \
-            .transform(df.withColumn("_order_value", F.col(order_col).cast("double"))) \
-            .drop("_order_value")
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    if splits is None:
+        within = Window.partitionBy(F.lit(0)).orderBy(*order)
+        return df.withColumn(key, (F.lit(start) + F.row_number().over(within)).cast("bigint"))
+    bucketed = _bucketize(df, order_col, splits)
+    sizes = _bucketize(counting, order_col, splits).groupBy("_bucket").agg(F.sum("_w").alias("_size"))
     # The bucket table has about n / rows_per_bucket rows: a global window over it is cheap.
     offsets = sizes.withColumn(
         "_offset",

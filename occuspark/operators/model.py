@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occuspark.functions.text import whole_integer
-from occuspark.operators.joins import bounded_broadcast
 from occuspark.sources.tables import SourceTables
 
 ACCEPTED = "validée"
@@ -33,10 +32,11 @@ NUMERIC = ["log_taxon_records", "log_digitiser_records", "log_count", "has_code"
 def features(obs: DataFrame) -> DataFrame:
     """Model features of every record (no validation column is used)."""
     code = whole_integer(F.col("cd_nom"))
-    taxon_counts = bounded_broadcast(obs.groupBy(F.col("cd_nom").alias("_tc_code"))
-                                     .agg(F.count(F.lit(1)).alias("_taxon_records")))
-    digitiser_counts = bounded_broadcast(obs.groupBy(F.col("numerisateur").alias("_dc_id"))
-                                         .agg(F.count(F.lit(1)).alias("_digitiser_records")))
+    # Aggregates of the records, joined back without a count: adaptive
+    # execution broadcasts them from their measured size.
+    taxon_counts = obs.groupBy(F.col("cd_nom").alias("_tc_code")).agg(F.count(F.lit(1)).alias("_taxon_records"))
+    digitiser_counts = obs.groupBy(F.col("numerisateur").alias("_dc_id")) \
+        .agg(F.count(F.lit(1)).alias("_digitiser_records"))
     rows = obs.join(taxon_counts, F.col("cd_nom").eqNullSafe(F.col("_tc_code")), "left") \
         .join(digitiser_counts, F.col("numerisateur").eqNullSafe(F.col("_dc_id")), "left")
     def category(c):

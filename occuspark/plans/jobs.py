@@ -66,14 +66,14 @@ def import_people(spark: SparkSession, sf_dir: str, profile: ImportProfile | Non
     """Registry rows added for source people not registered yet."""
     profile = profile or ImportProfile()
     sources, store = _open(spark, sf_dir, "import-people")
-    load.run_source_staging(sources, store, profile)
+    load.run_source_staging(sources, store, profile, report=False)
     return store.read(st.REGISTRY_TABLE).filter(F.col("batch") == F.lit(load.run_id_of(profile))).drop("batch")
 
 
 def build_person_crosswalk(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
     """Source person -> registry person pairs by normalised name, after registration."""
     sources, store = _open(spark, sf_dir, "crosswalk")
-    load.run_source_staging(sources, store, profile or ImportProfile())
+    load.run_source_staging(sources, store, profile or ImportProfile(), report=False)
     return store.read(st.CROSSWALK_TABLE, schemas.CROSSWALK)
 
 
@@ -109,11 +109,11 @@ def register_dataset(spark: SparkSession, sf_dir: str, profile: ImportProfile |
 
 # ---------------------------------------------------------------- loads
 
-def _load(spark: SparkSession, sf_dir: str, purpose: str, profile: ImportProfile | None):
+def _load(spark: SparkSession, sf_dir: str, purpose: str, profile: ImportProfile | None, report: bool = False):
     profile = profile or ImportProfile()
     sources, store = _open(spark, sf_dir, purpose)
-    staged, _ = load.run_source_staging(sources, store, profile)
-    metrics = load.run_observation_load(sources, staged, store, profile)
+    staged, _ = load.run_source_staging(sources, store, profile, report=False)
+    metrics = load.run_observation_load(sources, staged, store, profile, report=report)
     return profile, sources, store, metrics
 
 
@@ -138,7 +138,7 @@ def run_source_staging(spark: SparkSession, sf_dir: str, profile: ImportProfile
 
 def run_observation_load(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
     """Second stage (after the first); one row per metric."""
-    _, _, _, metrics = _load(spark, sf_dir, "observation-load", profile)
+    _, _, _, metrics = _load(spark, sf_dir, "observation-load", profile, report=True)
     return _rows(spark, metrics, "metric", "rows")
 
 

@@ -57,7 +57,7 @@ def _checkpoint(step: str, stop_after: str | None) -> None:
 # ------------------------------------------------------------------ stage 1
 
 def run_source_staging(sources: SourceTables, store: st.Store, profile: ImportProfile,
-                       stop_after: str | None = None) -> tuple[StagedSources, dict[str, int]]:
+                       stop_after: str | None = None, report: bool = True) -> tuple[StagedSources, dict[str, int]]:
     """Snapshot sources, register new people, rebuild crosswalk and observer links."""
     run_id = run_id_of(profile)
     staged = StagedSources(*stage_all(sources, store))
@@ -69,6 +69,8 @@ def run_source_staging(sources: SourceTables, store: st.Store, profile: ImportPr
     crosswalk = store.overwrite(person_crosswalk(staged.people, store.registry()), st.CROSSWALK_TABLE)
     links = store.overwrite(observer_links(staged.observations), st.OBSERVER_LINKS_TABLE)
     _checkpoint("links", stop_after)
+    if not report:
+        return staged, {}
     counts = {
         "observations": staged.observations.count(),
         "people": staged.people.count(),
@@ -123,7 +125,7 @@ def publication_rows(facts: DataFrame, sources: SourceTables, profile: ImportPro
 
 
 def run_observation_load(sources: SourceTables, staged: StagedSources, store: st.Store,
-                         profile: ImportProfile, stop_after: str | None = None) -> dict[str, int]:
+                         profile: ImportProfile, stop_after: str | None = None, report: bool = True) -> dict[str, int]:
     """Register the dataset, then publish ledger, facts, links, spatial links and publication."""
     enforce_strict(staged.observations, profile.strict)
     d = profile.dataset_id
@@ -144,6 +146,8 @@ def run_observation_load(sources: SourceTables, staged: StagedSources, store: st
     store.replace_partition(spatial, st.SPATIAL_LINKS_TABLE, "jdd_id", d)
     _checkpoint("spatial", stop_after)
     store.replace_partition(publication_rows(facts, sources, profile), st.PUBLICATION_TABLE, "jdd_id", d)
+    if not report:
+        return {}
 
     def of_dataset(name: str) -> int:
         return store.read(name).filter(F.col("jdd_id") == F.lit(d)).count()
@@ -169,8 +173,8 @@ def reimport_dataset(sources: SourceTables, store: st.Store, profile: ImportProf
         store.read(st.LEDGER_TABLE).filter(F.col("jdd_id") == F.lit(d)) \
             .select("identifiant_origine", "identifiant_permanent").distinct() \
             .write.mode("overwrite").parquet(old_ledger_path)
-    staged, _ = run_source_staging(sources, store, profile, stop_after)
-    run_observation_load(sources, staged, store, profile, stop_after)
+    staged, _ = run_source_staging(sources, store, profile, stop_after, report=False)
+    run_observation_load(sources, staged, store, profile, stop_after, report=False)
     old = store.spark.read.parquet(old_ledger_path).select(
         F.col("identifiant_origine").alias("_old_origin"), F.col("identifiant_permanent").alias("_old_id"))
     new = store.read(st.LEDGER_TABLE).filter(F.col("jdd_id") == F.lit(d)) \

@@ -84,24 +84,51 @@ def dataset_row(datasets: DataFrame, dataset_id: str) -> DataFrame:
         F.col("jdd_id").alias("_ds_id"), "jdd_code", "jdd_metadonnee_dee_id")
 
 
+def dataset_attributes(datasets: DataFrame, dataset_id: str) -> dict | None:
+    """The registry entry of the dataset (one small row), or None when it is absent."""
+    row = dataset_row(datasets, dataset_id).orderBy("jdd_code", "jdd_metadonnee_dee_id").first()
+    return None if row is None else {"jdd_code": row["jdd_code"], "jdd_metadonnee_dee_id": row["jdd_metadonnee_dee_id"]}
+
+
+def with_dataset(obs: DataFrame, datasets: DataFrame, dataset_id: str) -> DataFrame:
+    """Attach the dataset's id, code and metadata id as constants; no rows when it is unregistered."""
+    attrs = dataset_attributes(datasets, dataset_id)
+    if attrs is None:
+        obs = obs.limit(0)
+        attrs = {"jdd_code": None, "jdd_metadonnee_dee_id": None}
+    return obs.withColumn("jdd_id", F.lit(dataset_id)) \
+        .withColumn("jdd_code", F.lit(attrs["jdd_code"]).cast("string")) \
+        .withColumn("jdd_metadonnee_dee_id", F.lit(attrs["jdd_metadonnee_dee_id"]).cast("string"))
+
+
+def place_lookup(tables: SourceTables, places: DataFrame | None = None) -> DataFrame:
+    places = tables.places if places is None else places
+    return bounded_broadcast(places.select(F.col("id").alias("_place_id"), F.col("nom").alias("_place_nom")),
+                             rows=tables.rows("place_names") if places is tables.places else None)
+
+
 def fact_rows(tables: SourceTables, profile: ImportProfile, obs: DataFrame | None = None,
               datasets: DataFrame | None = None, places: DataFrame | None = None) -> DataFrame:
     """Source rows multiplied into facts: one per matching place row, or one.
 
-    Rows vanish when the dataset is missing from the registry.  Both lookups
-    are fixed-size reference tables joined as size-checked broadcasts.
+    Rows vanish when the dataset is missing from the registry.  The place
+    lookup is a fixed-size reference table joined as a size-checked broadcast.
     """
     obs = tables.observations if obs is None else obs
     datasets = tables.datasets if datasets is None else datasets
+    with_ds = with_dataset(obs, datasets, profile.dataset_id)
+    lookup = place_lookup(tables, places)
+    return with_ds.join(lookup, with_ds["id_lieu_dit"] == lookup["_place_id"], "left").drop("_place_id")
+
+
+def fact_multiplicity(tables: SourceTables, obs: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    """(id_obs, _w): how many facts each source row gives, from two scanned columns only."""
     places = tables.places if places is None else places
-    ds = bounded_broadcast(dataset_row(datasets, profile.dataset_id), 1000)
-    with_ds = obs.withColumn("jdd_id", F.lit(profile.dataset_id)) \
-        .join(ds, F.col("jdd_id") == F.col("_ds_id"), "inner").drop("_ds_id")
-    place_lookup = bounded_broadcast(places.select(F.col("id").alias("_place_id"),
-                                                   F.col("nom").alias("_place_nom")),
-                                     rows=tables.rows("place_names") if places is tables.places else None)
-    return with_ds.join(place_lookup, with_ds["id_lieu_dit"] == place_lookup["_place_id"], "left") \
-        .drop("_place_id")
+    copies = bounded_broadcast(places.groupBy(F.col("id").alias("_place_id")).agg(F.count(F.lit(1)).alias("_n")),
+                               rows=tables.rows("place_names") if places is tables.places else None)
+    narrow = obs.select("id_obs", "id_lieu_dit")
+    return narrow.join(copies, narrow["id_lieu_dit"] == copies["_place_id"], "left") \
+        .select("id_obs", F.coalesce("_n", F.lit(1)).alias("_w"))
 
 
 def ledger_of(ledger: DataFrame, dataset_id: str) -> DataFrame:
@@ -115,7 +142,7 @@ def ledger_of(ledger: DataFrame, dataset_id: str) -> DataFrame:
 
 
 def keyed_facts(facts: DataFrame, ledger: DataFrame, profile: ImportProfile, start: int,
-                salt: str | None = None) -> DataFrame:
+                salt: str | None = None, weights: DataFrame | None = None) -> DataFrame:
     """Add the surrogate key, the permanent id and the lineage dates.
 
     The ledger grows with the data, so it is joined by a shuffle on the source
@@ -125,7 +152,7 @@ def keyed_facts(facts: DataFrame, ledger: DataFrame, profile: ImportProfile, sta
     origin = facts.withColumn("identifiant_origine", id_text(F.col("id_obs")))
     led = ledger_of(ledger, profile.dataset_id)
     joined = origin.join(led, origin["identifiant_origine"] == led["_led_origin"], "left")
-    keyed = assign_dense_keys(joined, "id_obs", start, "cle_obs", tiebreak=("_place_nom",))
+    keyed = assign_dense_keys(joined, "id_obs", start, "cle_obs", tiebreak=("_place_nom",), weights=weights)
     run_ts = F.lit(profile.run_ts).cast("timestamp")
     known = F.col("_led_permanent").isNotNull()
     return keyed.withColumn(
@@ -144,7 +171,7 @@ def build_facts(tables: SourceTables, profile: ImportProfile, start: int = 0,
     obs = tables.observations if obs is None else obs
     ledger = tables.ledger if ledger is None else ledger
     facts = fact_rows(tables, profile, obs=with_taxon(obs, tables.taxa, tables.rows("taxa")), datasets=datasets)
-    keyed = keyed_facts(facts, ledger, profile, start, salt)
+    keyed = keyed_facts(facts, ledger, profile, start, salt, weights=fact_multiplicity(tables, obs))
     cols = record_columns(keyed, profile)
     cols.update({
         "cd_nom": F.col("fact_cd_ref"),
@@ -255,9 +282,7 @@ def observation_constants(spark: SparkSession, sf_dir: str, profile: ImportProfi
     """Comment, dataset attributes and fixed provenance codes of each record."""
     profile = profile or ImportProfile()
     tables = SourceTables(spark, sf_dir)
-    ds = bounded_broadcast(dataset_row(tables.datasets, profile.dataset_id), 1000)
-    obs = tables.observations.withColumn("jdd_id", F.lit(profile.dataset_id))
-    rows = obs.join(ds, obs["jdd_id"] == ds["_ds_id"], "inner")
+    rows = with_dataset(tables.observations, tables.datasets, profile.dataset_id)
     cols = record_columns(rows, profile)
     cols.update({"jdd_code": F.col("jdd_code"), "jdd_id": F.col("jdd_id"),
                  "jdd_metadonnee_dee_id": F.col("jdd_metadonnee_dee_id")})

@@ -10,7 +10,7 @@ from occuspark.operators.joins import bounded_broadcast
 from occuspark.operators.observers import observer_links
 from occuspark.operators.spatial import relate_to_zones
 from occuspark.operators.taxonomy import resolve_taxa
-from occuspark.plans.observations import dataset_row
+from occuspark.plans.observations import dataset_attributes
 from occuspark.profile import ImportProfile
 from occuspark.sources.tables import SourceTables
 
@@ -42,9 +42,8 @@ def enriched_records(tables: SourceTables, profile: ImportProfile | None = None)
 
 def dataset_records(tables: SourceTables, profile: ImportProfile) -> DataFrame:
     """Source records of the dataset: all of them when it is registered, none otherwise."""
-    ds = bounded_broadcast(dataset_row(tables.datasets, profile.dataset_id).select("_ds_id"), 1000)
-    return tables.observations.withColumn("_jdd", F.lit(profile.dataset_id)) \
-        .join(ds, F.col("_jdd") == F.col("_ds_id"), "left_semi").drop("_jdd")
+    present = dataset_attributes(tables.datasets, profile.dataset_id) is not None
+    return tables.observations if present else tables.observations.limit(0)
 
 
 def spatial_links(tables: SourceTables, profile: ImportProfile | None = None) -> DataFrame:

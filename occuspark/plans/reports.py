@@ -85,7 +85,9 @@ def first_records(recs: DataFrame) -> DataFrame:
     per_taxon = with_ref.groupBy("cd_ref").agg(
         F.min("date_debut").alias("first_day"), F.count(F.lit(1)).alias("n_records")) \
         .filter(F.col("first_day").isNotNull())
-    lookup = bounded_broadcast(per_taxon.select(F.col("cd_ref").alias("_f_ref"), F.col("first_day").alias("_f_day")))
+    # An aggregate of the records: adaptive execution broadcasts it from its
+    # measured size at run time; counting it here would cost a second pass.
+    lookup = per_taxon.select(F.col("cd_ref").alias("_f_ref"), F.col("first_day").alias("_f_day"))
     on_first = with_ref.join(lookup, (with_ref["cd_ref"] == lookup["_f_ref"])
                              & (with_ref["date_debut"] == lookup["_f_day"]), "inner") \
         .groupBy("cd_ref").agg(F.min("id_obs").alias("first_id_obs"), F.count(F.lit(1)).alias("n_first_day"))
@@ -190,7 +192,8 @@ def unmatched_place_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cited place ids matching no place exactly, with the place they probably meant."""
     tables = SourceTables(spark, sf_dir)
     obs = tables.observations.filter(F.col("id_lieu_dit").isNotNull())
-    place_ids = bounded_broadcast(tables.places.select(F.col("id").alias("_pid")).distinct())
+    place_ids = bounded_broadcast(tables.places.select(F.col("id").alias("_pid")).distinct(),
+                                  rows=tables.rows("place_names"))
     unmatched = obs.join(place_ids, obs["id_lieu_dit"] == place_ids["_pid"], "left_anti") \
         .groupBy("id_lieu_dit").agg(F.count(F.lit(1)).alias("n_records"))
     def key(c):
@@ -200,7 +203,8 @@ def unmatched_place_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
         .withColumn("_k", key(F.col("_near_id"))) \
         .groupBy("_k").agg(F.count(F.lit(1)).alias("_n"), F.min("_near_id").alias("_near_id")) \
         .filter(F.col("_n") == 1)
-    out = unmatched.join(bounded_broadcast(near), key(F.col("id_lieu_dit")) == F.col("_k"), "left")
+    out = unmatched.join(bounded_broadcast(near, rows=tables.rows("place_names")),
+                         key(F.col("id_lieu_dit")) == F.col("_k"), "left")
     return out.select("id_lieu_dit", "n_records", F.col("_near_id").alias("near_match"))
 
 
@@ -239,7 +243,7 @@ def resolve_taxon_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
                                       F.min("cd_ref").alias("_only"))
     rows = recs.filter(F.col("cd_ref").isNull() & F.col("nom_complet").isNotNull()) \
         .select("id_obs", collapse_spaces_lower(F.col("nom_complet")).alias("_rk"))
-    out = rows.join(bounded_broadcast(by_name), rows["_rk"] == F.col("_k"), "inner")
+    out = rows.join(bounded_broadcast(by_name, rows=2 * tables.rows("taxa")), rows["_rk"] == F.col("_k"), "inner")
     return out.select("id_obs", "n_candidates",
                       F.when(F.col("n_candidates") == 1, F.col("_only")).alias("cd_ref"))
 

@@ -28,6 +28,7 @@ def write_inputs(spark, folder: str, **tables: list[dict]) -> str:
 
 def reference_tables() -> dict[str, list[dict]]:
     """Taxonomy, people, organisations, places, zones and datasets shared by scenario tests."""
+    # Names, e-mail addresses and UUIDs below are made up for the tests.
     return {
         "taxa": [
             {"cd_nom": 1, "cd_ref": 1, "cd_sup": None, "rang": "ES", "lb_nom": "Alpha", "nom_complet": "Alpha",

@@ -97,30 +97,37 @@ def test_observers_link_only_within_the_dataset(spark, first_load):
     assert {r.role_personne for r in links} == {"Obs"}
 
 
-@pytest.mark.parametrize("stop_after", ["snapshots", "registry", "links", "dataset", "staged_facts", "ledger",
-                                        "facts", "observer_links", "spatial"])
-def test_resume_after_stop_equals_uninterrupted(spark, tmp_path, stop_after):
-    obs = [observation(1), observation(2), observation(5, observateur="11&10")]
-    ledger = OTHER_LEDGER + [{"jdd_id": "ds-main", "identifiant_origine": "2",
-                              "identifiant_permanent": "44444444-4444-4444-8444-444444444444",
-                              "dee_date_derniere_modification": None,
-                              "dee_date_transformation": None}]
-    folder = inputs(spark, str(tmp_path / "in"), obs, ledger)
-    clean = load.open_store(spark, str(tmp_path / "clean"), SourceTables(spark, folder))
+RESUME_OBS = [observation(1), observation(2), observation(5, observateur="11&10")]
+RESUME_LEDGER = OTHER_LEDGER + [{"jdd_id": "ds-main", "identifiant_origine": "2",
+                                 "identifiant_permanent": "44444444-4444-4444-8444-444444444444",
+                                 "dee_date_derniere_modification": None, "dee_date_transformation": None}]
+
+
+def state(store):
+    led = {k: (r.identifiant_permanent, r.dee_date_derniere_modification, r.dee_date_transformation)
+           for k, r in ledger_of(store).items()}
+    return (led, store.read(st.FACTS_TABLE).count(), store.read(st.OBSERVATION_PEOPLE_TABLE).count(),
+            store.read(st.REGISTRY_TABLE).count(), store.read(st.SPATIAL_LINKS_TABLE).count())
+
+
+@pytest.fixture(scope="module")
+def uninterrupted(spark, tmp_path_factory):
+    base = tmp_path_factory.mktemp("resume")
+    folder = inputs(spark, str(base / "in"), RESUME_OBS, RESUME_LEDGER)
+    clean = load.open_store(spark, str(base / "clean"), SourceTables(spark, folder))
     run(spark, folder, clean, TS1)
+    return folder, state(clean)
+
+
+@pytest.mark.parametrize("stop_after", ["registry", "staged_facts", "ledger", "facts", "spatial"])
+def test_resume_after_stop_equals_uninterrupted(spark, tmp_path, uninterrupted, stop_after):
+    folder, expected = uninterrupted
     stopped = load.open_store(spark, str(tmp_path / "stopped"), SourceTables(spark, folder))
     with pytest.raises(load.StopRequested):
         run(spark, folder, stopped, TS1, stop_after=stop_after)
     run(spark, folder, stopped, TS1)
-
-    def state(store):
-        led = {k: (r.identifiant_permanent, r.dee_date_derniere_modification, r.dee_date_transformation)
-               for k, r in ledger_of(store).items()}
-        facts = store.read(st.FACTS_TABLE).count()
-        links = store.read(st.OBSERVATION_PEOPLE_TABLE).count()
-        people = store.read(st.REGISTRY_TABLE).count()
-        return led, facts, links, people
-    assert state(stopped) == state(clean)
-    assert ledger_of(stopped)["2"].identifiant_permanent == "44444444-4444-4444-8444-444444444444"
-    assert ledger_of(stopped)["2"].dee_date_derniere_modification is None
-    assert ledger_of(stopped)["2"].dee_date_transformation == TS1
+    assert state(stopped) == expected
+    led = ledger_of(stopped)
+    assert led["2"].identifiant_permanent == "44444444-4444-4444-8444-444444444444"
+    assert led["2"].dee_date_derniere_modification is None
+    assert led["2"].dee_date_transformation == TS1

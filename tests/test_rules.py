@@ -10,6 +10,7 @@ from builders import observation, write_inputs
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
+    # Made-up records, several deliberately malformed (bad codes, dates, lists) to exercise the rules.
     rows = [
         observation(1, effectif=3, effectif_min=None, effectif_max=None),
         observation(2, effectif=3, effectif_min=2, effectif_max=8),
