@@ -8,6 +8,8 @@ group of fact columns over an input folder.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,16 @@ FACT_COLUMNS = [f.name for f in schemas.FACTS.fields]
 
 
 def record_columns(obs: DataFrame, profile: ImportProfile) -> dict[str, F.Column]:
-    """Fact columns that depend on the source record alone, by fact column name."""
+    """Fact columns that depend on the source record alone, by fact column name.
+
+    The expressions refer to columns by name only, so they are built once per
+    profile and reused for every DataFrame.
+    """
+    return dict(_record_columns(profile))
+
+
+@lru_cache(maxsize=16)
+def _record_columns(profile: ImportProfile) -> dict[str, F.Column]:
     c = F.col
     corrected = profile.corrected_rules
     cols = {

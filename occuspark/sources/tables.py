@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from occuspark.sources import schemas
 
 
+# Input tables are read-only for the life of a session: their file schema and
+# row count are looked up once per session and path.
+_FILE_SCHEMAS: dict[tuple[str, str], object] = {}
+_ROW_COUNTS: dict[tuple[str, str], int] = {}
+
+
+def _session_key(spark: SparkSession, path: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, path
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` under its declared schema.
 
@@ -17,7 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     reader still prunes columns and pushes filters, and a source that stores a
     narrower type (INT for a BIGINT id, for example) is widened.
     """
-    df = spark.read.parquet(f"{root}/{name}.parquet")
+    path = f"{root}/{name}.parquet"
+    key = _session_key(spark, path)
+    if key in _FILE_SCHEMAS:
+        df = spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
+    else:
+        df = spark.read.parquet(path)
+        _FILE_SCHEMAS[key] = df.schema
     declared = schemas.SOURCE_SCHEMAS.get(name)
     if declared is None:
         return df
@@ -71,13 +87,13 @@ class SourceTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._rows: dict[str, int] = {}
 
     def rows(self, name: str) -> int:
-        """Row count of a table, counted once per instance (an upper bound for its projections)."""
-        if name not in self._rows:
-            self._rows[name] = read_table(self.spark, self.root, name).count()
-        return self._rows[name]
+        """Row count of a table, counted once per session (an upper bound for its projections)."""
+        key = _session_key(self.spark, f"{self.root}/{name}.parquet")
+        if key not in _ROW_COUNTS:
+            _ROW_COUNTS[key] = read_table(self.spark, self.root, name).count()
+        return _ROW_COUNTS[key]
 
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.root, name)
