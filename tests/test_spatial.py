@@ -129,10 +129,9 @@ def test_hand_worked_cases(spark):
         assert brute == expected, key
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_brute_force(spark, folder):
+def brute_force_links(root):
+    """{(identifiant_origine, zone_id)} computed record by record with exact rationals."""
     import pyarrow.parquet as pq
-    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     zones = pq.read_table(f"{root}/zones.parquet").to_pylist()
     obs = pq.read_table(f"{root}/field_observations.parquet", columns=["id_obs", "geometrie"]).to_pylist()
     zparsed = [(z["zone_id"], parse(z["geometrie"])) for z in zones]
@@ -152,9 +151,71 @@ def test_matches_brute_force(spark, folder):
         for i in near:
             if touches(g, zparsed[i][1]):
                 expected.add((str(row["id_obs"]), zparsed[i][0]))
+    return expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_brute_force(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    expected = brute_force_links(root)
     from occuspark.sources.tables import SourceTables
     tables = SourceTables(spark, root)
     recs = tables.observations.selectExpr("cast(id_obs as string) as identifiant_origine", "geometrie")
     got = [(r.identifiant_origine, r.zone_id) for r in relate_to_zones(recs, tables.zones).collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected
+
+
+LISTED = "('CR', 'EN', 'RE', 'EW', 'NE', 'DD', 'EPN', 'EPC', 'EPI')"
+
+
+def record_attributes(root):
+    from conftest import duck_for
+    from occuspark.plans.reference import reference_sql
+    con = duck_for(root)
+    taxon = {r[0]: r[1] for r in con.execute(
+        f"SELECT identifiant_origine, cd_ref FROM ({reference_sql('observation_taxon')})").fetchall()}
+    listed = {r[0] for r in con.execute(f"SELECT DISTINCT cd_ref FROM taxon_status WHERE code_statut IN {LISTED}")
+              .fetchall()}
+    flags = {str(r[0]): r[1] for r in con.execute("SELECT id_obs, diffusable FROM field_observations").fetchall()}
+    zones = {r[0]: (r[1], r[2]) for r in con.execute("SELECT zone_id, type_zone, code FROM zones").fetchall()}
+    return taxon, listed, flags, zones
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_zone_summary_and_occupancy(spark, folder):
+    from occuspark.plans import jobs
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    links = brute_force_links(root)
+    taxon, listed, flags, zones = record_attributes(root)
+    per_zone = {}
+    for origin, zid in links:
+        per_zone.setdefault(zid, set()).add(origin)
+    expected = set()
+    for zid, origins in per_zone.items():
+        refs = {taxon[o] for o in origins if taxon[o] is not None}
+        sensitive = {o for o in origins if taxon[o] in listed or flags[o] is not True}
+        expected.add((zid, zones[zid][0], zones[zid][1], len(origins), len(refs), len(refs & listed), len(sensitive)))
+    got = {tuple(r) for r in jobs.zone_summary(spark, root).collect()}
+    assert got == expected
+    cells = {}
+    for origin, zid in links:
+        ref, kind = taxon[origin], zones[zid][0]
+        if ref is None or kind not in ("maille_1km", "maille_10km", "commune"):
+            continue
+        cells.setdefault(ref, {"maille_1km": set(), "maille_10km": set(), "commune": set()})[kind].add(zid)
+    expected_grid = {(ref, len(c["maille_1km"]), len(c["maille_10km"]), len(c["commune"])) for ref, c in cells.items()}
+    assert {tuple(r) for r in jobs.taxon_occupancy_grid(spark, root).collect()} == expected_grid
+
+
+def test_quality_flags_outside_communes(spark, sf001):
+    from occuspark.plans import reports
+    links = brute_force_links(sf001)
+    _, _, _, zones = record_attributes(sf001)
+    in_commune = {o for o, z in links if zones[z][0] == "commune"}
+    import pyarrow.parquet as pq
+    obs = pq.read_table(f"{sf001}/field_observations.parquet", columns=["id_obs", "geometrie"]).to_pylist()
+    expected = {r["id_obs"] for r in obs if r["geometrie"] is not None and r["geometrie"] != "POINT EMPTY"
+                and str(r["id_obs"]) not in in_commune}
+    got = {r.id_obs for r in reports.record_quality_flags(spark, sf001).collect() if "outside_communes" in r.flags}
+    assert got == expected
