@@ -99,8 +99,12 @@ def register_dataset(store: st.Store, profile: ImportProfile) -> DataFrame:
 
 
 def start_key(store: st.Store, dataset_id: str) -> int:
-    """Highest surrogate key left once the dataset's facts are removed (0 if none)."""
-    top = ledger_ops.other_datasets(store.read(st.FACTS_TABLE), dataset_id).agg(F.max("cle_obs")).first()[0]
+    """Highest surrogate key left once the dataset's facts are removed (0 if none).
+
+    Read from the small per-dataset table of highest keys written with the
+    facts, not from the fact table itself.
+    """
+    top = ledger_ops.other_datasets(store.read(st.KEY_MARKS_TABLE), dataset_id).agg(F.max("high")).first()[0]
     return int(top or 0)
 
 
@@ -136,6 +140,9 @@ def run_observation_load(sources: SourceTables, staged: StagedSources, store: st
     store.replace_partition(ledger_ops.ledger_from_facts(facts, d), st.LEDGER_TABLE, "jdd_id", d)
     _checkpoint("ledger", stop_after)
     store.replace_partition(facts, st.FACTS_TABLE, "jdd_id", d)
+    high = facts.agg(F.max("cle_obs")).first()[0]
+    store.replace_partition(store.spark.createDataFrame([] if high is None else [(d, int(high))], schemas.KEY_MARKS),
+                            st.KEY_MARKS_TABLE, "jdd_id", d)
     _checkpoint("facts", stop_after)
     links = link_facts_to_people(facts, store.read(st.OBSERVER_LINKS_TABLE, schemas.OBSERVER_LINKS),
                                  store.read(st.CROSSWALK_TABLE, schemas.CROSSWALK), d)
@@ -183,9 +190,15 @@ def reimport_dataset(sources: SourceTables, store: st.Store, profile: ImportProf
     both = old.join(new, old["_old_origin"] == new["_new_origin"], "full_outer")
     outcome = (F.when(F.col("_old_origin").isNotNull() & F.col("_new_origin").isNotNull(), F.lit("kept"))
                .when(F.col("_new_origin").isNotNull(), F.lit("new")).otherwise(F.lit("vanished")))
-    return both.select(F.coalesce("_old_origin", "_new_origin").alias("identifiant_origine"),
-                       outcome.alias("outcome"),
-                       F.when(F.col("_new_origin").isNotNull(), F.col("_new_id")).alias("identifiant_permanent"))
+    result = both.select(F.coalesce("_old_origin", "_new_origin").alias("identifiant_origine"),
+                         outcome.alias("outcome"),
+                         F.when(F.col("_new_origin").isNotNull(), F.col("_new_id")).alias("identifiant_permanent"))
+    # The outcome is written next to the published tables before the run's
+    # staging folder (its own work files) is removed.
+    report = store.path("outcomes", st.partition_value(run_id_of(profile)))
+    result.write.mode("overwrite").parquet(report)
+    store.remove_staging(run_id_of(profile))
+    return store.spark.read.parquet(report)
 
 
 def purge_dataset(store: st.Store, dataset_id: str) -> DataFrame:

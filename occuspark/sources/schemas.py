@@ -94,6 +94,7 @@ OBSERVATION_PEOPLE = _schema(
     "role_personne STRING")
 SPATIAL_LINKS = _schema(
     "jdd_id STRING, identifiant_origine STRING, zone_id BIGINT, type_zone STRING, code STRING")
+KEY_MARKS = _schema("jdd_id STRING, high BIGINT")
 PUBLICATION = _schema(
     "identifiant_origine STRING, jdd_id STRING, sensi_niveau STRING, geom STRING")
 

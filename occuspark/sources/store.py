@@ -27,6 +27,7 @@ OBSERVER_LINKS_TABLE = "observer_links"
 OBSERVATION_PEOPLE_TABLE = "observation_people"
 SPATIAL_LINKS_TABLE = "spatial_links"
 PUBLICATION_TABLE = "publication"
+KEY_MARKS_TABLE = "key_marks"
 SEED_BATCH = "seed"
 
 # Tables partitioned by dataset, with their row schema (partition column included).
@@ -36,6 +37,7 @@ DATASET_TABLES = {
     OBSERVATION_PEOPLE_TABLE: schemas.OBSERVATION_PEOPLE,
     SPATIAL_LINKS_TABLE: schemas.SPATIAL_LINKS,
     PUBLICATION_TABLE: schemas.PUBLICATION,
+    KEY_MARKS_TABLE: schemas.KEY_MARKS,
 }
 # Tables made of append batches, partitioned by the batch that wrote them.
 BATCH_TABLES = {REGISTRY_TABLE: schemas.REGISTRY, DATASETS_TABLE: schemas.DATASETS}
@@ -122,3 +124,12 @@ class Store:
 
     def staging(self, run_id: str, name: str) -> str:
         return self.path("staging", partition_value(run_id), name)
+
+    def remove_staging(self, run_id: str) -> None:
+        """Delete the staging folder this run created, once its results are published."""
+        path = self.path("staging", partition_value(run_id))
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(p):
+            fs.delete(p, True)
