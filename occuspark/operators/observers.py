@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from occuspark.functions.text import observer_tokens, whole_integer
+from occuspark.operators.joins import bounded_broadcast
 from occuspark.session import cut_lineage
 
 
@@ -30,14 +31,16 @@ def link_facts_to_people(facts: DataFrame, links: DataFrame, crosswalk: DataFram
                          dataset_id: str) -> DataFrame:
     """Observation-person rows with role 'Obs', scoped to one dataset's facts.
 
-    The link side is skewed (one observer is on a large share of records);
-    the crosswalk join is left to adaptive execution, which splits skewed
-    partitions, and the fact join is on the unique source id.
+    The link side is skewed (one observer is on a large share of records), so
+    the crosswalk (one row per person pair, small next to the links) is
+    broadcast after a size check; beyond the bound the join is a shuffle join
+    whose skewed partitions adaptive execution splits.  The fact join is on
+    the unique source id.
     """
     f = facts.filter(F.col("jdd_id") == F.lit(dataset_id)).select("jdd_id", "identifiant_origine", "cle_obs")
     l = links.select(F.col("id_obs").cast("string").alias("_l_origin"), F.col("id_personne").alias("_l_person"))
-    cw = crosswalk.select(F.col("id_personne_source").alias("_c_source"),
-                          F.col("id_personne_registry").alias("id_personne"))
+    cw = bounded_broadcast(crosswalk.select(F.col("id_personne_source").alias("_c_source"),
+                                            F.col("id_personne_registry").alias("id_personne")))
     joined = f.join(l, f["identifiant_origine"] == l["_l_origin"], "inner") \
         .join(cw, F.col("_l_person") == F.col("_c_source"), "inner")
     return joined.select("jdd_id", "identifiant_origine", "cle_obs", "id_personne",
