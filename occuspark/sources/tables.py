@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from occuspark.session import apply_settings
 from occuspark.sources import schemas
 
 
@@ -82,9 +83,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 class SourceTables:
-    """Lazy access to the tables of one input folder."""
+    """Lazy access to the tables of one input folder.
+
+    Opening the tables applies the package's session settings (UTC clock,
+    adaptive execution), which the day and run-time rules rely on.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_settings(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 
