@@ -37,18 +37,16 @@ def _vertex(text: Column) -> Column:
 _POINT = r"^POINT\s*\(\s*(\S+)\s+(\S+)\s*\)$"
 
 
+def plain_point(wkt: Column) -> tuple[Column, Column, Column]:
+    """(is a plain 'POINT(x y)', x, y): the most common value, read with one pattern."""
+    return (wkt.rlike(_POINT), F.regexp_extract(wkt, _POINT, 1).try_cast(COORD_TYPE),
+            F.regexp_extract(wkt, _POINT, 2).try_cast(COORD_TYPE))
+
+
 def parts(wkt: Column) -> Column:
-    """array<array<struct<x, y>>>: the vertex lists of the innermost parentheses.
-
-    A plain 'POINT(x y)', by far the most common value, is read with one
-    regular expression instead of the general list parsing.
-    """
-    point = F.struct(F.regexp_extract(wkt, _POINT, 1).try_cast(COORD_TYPE).alias("x"),
-                     F.regexp_extract(wkt, _POINT, 2).try_cast(COORD_TYPE).alias("y"),
-                     F.lit(2).alias("n"))
+    """array<array<struct<x, y>>>: the vertex lists of the innermost parentheses."""
     raw = F.regexp_extract_all(wkt, F.lit(_PART), 1)
-    general = F.transform(raw, lambda p: F.transform(F.split(F.trim(p), r"\s*,\s*"), _vertex))
-    return F.when(wkt.rlike(_POINT), F.array(F.array(point))).otherwise(general)
+    return F.transform(raw, lambda p: F.transform(F.split(F.trim(p), r"\s*,\s*"), _vertex))
 
 
 def is_valid(parsed: Column, gtype: Column) -> Column:

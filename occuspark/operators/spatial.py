@@ -21,16 +21,32 @@ _EMPTY_SEGMENTS = "array<struct<ax:decimal(14,4),ay:decimal(14,4),bx:decimal(14,
 
 
 def _with_shape(df: DataFrame, wkt: str) -> DataFrame:
-    parsed = df.withColumn("_gtype", G.geometry_type(F.col(wkt))).withColumn("_parts", G.parts(F.col(wkt)))
-    parsed = parsed.filter(G.is_valid(F.col("_parts"), F.col("_gtype")))
+    """Parse the WKT into type, bounding box, vertices and segments; drop unusable rows.
+
+    Plain points (most records) take a direct path of comparisons only; other
+    geometries go through the general vertex-list parsing.
+    """
+    is_point, px, py = G.plain_point(F.col(wkt))
+    parsed = df.withColumn("_gtype", G.geometry_type(F.col(wkt))).withColumn("_is_point", is_point) \
+        .withColumn("_px", px).withColumn("_py", py) \
+        .withColumn("_parts", F.when(~F.col("_is_point"), G.parts(F.col(wkt))))
+    valid = F.when(F.col("_is_point"), F.col("_px").isNotNull() & F.col("_py").isNotNull()) \
+        .otherwise(G.is_valid(F.col("_parts"), F.col("_gtype")))
+    parsed = parsed.filter(valid)
     xs = F.transform(F.flatten("_parts"), lambda v: v["x"])
     ys = F.transform(F.flatten("_parts"), lambda v: v["y"])
-    return parsed.withColumn("_minx", F.array_min(xs)).withColumn("_maxx", F.array_max(xs)) \
-        .withColumn("_miny", F.array_min(ys)).withColumn("_maxy", F.array_max(ys)) \
-        .withColumn("_vertices", G.vertices(F.col("_parts"))) \
+
+    def pick(point_value, general_value):
+        return F.when(F.col("_is_point"), point_value).otherwise(general_value)
+    return parsed.withColumn("_minx", pick(F.col("_px"), F.array_min(xs))) \
+        .withColumn("_maxx", pick(F.col("_px"), F.array_max(xs))) \
+        .withColumn("_miny", pick(F.col("_py"), F.array_min(ys))) \
+        .withColumn("_maxy", pick(F.col("_py"), F.array_max(ys))) \
+        .withColumn("_vertices", pick(F.array(F.struct(F.col("_px").alias("x"), F.col("_py").alias("y"))),
+                                      G.vertices(F.col("_parts")))) \
         .withColumn("_segments", F.when(F.col("_gtype").isin(*G.LINE_TYPES), G.segments(F.col("_parts")))
                     .otherwise(F.array().cast(_EMPTY_SEGMENTS))) \
-        .drop("_parts")
+        .drop("_parts", "_px", "_py", "_is_point")
 
 
 def _cell(v, size: int) -> F.Column:
