@@ -295,3 +295,29 @@ def taxon_occupancy_grid(spark: SparkSession, sf_dir: str, profile: ImportProfil
     return rows.groupBy("cd_ref").agg(cells("maille_1km").alias("n_cells_1km"),
                                       cells("maille_10km").alias("n_cells_10km"),
                                       cells("commune").alias("n_communes"))
+
+
+def zone_effort_by_year(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
+    """Recording effort per reference zone and year: records, distinct observers and distinct taxa.
+
+    Reads species richness of a zone against the effort spent there: a zone
+    with few observers and few records cannot be compared with a heavily
+    surveyed one.  Records without a day are left out.
+    """
+    from occuspark.plans.records import record_links, spatial_links
+    profile = profile or ImportProfile()
+    sources = SourceTables(spark, sf_dir)
+    links = spatial_links(sources, profile)
+    recs = enriched_records(sources, profile).filter(F.col("date_debut").isNotNull()).select(
+        "id_obs", F.col("id_obs").cast("string").alias("_origin"), F.year("date_debut").cast("int").alias("year"),
+        "cd_ref")
+    rows = links.join(recs, links["identifiant_origine"] == recs["_origin"], "inner")
+    base = rows.groupBy("zone_id", "type_zone", "code", "year").agg(
+        F.countDistinct("identifiant_origine").alias("n_records"),
+        F.countDistinct("cd_ref").alias("n_taxa"))
+    observers = rows.select("zone_id", "year", "id_obs").join(record_links(sources), "id_obs") \
+        .groupBy(F.col("zone_id").alias("_z"), F.col("year").alias("_y")) \
+        .agg(F.countDistinct("id_personne").alias("n_observers"))
+    out = base.join(observers, (base["zone_id"] == observers["_z"]) & (base["year"] == observers["_y"]), "left")
+    return out.select("zone_id", "type_zone", "code", "year", "n_records",
+                      F.coalesce("n_observers", F.lit(0)).cast("bigint").alias("n_observers"), "n_taxa")

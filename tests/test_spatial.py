@@ -219,3 +219,30 @@ def test_quality_flags_outside_communes(spark, sf001):
                 and str(r["id_obs"]) not in in_commune}
     got = {r.id_obs for r in reports.record_quality_flags(spark, sf001).collect() if "outside_communes" in r.flags}
     assert got == expected
+
+
+def test_zone_effort_by_year(spark, sf001):
+    from conftest import duck_for
+    from occuspark.plans import jobs
+    links = brute_force_links(sf001)
+    taxon, _, _, zones = record_attributes(sf001)
+    con = duck_for(sf001)
+    years = {str(r[0]): r[1] for r in con.execute(
+        "SELECT id_obs, year(coalesce(date_obs, date_debut_obs)) FROM field_observations").fetchall()}
+    people = {}
+    for (i, p) in con.execute(
+            "SELECT id_obs, CAST(trim(t, ' ') AS BIGINT) FROM (SELECT id_obs, unnest(string_split(observateur, '&')) t "
+            "FROM field_observations WHERE observateur <> '') WHERE regexp_full_match(trim(t, ' '), '[+-]?[0-9]+')"
+    ).fetchall():
+        people.setdefault(str(i), set()).add(p)
+    groups = {}
+    for origin, zid in links:
+        if years[origin] is None:
+            continue
+        g = groups.setdefault((zid, years[origin]), [set(), set(), set()])
+        g[0].add(origin)
+        g[1] |= people.get(origin, set())
+        if taxon[origin] is not None:
+            g[2].add(taxon[origin])
+    expected = {(z, zones[z][0], zones[z][1], y, len(a), len(b), len(c)) for (z, y), (a, b, c) in groups.items()}
+    assert {tuple(r) for r in jobs.zone_effort_by_year(spark, sf001).collect()} == expected
