@@ -65,13 +65,14 @@ def coobserver_pairs(links: DataFrame) -> DataFrame:
     return pairs.groupBy("id_a", "id_b").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def observer_teams(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def observer_teams(links: DataFrame) -> DataFrame:
     """Connected components of the co-listing graph (min-label propagation).
 
     Each record contributes a star: every listed id is linked to the record's
     smallest id, so edges grow linearly with the lists, never with all pairs.
     Labels are propagated along edges and shortcut through their own labels
-    (pointer jumping) until stable; every round is checkpointed.
+    (pointer jumping) until no label changes, which takes at most as many
+    rounds as the longest path in a component; every round is checkpointed.
     """
     per_record = record_people(links)
     hub = per_record.groupBy("id_obs").agg(F.min("id_personne").alias("_hub"))
@@ -81,7 +82,7 @@ def observer_teams(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     edges = cut_lineage(edges)
     labels = cut_lineage(per_record.select(F.col("id_personne").alias("node")).distinct()
                          .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         proposals = edges.join(labels, edges["src"] == labels["node"]) \
             .select(F.col("dst").alias("node"), F.col("label").alias("proposal"))
         merged = labels.join(proposals.groupBy("node").agg(F.min("proposal").alias("proposal")), "node", "left") \

@@ -28,7 +28,7 @@ def resolve_taxa(obs: DataFrame, taxa: DataFrame, taxa_rows: int | None = None)
         .drop("_tx_cd_nom", "_tx_cd_ref")
 
 
-def accepted_lineage(taxa: DataFrame, max_steps: int = 64) -> DataFrame:
+def accepted_lineage(taxa: DataFrame) -> DataFrame:
     """Lineage of every accepted taxon: the chain of parents up to a root.
 
     Returns one row per accepted taxon (cd_nom = cd_ref): ``cd_ref``,
@@ -46,7 +46,7 @@ def accepted_lineage(taxa: DataFrame, max_steps: int = 64) -> DataFrame:
         F.array(F.col("cd_nom")).alias("chain"),
         F.col("cd_sup").alias("_next"))
     done = None
-    for _ in range(max_steps):
+    while True:
         stepped = state.join(known, state["_next"] == known["_k_node"], "left")
         can_step = F.col("_k_node").isNotNull() & ~F.array_contains(F.col("chain"), F.col("_next"))
         finished = stepped.filter(~can_step).select("cd_ref", "chain")
@@ -59,8 +59,6 @@ def accepted_lineage(taxa: DataFrame, max_steps: int = 64) -> DataFrame:
         state = cut_lineage(active)
         if state.isEmpty():
             break
-    else:
-        done = done.unionByName(state.select("cd_ref", "chain"))
     return done.withColumn("depth", (F.size("chain") - 1).cast("int"))
 
 
