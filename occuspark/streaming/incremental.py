@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from occuspark.functions.identifiers import run_salt
+from occuspark.operators.joins import bounded_broadcast
 from occuspark.operators.ledger import ledger_from_facts
 from occuspark.plans.observations import build_facts
 from occuspark.profile import ImportProfile
@@ -46,7 +47,11 @@ def start_incremental_import(records: DataFrame, reference: SourceTables, ledger
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         start = _start_key(spark, f"{sink}/marks", batch_id)
-        facts = build_facts(reference, profile, start=start, obs=batch, ledger=ledger, salt=salt)
+        # Only the batch's own ledger rows take part: the ledger is semi-joined
+        # to the batch's source ids (a size-checked broadcast of the batch keys).
+        ids = bounded_broadcast(batch.select(F.col("id_obs").cast("string").alias("_batch_origin")).distinct())
+        scoped = ledger.join(ids, ledger["identifiant_origine"] == ids["_batch_origin"], "left_semi")
+        facts = build_facts(reference, profile, start=start, obs=batch, ledger=scoped, salt=salt)
         path = f"{sink}/facts/batch_id={batch_id}"
         facts.write.mode("overwrite").parquet(path)
         written = spark.read.schema(schemas.FACTS).parquet(path)
