@@ -321,3 +321,33 @@ def zone_effort_by_year(spark: SparkSession, sf_dir: str, profile: ImportProfile
     out = base.join(observers, (base["zone_id"] == observers["_z"]) & (base["year"] == observers["_y"]), "left")
     return out.select("zone_id", "type_zone", "code", "year", "n_records",
                       F.coalesce("n_observers", F.lit(0)).cast("bigint").alias("n_observers"), "n_taxa")
+
+
+def first_record_per_zone(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
+    """Earliest dated record of each accepted taxon in each reference zone it was recorded in.
+
+    For local novelty reports ("first record of this species in this commune
+    or grid cell").  One row per (zone, taxon) with a dated record: first_day,
+    the smallest id among the records of that day, how many records share
+    that day, and all of the taxon's records in the zone.  Aggregation is per
+    (zone, taxon) with partial aggregation, so a popular taxon or a dense zone
+    never collects into one task.
+    """
+    from occuspark.plans.records import spatial_links
+    profile = profile or ImportProfile()
+    sources = SourceTables(spark, sf_dir)
+    links = spatial_links(sources, profile)
+    recs = enriched_records(sources, profile).filter(F.col("cd_ref").isNotNull()).select(
+        F.col("id_obs").cast("string").alias("_origin"), "id_obs", "cd_ref", "date_debut")
+    rows = links.join(recs, links["identifiant_origine"] == recs["_origin"], "inner")
+    firsts = rows.groupBy("zone_id", "type_zone", "code", "cd_ref").agg(
+        F.min("date_debut").alias("first_day"), F.count(F.lit(1)).alias("n_records")) \
+        .filter(F.col("first_day").isNotNull())
+    keys = firsts.select(F.col("zone_id").alias("_z"), F.col("cd_ref").alias("_r"), F.col("first_day").alias("_d"))
+    on_first = rows.join(keys, (rows["zone_id"] == keys["_z"]) & (rows["cd_ref"] == keys["_r"])
+                         & (rows["date_debut"] == keys["_d"]), "inner") \
+        .groupBy(F.col("zone_id").alias("_z"), F.col("cd_ref").alias("_r")) \
+        .agg(F.min("id_obs").alias("first_id_obs"), F.count(F.lit(1)).alias("n_first_day"))
+    out = firsts.join(on_first, (firsts["zone_id"] == on_first["_z"]) & (firsts["cd_ref"] == on_first["_r"]))
+    return out.select("zone_id", "type_zone", "code", "cd_ref", "first_day", "first_id_obs", "n_first_day",
+                      "n_records")

@@ -246,3 +246,26 @@ def test_zone_effort_by_year(spark, sf001):
             g[2].add(taxon[origin])
     expected = {(z, zones[z][0], zones[z][1], y, len(a), len(b), len(c)) for (z, y), (a, b, c) in groups.items()}
     assert {tuple(r) for r in jobs.zone_effort_by_year(spark, sf001).collect()} == expected
+
+
+def test_first_record_per_zone(spark, sf001):
+    from conftest import duck_for
+    from occuspark.plans import jobs
+    links = brute_force_links(sf001)
+    taxon, _, _, zones = record_attributes(sf001)
+    con = duck_for(sf001)
+    days = {str(r[0]): r[1] for r in con.execute(
+        "SELECT id_obs, coalesce(date_obs, date_debut_obs) FROM field_observations").fetchall()}
+    groups = {}
+    for origin, zid in links:
+        if taxon[origin] is not None:
+            groups.setdefault((zid, taxon[origin]), []).append(origin)
+    expected = set()
+    for (zid, ref), origins in groups.items():
+        dated = [days[o] for o in origins if days[o] is not None]
+        if not dated:
+            continue
+        first = min(dated)
+        on_first = [int(o) for o in origins if days[o] == first]
+        expected.add((zid, zones[zid][0], zones[zid][1], ref, first, min(on_first), len(on_first), len(origins)))
+    assert {tuple(r) for r in jobs.first_record_per_zone(spark, sf001).collect()} == expected
