@@ -312,15 +312,13 @@ def zone_effort_by_year(spark: SparkSession, sf_dir: str, profile: ImportProfile
         "id_obs", F.col("id_obs").cast("string").alias("_origin"), F.year("date_debut").cast("int").alias("year"),
         "cd_ref")
     rows = links.join(recs, links["identifiant_origine"] == recs["_origin"], "inner")
-    base = rows.groupBy("zone_id", "type_zone", "code", "year").agg(
+    # One pass: records are joined to their observers (left, so records listing
+    # nobody still count) and every figure is a distinct count of that join.
+    with_people = rows.join(record_links(sources), "id_obs", "left")
+    return with_people.groupBy("zone_id", "type_zone", "code", "year").agg(
         F.countDistinct("identifiant_origine").alias("n_records"),
+        F.countDistinct("id_personne").alias("n_observers"),
         F.countDistinct("cd_ref").alias("n_taxa"))
-    observers = rows.select("zone_id", "year", "id_obs").join(record_links(sources), "id_obs") \
-        .groupBy(F.col("zone_id").alias("_z"), F.col("year").alias("_y")) \
-        .agg(F.countDistinct("id_personne").alias("n_observers"))
-    out = base.join(observers, (base["zone_id"] == observers["_z"]) & (base["year"] == observers["_y"]), "left")
-    return out.select("zone_id", "type_zone", "code", "year", "n_records",
-                      F.coalesce("n_observers", F.lit(0)).cast("bigint").alias("n_observers"), "n_taxa")
 
 
 def first_record_per_zone(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
