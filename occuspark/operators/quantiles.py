@@ -1,4 +1,4 @@
-"""Exact medians and per-group sampling that stay safe on skewed groups."""
+"""Exact medians, first records and per-group sampling that stay safe on skewed groups."""
 
 from __future__ import annotations
 
@@ -37,3 +37,19 @@ def sample_per_group(df: DataFrame, group: str, order_key: F.Column, k: int, sal
     final = first.withColumn("_r2", F.row_number().over(Window.partitionBy(group).orderBy("_ord"))) \
         .filter(F.col("_r2") <= k)
     return final.drop("_ord", "_salt", "_r1", "_r2")
+
+
+def first_by_day(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: first day, smallest id that day, records that day, and all records.
+
+    Two aggregations in one pass: counts and smallest id per (group, day),
+    then the smallest dated (day, id, count) per group; groups without any
+    dated record are dropped.
+    """
+    per_day = rows.groupBy(*keys, "date_debut").agg(F.count(F.lit(1)).alias("_c"), F.min("id_obs").alias("_m"))
+    first = F.min(F.when(F.col("date_debut").isNotNull(),
+                         F.struct(F.col("date_debut").alias("d"), F.col("_m").alias("m"), F.col("_c").alias("c"))))
+    per_group = per_day.groupBy(*keys).agg(first.alias("_f"), F.sum("_c").alias("n_records"))
+    return per_group.filter(F.col("_f").isNotNull()).select(
+        *keys, F.col("_f.d").alias("first_day"), F.col("_f.m").alias("first_id_obs"),
+        F.col("_f.c").alias("n_first_day"), F.col("n_records").cast("bigint"))

@@ -16,6 +16,7 @@ from occuspark.operators.people import reconcile_by_source_id
 from occuspark.plans import load
 from occuspark.plans.observations import build_facts, fact_rows, keyed_facts, with_taxon
 from occuspark.plans.records import dataset_records, with_reassessed_sensitivity, enriched_records
+from occuspark.operators.quantiles import first_by_day
 from occuspark.operators.spatial import relate_to_zones
 from occuspark.profile import ImportProfile
 from occuspark.session import new_work_dir
@@ -338,14 +339,4 @@ def first_record_per_zone(spark: SparkSession, sf_dir: str, profile: ImportProfi
     recs = enriched_records(sources, profile).filter(F.col("cd_ref").isNotNull()).select(
         F.col("id_obs").cast("string").alias("_origin"), "id_obs", "cd_ref", "date_debut")
     rows = links.join(recs, links["identifiant_origine"] == recs["_origin"], "inner")
-    firsts = rows.groupBy("zone_id", "type_zone", "code", "cd_ref").agg(
-        F.min("date_debut").alias("first_day"), F.count(F.lit(1)).alias("n_records")) \
-        .filter(F.col("first_day").isNotNull())
-    keys = firsts.select(F.col("zone_id").alias("_z"), F.col("cd_ref").alias("_r"), F.col("first_day").alias("_d"))
-    on_first = rows.join(keys, (rows["zone_id"] == keys["_z"]) & (rows["cd_ref"] == keys["_r"])
-                         & (rows["date_debut"] == keys["_d"]), "inner") \
-        .groupBy(F.col("zone_id").alias("_z"), F.col("cd_ref").alias("_r")) \
-        .agg(F.min("id_obs").alias("first_id_obs"), F.count(F.lit(1)).alias("n_first_day"))
-    out = firsts.join(on_first, (firsts["zone_id"] == on_first["_z"]) & (firsts["cd_ref"] == on_first["_r"]))
-    return out.select("zone_id", "type_zone", "code", "cd_ref", "first_day", "first_id_obs", "n_first_day",
-                      "n_records")
+    return first_by_day(rows, ["zone_id", "type_zone", "code", "cd_ref"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from occuspark.functions.text import collapse_spaces_lower
 from occuspark.operators.joins import bounded_broadcast
-from occuspark.operators.quantiles import exact_median, sample_per_group
+from occuspark.operators.quantiles import exact_median, first_by_day, sample_per_group
 from occuspark.plans.records import enriched_records, record_links
 from occuspark.profile import ImportProfile
 from occuspark.sources.tables import SourceTables
@@ -80,19 +80,8 @@ def top_taxa_per_commune(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFr
 
 
 def first_records(recs: DataFrame) -> DataFrame:
-    """Earliest dated record per accepted taxon."""
-    with_ref = recs.filter(F.col("cd_ref").isNotNull())
-    per_taxon = with_ref.groupBy("cd_ref").agg(
-        F.min("date_debut").alias("first_day"), F.count(F.lit(1)).alias("n_records")) \
-        .filter(F.col("first_day").isNotNull())
-    # An aggregate of the records: adaptive execution broadcasts it from its
-    # measured size at run time; counting it here would cost a second pass.
-    lookup = per_taxon.select(F.col("cd_ref").alias("_f_ref"), F.col("first_day").alias("_f_day"))
-    on_first = with_ref.join(lookup, (with_ref["cd_ref"] == lookup["_f_ref"])
-                             & (with_ref["date_debut"] == lookup["_f_day"]), "inner") \
-        .groupBy("cd_ref").agg(F.min("id_obs").alias("first_id_obs"), F.count(F.lit(1)).alias("n_first_day"))
-    return per_taxon.join(on_first, "cd_ref").select("cd_ref", "first_day", "first_id_obs", "n_first_day",
-                                                     "n_records")
+    """Earliest dated record per accepted taxon, in one pass over the records."""
+    return first_by_day(recs.filter(F.col("cd_ref").isNotNull()), ["cd_ref"])
 
 
 def first_record_per_taxon(spark: SparkSession, sf_dir: str) -> DataFrame:
