@@ -8,9 +8,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job of the package relies on: UTC clock, ANSI-off casts are
-# never needed because rules use try_cast, and adaptive execution so joins on
-# fixed reference tables become broadcasts and skewed join keys are split.
+# Settings every job of the package relies on: a UTC clock for days and run
+# times; adaptive execution, so aggregated join sides are broadcast from their
+# measured size and skewed join partitions are split; static partition
+# overwrite, so replacing a dataset's folder replaces exactly that folder.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
