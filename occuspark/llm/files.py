@@ -14,23 +14,27 @@ def _open_store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def write_file(path: str, *parts: bytes) -> str:
-    """Write a file under a temporary name, then move it to ``path``.
+    """Write a file under a temporary name of its own, then move it to ``path``.
 
-    Readers never see half a file.  Callers put a fresh token in the name, so a
-    repeated task writes a file of its own and the manifest names one of them.
+    Readers never see half a file.  The name must follow from the content or be
+    fresh, so a repeated task finds its file in place or writes another one.
     """
     store, name = _open_store(path)
     store.create_dir(name.rpartition("/")[0], recursive=True)
-    with store.open_output_stream(f"{name}.tmp") as out:
+    temporary = f"{name}.{uuid.uuid4().hex[:12]}.tmp"
+    with store.open_output_stream(temporary, compression=None) as out:
         for part in parts:
             out.write(part)
-    store.move(f"{name}.tmp", name)
+    if store.get_file_info(name).type == pyarrow.fs.FileType.NotFound:
+        store.move(temporary, name)
+    else:
+        store.delete_file(temporary)
     return path
 
 
 def read_file(path: str) -> bytes:
     store, name = _open_store(path)
-    with store.open_input_stream(name) as source:
+    with store.open_input_stream(name, compression=None) as source:
         return source.read()
 
 

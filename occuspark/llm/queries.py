@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from occuspark.llm import decontaminate, mixing, quality
+from occuspark.llm import decontaminate, extract, mixing, quality, warc
 from occuspark.llm import token_files as token_output
 
 
@@ -37,3 +37,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_path() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written as WARC files and read back: size, digest and kind of each record."""
+    return warc.archive_report(read_table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extract.extract_pages(read_table(spark, folder, "pages"))
