@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from occuspark.llm import decontaminate, extract, mixing, quality, warc
+from occuspark.llm import decontaminate, extract, mixing, quality, seed_extend, suffix_dedup, warc
 from occuspark.llm import token_files as token_output
 
 
@@ -47,3 +47,13 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return extract.extract_pages(read_table(spark, folder, "pages"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 50-byte strings that an earlier document has."""
+    return suffix_dedup.dedup_bytes(read_table(spark, folder, "documents")).drop("spans")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 50-word passages that an earlier document has."""
+    return seed_extend.dedup_words(read_table(spark, folder, "documents")).drop("spans")
