@@ -6,7 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from occuspark.llm import decontaminate, extract, mixing, quality, seed_extend, suffix_dedup, warc
+from occuspark.llm import (
+    decontaminate,
+    extract,
+    mixing,
+    ngram_join,
+    quality,
+    seed_extend,
+    suffix_dedup,
+    warc,
+)
 from occuspark.llm import token_files as token_output
 
 
@@ -57,3 +66,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document has."""
     return seed_extend.dedup_words(read_table(spark, folder, "documents")).drop("spans")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by word 3-grams with a similarity of 0.9 or more."""
+    return ngram_join.link_documents(read_table(spark, folder, "documents")).drop("text_hash")

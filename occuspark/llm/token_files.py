@@ -47,9 +47,9 @@ class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
     The tokenizer never joins a character to a single space that follows it, so
-    a text can be cut before such spaces and the pieces encoded alone.  Only a
-    space between two other white-space characters is different: texts that
-    have one are encoded whole.
+    a text can be cut before such spaces and the pieces encoded alone; the same
+    holds for a line feed.  Only a space or line feed after other white space is
+    different: texts that have one are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -79,7 +79,7 @@ class PieceEncoder:
         plain = list(set(new).difference(rest))
         new = plain + rest
         joined = [" " + " ".join(plain[k:k + RUN]) for k in range(0, len(plain), RUN)]
-        alone = [p[1:] if p[:1] == " " else " " + p for p in rest]
+        alone = [p[1:] if p[:1] == " " else p if p[:1] == "\n" else " " + p for p in rest]
         encoded = [np.asarray(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(joined + alone, add_special_tokens=False)]
         flat = np.concatenate([np.empty(0, np.uint32), *encoded[:len(joined)]])
         starts = np.flatnonzero(self.spaced[flat])
@@ -101,7 +101,7 @@ class PieceEncoder:
         pieces: list[str] = []
         counts = np.empty(len(texts), np.int64)
         for k, text in enumerate(texts):
-            own = text.split(" ")
+            own = text.replace("\n", " \n").split(" ")
             own[0] = " " + own[0]
             counts[k] = len(own)
             pieces += own
