@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from occuspark.llm import (
     decontaminate,
     extract,
+    language_model,
     mixing,
     ngram_join,
     quality,
@@ -71,3 +72,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by word 3-grams with a similarity of 0.9 or more."""
     return ngram_join.link_documents(read_table(spark, folder, "documents")).drop("text_hash")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under a recurrent model, beside a word-count score."""
+    return language_model.score_documents(read_table(spark, folder, "documents"))

@@ -121,12 +121,12 @@ class LevelledIndex:
         return np.concatenate([np.empty(0, np.int64), *self.found])
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
+def pack(*arrays: np.ndarray) -> bytes:
     raw = b"".join(np.int64(a.nbytes).tobytes() + a.tobytes() for a in arrays)
     return zlib.compress(raw, 1)
 
 
-def _unpack(blob: bytes, kinds: tuple[str, ...]) -> list[np.ndarray]:
+def unpack(blob: bytes, kinds: tuple[str, ...]) -> list[np.ndarray]:
     raw, at, found = zlib.decompress(blob), 0, []
     for kind in kinds:
         size = int(np.frombuffer(raw, np.int64, 1, at)[0])
@@ -174,7 +174,7 @@ def repeated_windows(documents: DataFrame, read: Callable[[pd.Series], tuple[np.
             sent = own[~known[own]]
             docs, which = np.unique(doc[own], return_inverse=True)
             body = units[spread(at[sent], count[sent] + length - 1)] if ship_text else windows[spread(at[sent], count[sent])]
-            rows.append((int(group[own[0]]), _pack(ids[docs], hashes[docs], which.astype("i4"), start[own].astype("i4"),
+            rows.append((int(group[own[0]]), pack(ids[docs], hashes[docs], which.astype("i4"), start[own].astype("i4"),
                                                    np.where(known[own], -count[own], count[own]).astype("i4"), body)))
         return pd.DataFrame(rows, columns=["group", "blob"])
 
@@ -195,7 +195,7 @@ def repeated_windows(documents: DataFrame, read: Callable[[pd.Series], tuple[np.
         ids, hashes, docs, starts, held, n_docs, n_windows = [], [], [], [], [], 0, 0
         known_doc, known_start, known_end = [], [], []
         for k, blob in enumerate(blobs):
-            own_ids, own_hashes, which, start, count, body = _unpack(blob, (*KINDS, "u1" if ship_text else "u8"))
+            own_ids, own_hashes, which, start, count, body = unpack(blob, (*KINDS, "u1" if ship_text else "u8"))
             known, sent = count < 0, count > 0
             known_doc.append(which[known] + n_docs)
             known_start.append(start[known])
