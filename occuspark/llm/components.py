@@ -11,9 +11,14 @@ from occuspark.session import cut_lineage
 def components(edges: DataFrame) -> DataFrame:
     """``node, label`` from edges ``a, b``; the label is the component's smallest node.
 
-    Every node takes the smallest label among its neighbours and then the label of
+    First each node keeps one edge, to its smallest smaller neighbour, and passes
+    its other edges on to that one; in a dense group this leaves few edges.  Then
+    every node takes the smallest label among its neighbours and then the label of
     its label, until nothing changes.  Each round is checkpointed.
     """
+    down = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("a")).groupBy("node").agg(
+        F.min("a").alias("b"), F.collect_set("a").alias("others"))
+    edges = cut_lineage(down.select("b", F.explode(F.concat(F.array("node"), "others")).alias("a")).filter("a <> b").distinct())
     both = cut_lineage(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
                        .filter("a <> b").distinct())
     labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))

@@ -124,15 +124,20 @@ def link_documents(documents: DataFrame, n: int = WORDS, percent: int = PERCENT)
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.drop_duplicates("key")
             for lo in range(0, len(batch), 500):
                 some = batch.iloc[lo:lo + 500]
                 sizes = np.array([len(g) for g in some["grams"]], np.int64)
-                part, owner = _part_keys(np.concatenate(list(some["grams"])).astype(np.int64).view(np.uint64), sizes, percent)
-                yield pd.DataFrame({"part": part.view(np.int64), "key": some["key"].to_numpy()[owner]})
-
-    narrow = cut_lineage(sets.select("doc_id", "text_hash", "key", F.size("grams").cast("bigint").alias("n_shingles")))
-    agree = sets.filter(F.size("grams") > 0).select("key", "grams").mapInPandas(parts, "part bigint, key bigint")
+                grams = np.concatenate([np.empty(0, np.int64), *some["grams"]]).astype(np.int64).view(np.uint64)
+                part, owner = _part_keys(grams, sizes, percent)
+                order = np.argsort(owner, kind="stable")
+                found = np.split(part.view(np.int64)[order], np.cumsum(np.bincount(owner, minlength=len(sizes)))[:-1])
+                yield some.drop(columns="grams").assign(n_shingles=sizes, parts=found)
+
+    rows = cut_lineage(sets.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        parts, "doc_id string, text_hash bigint, key bigint, n_shingles bigint, parts array<bigint>")
+        .withColumn("doc_id", F.col("doc_id").cast(dict(documents.dtypes)["doc_id"])))
+    narrow = rows.drop("parts")
+    agree = rows.filter("n_shingles > 0").select(F.explode("parts").alias("part"), "key")
     # each part ties its classes to the smallest of them
     hubs = agree.groupBy("part").agg(F.min("key").alias("a"), F.collect_set("key").alias("keys")).filter(F.size("keys") > 1)
     blocks = components(hubs.select("a", F.explode("keys").alias("b")).filter("a <> b").distinct())

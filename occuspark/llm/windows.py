@@ -10,11 +10,11 @@ passage in a third of all documents does not gather in one task.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,12 +122,14 @@ class LevelledIndex:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one compressed block, for a shuffle."""
     raw = b"".join(np.int64(a.nbytes).tobytes() + a.tobytes() for a in arrays)
-    return zlib.compress(raw, 1)
+    return np.int64(len(raw)).tobytes() + pa.Codec("zstd", 3).compress(raw, asbytes=True)
 
 
 def unpack(blob: bytes, kinds: tuple[str, ...]) -> list[np.ndarray]:
-    raw, at, found = zlib.decompress(blob), 0, []
+    size = int(np.frombuffer(blob, np.int64, 1)[0])
+    raw, at, found = pa.Codec("zstd").decompress(blob[8:], size, asbytes=True), 0, []
     for kind in kinds:
         size = int(np.frombuffer(raw, np.int64, 1, at)[0])
         found.append(np.frombuffer(raw[at + 8: at + 8 + size], kind))
