@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from occuspark.functions import rules
@@ -114,7 +114,9 @@ def with_dataset(obs: DataFrame, datasets: DataFrame, dataset_id: str) -> DataFr
 
 def place_lookup(tables: SourceTables, places: DataFrame | None = None) -> DataFrame:
     places = tables.places if places is None else places
-    return bounded_broadcast(places.select(F.col("id").alias("_place_id"), F.col("nom").alias("_place_nom")),
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("nom", "geometrie"))  # of a place listed several times
+    return bounded_broadcast(places.select(F.col("id").alias("_place_id"), F.col("nom").alias("_place_nom"),
+                                           copy.alias("_place_copy")),
                              rows=tables.rows("place_names") if places is tables.places else None)
 
 
@@ -143,13 +145,10 @@ def fact_multiplicity(tables: SourceTables, obs: DataFrame, places: DataFrame |
 
 
 def ledger_of(ledger: DataFrame, dataset_id: str) -> DataFrame:
-    """The dataset's ledger rows, one per source id (copies collapse)."""
-    return ledger.filter(F.col("jdd_id") == F.lit(dataset_id)) \
-        .dropDuplicates(["identifiant_origine"]) \
-        .select(F.col("identifiant_origine").alias("_led_origin"),
-                F.col("identifiant_permanent").alias("_led_permanent"),
-                F.col("dee_date_derniere_modification").alias("_led_modified"),
-                F.col("dee_date_transformation").alias("_led_transformed"))
+    """The dataset's ledger, one row per source id with its entries in the order of their permanent ids."""
+    return ledger.filter(F.col("jdd_id") == F.lit(dataset_id)).groupBy(F.col("identifiant_origine").alias("_led_origin")).agg(
+        F.sort_array(F.collect_list(F.struct("identifiant_permanent", "dee_date_derniere_modification",
+                                             "dee_date_transformation"))).alias("_led"))
 
 
 def keyed_facts(facts: DataFrame, ledger: DataFrame, profile: ImportProfile, start: int,
@@ -157,19 +156,26 @@ def keyed_facts(facts: DataFrame, ledger: DataFrame, profile: ImportProfile, sta
     """Add the surrogate key, the permanent id and the lineage dates.
 
     The ledger grows with the data, so it is joined by a shuffle on the source
-    id, which is unique per dataset and therefore never skewed.
+    id, which has few rows per dataset and is therefore never skewed.  A record
+    whose place is listed several times has several facts: each takes the ledger
+    entry of its own rank, and the last one when there are fewer entries.
     """
     salt = salt or run_salt(profile.dataset_id, profile.run_ts.isoformat())
     origin = facts.withColumn("identifiant_origine", id_text(F.col("id_obs")))
     led = ledger_of(ledger, profile.dataset_id)
     joined = origin.join(led, origin["identifiant_origine"] == led["_led_origin"], "left")
-    keyed = assign_dense_keys(joined, "id_obs", start, "cle_obs", tiebreak=("_place_nom",), weights=weights)
+    copy = F.coalesce("_place_copy", F.lit(1))
+    entry = F.get("_led", F.least(copy, F.size("_led")) - 1)
+    joined = joined.select("*", entry["identifiant_permanent"].alias("_led_permanent"),
+                           entry["dee_date_derniere_modification"].alias("_led_modified"),
+                           entry["dee_date_transformation"].alias("_led_transformed"))
+    keyed = assign_dense_keys(joined, "id_obs", start, "cle_obs", tiebreak=("_place_copy",), weights=weights)
     run_ts = F.lit(profile.run_ts).cast("timestamp")
     known = F.col("_led_permanent").isNotNull()
     return keyed.withColumn(
         "identifiant_permanent",
         F.when(known, F.col("_led_permanent")).otherwise(
-            mint_uuid(salt, F.lit(profile.dataset_id), F.col("identifiant_origine"), F.col("cle_obs")))) \
+            mint_uuid(salt, F.lit(profile.dataset_id), F.col("identifiant_origine"), copy=copy))) \
         .withColumn("dee_date_derniere_modification",
                     F.when(known, F.col("_led_modified")).otherwise(run_ts)) \
         .withColumn("dee_date_transformation", F.coalesce(F.col("_led_transformed"), run_ts))

@@ -43,9 +43,14 @@ DATASET_TABLES = {
 BATCH_TABLES = {REGISTRY_TABLE: schemas.REGISTRY, DATASETS_TABLE: schemas.DATASETS}
 
 
+# Characters that Spark's partition writer percent-encodes in folder names; all
+# others, spaces and accented letters included, stand as they are.
+ESCAPED = set("\"#%'*/:=?\\\x7f{[]^") | {chr(c) for c in range(1, 32)}
+
+
 def partition_value(value: str) -> str:
-    """Escape a partition value for a folder name (percent-encoding, as Spark reads it)."""
-    return re.sub(r"[^A-Za-z0-9._-]", lambda m: "".join(f"%{b:02X}" for b in m.group(0).encode()), value)
+    """A partition value as Spark's own partition writer names its folder."""
+    return "".join(f"%{ord(c):02X}" if c in ESCAPED else c for c in value)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -115,12 +120,13 @@ class Store:
 
     def seed(self, ledger: DataFrame, registry: DataFrame, datasets: DataFrame) -> None:
         """Load the state left by earlier runs, once, into an empty store."""
-        if not self.exists(self.path(LEDGER_TABLE)):
+        # a folder without its completion mark is a copy that was stopped: write it again
+        if not self.is_complete(self.path(LEDGER_TABLE)):
             ledger.select([f.name for f in schemas.LEDGER.fields]) \
-                .write.partitionBy("jdd_id").parquet(self.path(LEDGER_TABLE))
+                .write.mode("overwrite").partitionBy("jdd_id").parquet(self.path(LEDGER_TABLE))
         for name, df in ((REGISTRY_TABLE, registry), (DATASETS_TABLE, datasets)):
-            if not self.exists(self.path(name)):
-                df.write.parquet(self.path(name, f"batch={SEED_BATCH}"))
+            if not self.is_complete(self.path(name, f"batch={SEED_BATCH}")):
+                df.write.mode("overwrite").parquet(self.path(name, f"batch={SEED_BATCH}"))
 
     def staging(self, run_id: str, name: str) -> str:
         return self.path("staging", partition_value(run_id), name)

@@ -131,3 +131,43 @@ def test_resume_after_stop_equals_uninterrupted(spark, tmp_path, uninterrupted,
     assert led["2"].identifiant_permanent == "44444444-4444-4444-8444-444444444444"
     assert led["2"].dee_date_derniere_modification is None
     assert led["2"].dee_date_transformation == TS1
+
+
+def test_repeated_place_keeps_every_id(spark, tmp_path):
+    tables = reference_tables()
+    tables["place_names"].append({"id": "PLD1", "nom": "Étang", "geometrie": "POINT(605600 1765500)"})
+    folder = write_inputs(spark, str(tmp_path / "in"), id_ledger=OTHER_LEDGER, **tables,
+                          field_observations=[observation(1, id_lieu_dit="PLD1"), observation(2)])
+    store = load.open_store(spark, str(tmp_path / "store"), SourceTables(spark, folder))
+    seen = []
+    for month in (6, 7, 8):
+        outcome = run(spark, folder, store, dt.datetime(2024, month, 1)).collect()
+        assert sorted(r.identifiant_origine for r in outcome) == ["1", "2"]
+        facts = store.read(st.FACTS_TABLE).filter(F.col("jdd_id") == "ds-main").collect()
+        seen.append({(f.identifiant_origine, f.donnee_complementaire): f.identifiant_permanent for f in facts})
+    assert len(set(seen[0].values())) == 3
+    assert seen[0] == seen[1] == seen[2]
+
+
+@pytest.mark.parametrize("dataset", ["ds main", "réserve", "a/b=c%"])
+def test_any_dataset_id_reloads_and_purges(spark, tmp_path, dataset):
+    known = {**RESUME_LEDGER[-1], "jdd_id": dataset}
+    folder = inputs(spark, str(tmp_path / "in"), [observation(1), observation(2)],
+                    OTHER_LEDGER + [known, {**known, "identifiant_origine": "9"}])
+    store = load.open_store(spark, str(tmp_path / "store"), SourceTables(spark, folder))
+    ids = []
+    for ts in (TS1, TS2):
+        load.reimport_dataset(SourceTables(spark, folder), store, ImportProfile(dataset_id=dataset, run_ts=ts)).collect()
+        ids.append({k: r.identifiant_permanent for k, r in ledger_of(store, dataset).items()})
+    assert set(ids[0]) == {"1", "2"} and ids[0] == ids[1]
+    assert ids[0]["2"] == known["identifiant_permanent"]
+    assert store.read(st.LEDGER_TABLE).count() == 3
+    assert {r.jdd_id for r in load.purge_dataset(store, dataset).collect()} == {"ds-other"}
+
+
+def test_stop_while_the_store_is_seeded(spark, tmp_path):
+    folder = inputs(spark, str(tmp_path / "in"), [observation(2)], RESUME_LEDGER)
+    (tmp_path / "store" / st.LEDGER_TABLE / "_temporary").mkdir(parents=True)  # what a stopped copy leaves
+    store = load.open_store(spark, str(tmp_path / "store"), SourceTables(spark, folder))
+    run(spark, folder, store, TS1)
+    assert ledger_of(store)["2"].identifiant_permanent == RESUME_LEDGER[-1]["identifiant_permanent"]
