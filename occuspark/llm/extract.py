@@ -107,7 +107,7 @@ def fit_weights(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> dict[
         .orderBy(F.col("n").desc(), "kind").limit(1_000).collect()  # kinds of tags, not pages
     weights = {}
     for row in counts:
-        share = (row["inside"] + 1) / (row["n"] + 2)
+        share = (row["inside"] + 1) / (row["n"] + 1)
         weights[row["kind"]] = share if row["kind"].endswith("word") else -(1 - share) * TAG_COST
     return weights
 
