@@ -162,9 +162,11 @@ def keyed_facts(facts: DataFrame, ledger: DataFrame, profile: ImportProfile, sta
     """
     salt = salt or run_salt(profile.dataset_id, profile.run_ts.isoformat())
     origin = facts.withColumn("identifiant_origine", id_text(F.col("id_obs")))
+    same_record = Window.partitionBy("identifiant_origine").orderBy("_place_copy", F.xxhash64(*[F.col(c) for c in facts.columns]))
+    origin = origin.withColumn("_place_copy", F.row_number().over(same_record))  # also of records given several times
     led = ledger_of(ledger, profile.dataset_id)
     joined = origin.join(led, origin["identifiant_origine"] == led["_led_origin"], "left")
-    copy = F.coalesce("_place_copy", F.lit(1))
+    copy = F.col("_place_copy")
     entry = F.get("_led", F.least(copy, F.size("_led")) - 1)
     joined = joined.select("*", entry["identifiant_permanent"].alias("_led_permanent"),
                            entry["dee_date_derniere_modification"].alias("_led_modified"),
