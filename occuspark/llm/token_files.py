@@ -21,6 +21,7 @@ hashes; an empty table gives a manifest without files.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -121,6 +122,12 @@ class PieceEncoder:
         return ids, n_ids
 
 
+@functools.cache
+def encoder_for(path: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker: later tasks find the vocabulary loaded and frequent pieces known."""
+    return PieceEncoder(path)
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenation of ``range(start, start + length)``."""
     before = np.cumsum(lengths) - lengths
@@ -178,7 +185,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = encoder_for(tokenizer_path)
         doc_ids, lengths, ids, held, number = [], [], [], 0, 0
 
         def flush() -> pd.DataFrame:
