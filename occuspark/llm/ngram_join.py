@@ -30,15 +30,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from occuspark.llm.components import components
+from occuspark.llm.components import components, smallest_reachable
 from occuspark.llm.text import bind, fold_case, text_or_empty, words
-from occuspark.llm.windows import mixed, spread
+from occuspark.llm.windows import group_count, mixed, pack, spread, unpack
+from occuspark.operators.joins import bounded_broadcast
 from occuspark.session import cut_lineage
 
 WORDS = 3
 PERCENT = 90   # least Jaccard similarity of a link
 TILE = 1_500   # classes multiplied at once, on each side
 ROWS = 32      # rows of the product computed at once
+GROUP_BYTES = 8_000_000   # of text, whose parts are compared in one task
+BATCH_GRAMS = 1_000_000   # n-grams cut into parts at once
+PART_BYTES = 6            # sent of each part's hash; equal ones by chance only add a candidate
 
 
 def ngram_set(text: Column, n: int) -> Column:
@@ -116,38 +120,104 @@ def link_tile(keys: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: i
             columns, members, n_gone = columns[left], members[left], 0
 
 
-def link_documents(documents: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, component_id``: the group of linked documents each belongs to."""
-    text = text_or_empty()
-    sets = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), ngram_set(text, n).alias("grams")) \
-        .select("doc_id", "text_hash", set_key(F.col("grams")).alias("key"), "grams")
+def _agreeing(parts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of classes that agree on parts: each class and the smallest one it meets; and the first row of each part."""
+    order = np.lexsort((keys, parts))
+    first = np.flatnonzero(np.r_[True, parts[order][1:] != parts[order][:-1]]) if len(order) else order
+    smallest = np.repeat(keys[order][first], np.diff(first, append=len(order)))
+    more = keys[order] != smallest
+    return *smallest_reachable(keys[order][more], smallest[more]), order[first]
+
+
+def _find_blocks(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """One row per document, and rows ``key, other`` that tie classes agreeing on a part.
+
+    Parts travel as packed hashes, and classes of one batch that agree are tied
+    before the shuffle and sent as one, so a part in a third of all documents
+    arrives once per batch.
+    """
+    groups = group_count(documents, GROUP_BYTES)
+    schema = "group int, doc_id string, text_hash bigint, key bigint, n_shingles bigint, other bigint, parts binary"
+
+    def frame(size: int, **columns) -> pd.DataFrame:
+        # no nulls among the numbers: pandas would read the hashes as floats
+        blank = {"group": 0, "doc_id": None, "text_hash": 0, "key": 0, "n_shingles": -1, "other": 0, "parts": None}
+        return pd.DataFrame(blank | columns, index=range(size))
+
+    def ties(nodes: np.ndarray, labels: np.ndarray) -> pd.DataFrame:
+        own = nodes != labels
+        return frame(int(own.sum()), group=nodes[own] % groups, key=nodes[own], other=labels[own])
 
-    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lo in range(0, len(batch), 500):
-                some = batch.iloc[lo:lo + 500]
-                sizes = np.array([len(g) for g in some["grams"]], np.int64)
-                grams = np.concatenate([np.empty(0, np.int64), *some["grams"]]).astype(np.int64).view(np.uint64)
-                part, owner = _part_keys(grams, sizes, percent)
-                order = np.argsort(owner, kind="stable")
-                found = np.split(part.view(np.int64)[order], np.cumsum(np.bincount(owner, minlength=len(sizes)))[:-1])
-                yield some.drop(columns="grams").assign(n_shingles=sizes, parts=found)
-
-    rows = cut_lineage(sets.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
-        parts, "doc_id string, text_hash bigint, key bigint, n_shingles bigint, parts array<bigint>")
+            ends = np.cumsum([len(g) for g in batch["grams"]])
+            cuts = np.r_[0, np.flatnonzero(np.diff(ends // BATCH_GRAMS)) + 1, len(batch)]
+            for lo, hi in zip(cuts, cuts[1:]):
+                yield from send(batch.iloc[lo:hi])
+
+    def send(some: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        sizes = np.array([len(g) for g in some["grams"]], np.int64)
+        hashes = some["text_hash"].to_numpy()
+        yield frame(len(some), group=hashes % groups, doc_id=some["doc_id"].to_numpy(), text_hash=hashes, key=some["key"].to_numpy(), n_shingles=sizes)
+        some = some[sizes > 0].drop_duplicates("key")
+        if not len(some):
+            return
+        sizes, keys = np.array([len(g) for g in some["grams"]], np.int64), some["key"].to_numpy()
+        part, owner = _part_keys(np.concatenate(list(some["grams"])).astype(np.int64).view(np.uint64), sizes, percent)
+        nodes, labels, first = _agreeing(part, keys[owner])
+        yield ties(nodes, labels)
+        part, owner = part[first], owner[first]
+        group = (part % np.uint64(groups)).astype(np.int64)
+        order = np.lexsort((owner, group))
+        edges = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1], True])
+        blobs = []
+        for lo, hi in zip(edges, edges[1:]):
+            own = order[lo:hi]
+            classes, count = np.unique(owner[own], return_counts=True)
+            short = part[own].view(np.uint8).reshape(-1, 8)[:, 8 - PART_BYTES:]
+            blobs.append(pack(keys[classes], count.astype("i4"), np.ascontiguousarray(short)))
+        yield frame(len(blobs), group=group[order][edges[:-1]], parts=blobs)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, parts = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for batch in batches:
+            packed = batch["parts"].notna()
+            yield batch[~packed]
+            for blob in batch["parts"][packed]:
+                classes, count, short = unpack(blob, ("i8", "i4", "u1"))
+                whole = np.zeros((len(short) // PART_BYTES, 8), np.uint8)
+                whole[:, :PART_BYTES] = short.reshape(-1, PART_BYTES)
+                keys.append(np.repeat(classes, count))
+                parts.append(whole.view(np.uint64).ravel())
+        nodes, labels, _ = _agreeing(np.concatenate(parts), np.concatenate(keys))
+        yield ties(nodes, labels)
+
+    text = text_or_empty()
+    sets = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64(text).alias("text_hash"), ngram_set(text, n).alias("grams"))
+    return cut_lineage(
+        sets.select("doc_id", "text_hash", set_key(F.col("grams")).alias("key"), "grams").mapInPandas(deal, schema)
+        .repartitionById(groups, F.col("group")).mapInPandas(compare, schema).drop("group", "parts")
         .withColumn("doc_id", F.col("doc_id").cast(dict(documents.dtypes)["doc_id"])))
-    narrow = rows.drop("parts")
-    agree = rows.filter("n_shingles > 0").select(F.explode("parts").alias("part"), "key")
-    # each part ties its classes to the smallest of them
-    hubs = agree.groupBy("part").agg(F.min("key").alias("a"), F.collect_set("key").alias("keys")).filter(F.size("keys") > 1)
-    blocks = components(hubs.select("a", F.explode("keys").alias("b")).filter("a <> b").distinct())
+
+
+def link_documents(documents: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id``: the group of linked documents each belongs to."""
+    found = _find_blocks(documents, n, percent)
+    narrow = found.filter("n_shingles >= 0").drop("other")
+    blocks = components(found.filter("n_shingles < 0").select(F.col("other").alias("a"), F.col("key").alias("b")).distinct())
 
     # members of a block, numbered through hashed tiles
     tiles = F.ceil(F.col("members") / F.lit(TILE)).cast("int")
     sizes = blocks.groupBy(F.col("label").alias("block")).agg(F.count(F.lit(1)).alias("members")).withColumn("tiles", tiles)
     placed = blocks.join(sizes, F.col("label") == F.col("block")).select(
         F.col("node"), "block", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile"))
-    texts = sets.join(placed, F.col("key") == F.col("node")).select("key", "grams", "block", "tiles", "tile")
+    # one document of each class is split into n-grams again
+    chosen = narrow.groupBy("key").agg(F.min(F.struct("text_hash", "doc_id")).alias("one"))
+    chosen = cut_lineage(chosen.join(placed, F.col("key") == F.col("node")).select(
+        "key", "block", "tiles", "tile", F.col("one.text_hash").alias("c_hash"), F.col("one.doc_id").alias("c_id")))
+    texts = documents.select(F.col("doc_id").alias("_id"), text_or_empty().alias("_whole")) \
+        .join(bounded_broadcast(chosen), F.col("_id").eqNullSafe(F.col("c_id")) & (F.xxhash64("_whole") == F.col("c_hash"))) \
+        .select("key", ngram_set(F.col("_whole"), n).alias("grams"), "block", "tiles", "tile")
     others = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: t != F.col("tile")))
     tasks = texts.select("key", "grams", "block", F.explode(others).alias("other"), "tile") \
@@ -187,7 +257,7 @@ def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
         F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")))
     names = [F.col(f"`{c}`") for c in documents.columns]
     rows = documents.select(F.struct(*names).alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64(text_or_empty()).alias("_text"))
-    found = rows.join(kept, F.col("_id").eqNullSafe(kept["doc_id"]) & (F.col("_text") == kept["text_hash"]), "left_semi")
+    found = rows.join(bounded_broadcast(kept), F.col("_id").eqNullSafe(kept["doc_id"]) & (F.col("_text") == kept["text_hash"]), "left_semi")
     if not kept.filter("n > 1").isEmpty():  # rows given twice
         found = found.dropDuplicates(["_id", "_text"])
     return found.select("_row.*")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from occuspark.llm.text import bind, text_or_empty, words
 from occuspark.operators.joins import bounded_broadcast
-from occuspark.session import cut_lineage
+from occuspark.session import cut_lineage, new_work_dir
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8                # words in a window when repeats are counted
@@ -190,8 +190,12 @@ def quality_report(documents: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns; texts are never shuffled."""
-    s = text_statistics(text_or_empty())
-    groups = fit_groups(cut_lineage(documents.select("lang", "source", s.alias("s"))))
+    """The documents that pass, with their columns; texts are never shuffled.
+
+    Documents are written beside their statistics, which cost more than a second read.
+    """
+    folder = new_work_dir(documents.sparkSession, "quality")
     own = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row")
-    return judge(documents.select(own, "lang", "source", s.alias("s")), groups).filter("kept").select("_row.*")
+    documents.select(own, "lang", "source", text_statistics(text_or_empty()).alias("s")).write.parquet(folder)
+    rows = documents.sparkSession.read.parquet(folder)
+    return judge(rows, fit_groups(rows.select("lang", "source", "s"))).filter("kept").select("_row.*")
