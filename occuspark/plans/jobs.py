@@ -286,7 +286,7 @@ def taxon_occupancy_grid(spark: SparkSession, sf_dir: str, profile: ImportProfil
     from occuspark.plans.records import spatial_links
     profile = profile or ImportProfile()
     sources = SourceTables(spark, sf_dir)
-    links = spatial_links(sources, profile).filter(F.col("type_zone").isin("maille_1km", "maille_10km", "commune"))
+    links = spatial_links(sources, profile, ["maille_1km", "maille_10km", "commune"])
     taxa = with_taxon(sources.observations, sources.taxa).filter(F.col("fact_cd_ref").isNotNull()) \
         .select(F.col("id_obs").cast("string").alias("_origin"), F.col("fact_cd_ref").alias("cd_ref"))
     rows = links.join(taxa, links["identifiant_origine"] == taxa["_origin"], "inner")

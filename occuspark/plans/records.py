@@ -46,12 +46,13 @@ def dataset_records(tables: SourceTables, profile: ImportProfile) -> DataFrame:
     return tables.observations if present else tables.observations.limit(0)
 
 
-def spatial_links(tables: SourceTables, profile: ImportProfile | None = None) -> DataFrame:
+def spatial_links(tables: SourceTables, profile: ImportProfile | None = None, zone_types: list[str] | None = None) -> DataFrame:
     """Distinct (identifiant_origine, zone) links of the dataset's records."""
     profile = profile or ImportProfile()
     recs = dataset_records(tables, profile).select(
         F.col("id_obs").cast("string").alias("identifiant_origine"), "geometrie")
-    return relate_to_zones(recs, tables.zones)
+    zones = tables.zones if zone_types is None else tables.zones.filter(F.col("type_zone").isin(zone_types))
+    return relate_to_zones(recs, zones)
 
 
 def record_links(tables: SourceTables) -> DataFrame:
