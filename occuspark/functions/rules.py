@@ -34,9 +34,6 @@ BIOLOGICAL_STATES = [
     ("Indice de présence", "0"), ("Cadavre", "3"), ("Capture", "2")]
 BIOLOGICAL_STATE_OTHER = "1"
 
-# Sex as written by the original rule, which compares lower-cased text with
-# these capitalised words and therefore never matches.
-SEX_CODES = [("Femelle", 2), ("Mâle", 3), ("Indeterminé", 1)]
 # Sex under corrected rules, compared in lower case, both spellings accepted.
 SEX_CODES_CORRECTED = [("femelle", 2), ("mâle", 3), ("indeterminé", 1), ("indéterminé", 1)]
 SEX_OTHER = 0
@@ -183,8 +180,10 @@ def biological_state(determination: Column) -> Column:
 
 
 def sex_code(phenologie: Column, corrected: bool = False) -> Column:
-    table = SEX_CODES_CORRECTED if corrected else SEX_CODES
-    return recode(F.lower(phenologie), table, default=SEX_OTHER).cast("int")
+    """Always ``SEX_OTHER``, unless the corrected rules are asked for."""
+    if not corrected:
+        return F.lit(SEX_OTHER)
+    return recode(F.lower(phenologie), SEX_CODES_CORRECTED, default=SEX_OTHER).cast("int")
 
 
 def life_stage(type_effectif: Column) -> Column:
