@@ -1,11 +1,14 @@
 """Similarity join of documents on their word n-grams, exact for a Jaccard threshold.
 
 1. Documents with equal n-gram sets are one class, known by a hash of the set.
-2. Blocks: the n-gram space is cut into more parts than two similar sets can have
-   differences, so similar sets agree on at least one whole part.  The number of
-   parts follows from the set's size, and sets whose sizes alone rule out the
-   threshold never meet.  Classes that agree on a part, directly or through
-   others, form a block; few other classes do.
+2. Blocks: all sets are put in one order, rare n-grams first.  Two sets above the
+   threshold share an n-gram among the first few of both, as many as the threshold
+   lets them differ by, so only these are compared.  Passages that many documents
+   quote come last in the order and rarely bring two documents together.  Classes
+   that share one of these n-grams, directly or through others, form a block.
+   How rare an n-gram is comes from counts over all documents in ``BUCKETS``
+   hashed buckets.  Any order gives the same links; on a corpus with far more
+   n-grams than buckets, only the more frequent ones stand out, and blocks grow.
 3. In a block, the incidence matrix of classes by n-grams is multiplied with its
    transpose, some rows at a time, adding up overlap counts.  Pairs whose count is
    below the bound that follows from their sizes are discarded.  Only links that
@@ -22,17 +25,17 @@ empty result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from occuspark.llm.components import components, smallest_reachable
-from occuspark.llm.text import bind, fold_case, text_or_empty, words
-from occuspark.llm.windows import group_count, mixed, pack, spread, unpack
+from occuspark.llm.text import text_or_empty
+from occuspark.llm.windows import group_count, mixed, pack, run_hashes, spread, unpack
 from occuspark.operators.joins import bounded_broadcast
 from occuspark.session import cut_lineage
 
@@ -40,45 +43,103 @@ WORDS = 3
 PERCENT = 90   # least Jaccard similarity of a link
 TILE = 1_500   # classes multiplied at once, on each side
 ROWS = 32      # rows of the product computed at once
-GROUP_BYTES = 8_000_000   # of text, whose parts are compared in one task
-BATCH_GRAMS = 1_000_000   # n-grams cut into parts at once
-PART_BYTES = 6            # sent of each part's hash; equal ones by chance only add a candidate
-
-
-def ngram_set(text: Column, n: int) -> Column:
-    """Distinct hashes of the text's word n-grams."""
-    def build(codes: Column) -> Column:
-        grams = F.transform(F.sequence(F.lit(0), F.size(codes) - n), lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(n)]))
-        return F.when(F.size(codes) >= n, F.array_distinct(grams)).when(F.size(codes) > 0, F.array(F.xxhash64(codes))) \
-            .otherwise(F.array().cast("array<bigint>"))
-
-    return bind(F.transform(words(fold_case(text)), lambda w: F.xxhash64(w)), build)
-
-
-def set_key(grams: Column) -> Column:
-    """Hash of a set, whatever its order."""
-    return F.xxhash64(F.sort_array(grams))
-
-
-def _part_keys(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts of each set, and the set that each belongs to."""
-    step = math.log(100 / percent) * 1.000001
-    level = np.floor(np.log(np.maximum(sizes, 1)) / step).astype(np.int64)
-    keys, owners = [], []
-    for own in (level, level - 1):  # as the smaller and as the larger of a pair
-        largest = np.floor(np.exp((own + 1) * step))
-        parts = np.maximum((largest * (100 - percent) / percent).astype(np.int64), 0) + 1
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        before = np.cumsum(parts) - parts
-        part = before[owner] + (mixed(grams ^ np.uint64(0x5851F42D4C957F2D)) % parts[owner].astype(np.uint64)).astype(np.int64)
-        total = np.zeros(int(parts.sum()), np.uint64)
-        np.add.at(total, part, mixed(grams))
-        of = np.repeat(np.arange(len(sizes)), parts)
-        number = np.arange(len(total)) - before[of]
-        salt = mixed((own[of] * 1_000_003 + number + 7).astype(np.uint64))
-        keys.append(mixed(total + salt))
-        owners.append(of)
-    return np.concatenate(keys), np.concatenate(owners)
+GROUP_BYTES = 8_000_000   # of text, whose rare n-grams are compared in one task
+SLICE_BYTES = 4_000_000   # of text, split into n-grams at once
+PART_BYTES = 6            # sent of each n-gram's hash; equal ones by chance only add a candidate
+BUCKETS = 1 << 24         # n-gram counts, one byte each when broadcast
+CHUNK = 1 << 16           # buckets summed together
+SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+FOLDED = np.arange(256) + 32 * ((np.arange(256) >= ord("A")) & (np.arange(256) <= ord("Z")))
+BYTE_CODES = mixed((FOLDED + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+BASE = np.uint64(0x5851F42D4C957F2D)
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, whatever the case of A to Z, and the number of words of each text."""
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    inside = ~SPACES[data]
+    begin = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+    sizes = np.diff(np.searchsorted(begin, np.cumsum([0, *[len(t) + 1 for t in texts]])))
+    if not len(begin):
+        return np.empty(0, np.uint64), sizes
+    lengths = np.flatnonzero(inside & ~np.r_[inside[1:], False]) + 1 - begin
+    first = np.cumsum(lengths) - lengths
+    powers = np.cumprod(np.r_[np.uint64(1), np.full(int(lengths.max()) - 1, BASE)])
+    codes = BYTE_CODES[data[inside]] * powers[spread(np.zeros(len(lengths), np.int64), lengths)]
+    return mixed(np.add.reduceat(codes, first) + lengths.astype(np.uint64)), sizes
+
+
+def ngram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes of each text's word n-grams, sorted; the size of each set; and a hash of each set."""
+    words, sizes = word_hashes(texts)
+    begin = np.cumsum(sizes) - sizes
+    counts = np.where(sizes >= n, sizes - n + 1, np.minimum(sizes, 1))
+    first = np.cumsum(counts) - counts
+    grams = np.empty(int(counts.sum()), np.uint64)
+    for length in range(1, n + 1):  # texts shorter than an n-gram are one run of all their words
+        own = sizes >= n if length == n else sizes == length
+        if own.any():
+            grams[spread(first[own], counts[own])] = run_hashes(words, length)[spread(begin[own], counts[own])] + np.uint64(length)
+    for lo, hi in zip(first.tolist(), (first + counts).tolist()):
+        grams[lo:hi].sort()
+    owner = np.repeat(np.arange(len(texts)), counts)
+    new = np.ones(len(grams), bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
+    grams, sizes = grams[new], np.bincount(owner[new], minlength=len(texts))
+    keys, some = np.zeros(len(texts), np.uint64), sizes > 0
+    if some.any():
+        keys[some] = mixed(np.add.reduceat(mixed(grams), (np.cumsum(sizes) - sizes)[some]) + sizes[some].astype(np.uint64))
+    return grams, sizes, keys.view(np.int64)
+
+
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """Rows of bounded size with their texts as bytes."""
+    for batch in batches:
+        texts = [t.encode() for t in batch["text"]]
+        ends = np.cumsum([len(t) for t in texts])
+        cuts = np.r_[0, np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1, len(batch)]
+        for lo, hi in zip(cuts, cuts[1:]):
+            if hi > lo:
+                yield batch.iloc[lo:hi], texts[lo:hi]
+
+
+def count_ngrams(documents: DataFrame, n: int) -> Broadcast:
+    """How many documents have the n-grams of each bucket, as a logarithm in one byte; 0 and 1 stay as they are."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(BUCKETS, np.uint32)
+        for _, texts in _slices(batches):
+            np.add.at(found, ngram_sets(texts, n)[0] % np.uint64(BUCKETS), np.uint32(1))
+        used = np.flatnonzero(found.reshape(-1, CHUNK).any(axis=1))
+        yield pd.DataFrame({"chunk": used, "counts": [pack(found[k * CHUNK:(k + 1) * CHUNK]) for k in used]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(batch["chunk"], batch["counts"]):
+                total[chunk] = total.get(chunk, 0) + unpack(counts, ("u4",))[0].astype(np.int64)
+        levels = [np.minimum(np.log2(np.maximum(t, 1)) * 6 + np.minimum(t, 1), 255).astype(np.uint8).tobytes() for t in total.values()]
+        yield pd.DataFrame({"chunk": list(total), "counts": levels})
+
+    schema = "chunk int, counts binary"
+    levels = np.zeros(BUCKETS, np.uint8)
+    for row in documents.select(text_or_empty().alias("text")).mapInPandas(count, schema) \
+            .repartition(F.col("chunk")).mapInPandas(add, schema).collect():  # BUCKETS bytes in all
+        levels[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, np.uint8)
+    return documents.sparkSession.sparkContext.broadcast(levels)
+
+
+def rarest(grams: np.ndarray, sizes: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of each set of which similar sets share one, and the set that each belongs to."""
+    level = levels[grams % np.uint64(BUCKETS)]
+    order = (level.astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
+    begin = np.cumsum(sizes) - sizes
+    for lo, hi in zip(begin.tolist(), (begin + sizes).tolist()):
+        order[lo:hi].sort()
+    wanted = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
+    first, owner = order[spread(begin, wanted)], np.repeat(np.arange(len(sizes)), wanted)
+    shared = first >> np.uint64(56) > 1  # no other document has an n-gram that is alone in its bucket
+    return mixed(first[shared]), owner[shared]
 
 
 def link_tile(keys: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -130,13 +191,14 @@ def _agreeing(parts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _find_blocks(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """One row per document, and rows ``key, other`` that tie classes agreeing on a part.
+    """One row per document, and rows ``key, other`` that tie classes sharing a rare n-gram.
 
-    Parts travel as packed hashes, and classes of one batch that agree are tied
-    before the shuffle and sent as one, so a part in a third of all documents
+    N-grams travel as packed hashes, and classes of one batch that share one are tied
+    before the shuffle and sent as one, so an n-gram in a third of all documents
     arrives once per batch.
     """
     groups = group_count(documents, GROUP_BYTES)
+    counts = count_ngrams(documents, n)
     schema = "group int, doc_id string, text_hash bigint, key bigint, n_shingles bigint, other bigint, parts binary"
 
     def frame(size: int, **columns) -> pd.DataFrame:
@@ -149,21 +211,15 @@ def _find_blocks(documents: DataFrame, n: int, percent: int) -> DataFrame:
         return frame(int(own.sum()), group=nodes[own] % groups, key=nodes[own], other=labels[own])
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ends = np.cumsum([len(g) for g in batch["grams"]])
-            cuts = np.r_[0, np.flatnonzero(np.diff(ends // BATCH_GRAMS)) + 1, len(batch)]
-            for lo, hi in zip(cuts, cuts[1:]):
-                yield from send(batch.iloc[lo:hi])
+        for some, texts in _slices(batches):
+            yield from send(some, *ngram_sets(texts, n))
 
-    def send(some: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        sizes = np.array([len(g) for g in some["grams"]], np.int64)
+    def send(some: pd.DataFrame, grams: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> Iterator[pd.DataFrame]:
         hashes = some["text_hash"].to_numpy()
-        yield frame(len(some), group=hashes % groups, doc_id=some["doc_id"].to_numpy(), text_hash=hashes, key=some["key"].to_numpy(), n_shingles=sizes)
-        some = some[sizes > 0].drop_duplicates("key")
-        if not len(some):
+        yield frame(len(some), group=hashes % groups, doc_id=some["doc_id"].to_numpy(), text_hash=hashes, key=keys, n_shingles=sizes)
+        part, owner = rarest(grams, sizes, counts.value, percent)
+        if not len(part):
             return
-        sizes, keys = np.array([len(g) for g in some["grams"]], np.int64), some["key"].to_numpy()
-        part, owner = _part_keys(np.concatenate(list(some["grams"])).astype(np.int64).view(np.uint64), sizes, percent)
         nodes, labels, first = _agreeing(part, keys[owner])
         yield ties(nodes, labels)
         part, owner = part[first], owner[first]
@@ -193,9 +249,9 @@ def _find_blocks(documents: DataFrame, n: int, percent: int) -> DataFrame:
         yield ties(nodes, labels)
 
     text = text_or_empty()
-    sets = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64(text).alias("text_hash"), ngram_set(text, n).alias("grams"))
     return cut_lineage(
-        sets.select("doc_id", "text_hash", set_key(F.col("grams")).alias("key"), "grams").mapInPandas(deal, schema)
+        documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+        .mapInPandas(deal, schema)
         .repartitionById(groups, F.col("group")).mapInPandas(compare, schema).drop("group", "parts")
         .withColumn("doc_id", F.col("doc_id").cast(dict(documents.dtypes)["doc_id"])))
 
@@ -206,6 +262,11 @@ def link_documents(documents: DataFrame, n: int = WORDS, percent: int = PERCENT)
     narrow = found.filter("n_shingles >= 0").drop("other")
     blocks = components(found.filter("n_shingles < 0").select(F.col("other").alias("a"), F.col("key").alias("b")).distinct())
 
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some, texts in _slices(batches):
+            grams, sizes, _ = ngram_sets(texts, n)
+            yield some.drop(columns="text").assign(grams=np.split(grams.view(np.int64), np.cumsum(sizes)[:-1]))
+
     # members of a block, numbered through hashed tiles
     tiles = F.ceil(F.col("members") / F.lit(TILE)).cast("int")
     sizes = blocks.groupBy(F.col("label").alias("block")).agg(F.count(F.lit(1)).alias("members")).withColumn("tiles", tiles)
@@ -217,7 +278,8 @@ def link_documents(documents: DataFrame, n: int = WORDS, percent: int = PERCENT)
         "key", "block", "tiles", "tile", F.col("one.text_hash").alias("c_hash"), F.col("one.doc_id").alias("c_id")))
     texts = documents.select(F.col("doc_id").alias("_id"), text_or_empty().alias("_whole")) \
         .join(bounded_broadcast(chosen), F.col("_id").eqNullSafe(F.col("c_id")) & (F.xxhash64("_whole") == F.col("c_hash"))) \
-        .select("key", ngram_set(F.col("_whole"), n).alias("grams"), "block", "tiles", "tile")
+        .select("key", F.col("_whole").alias("text"), "block", "tiles", "tile") \
+        .mapInPandas(split, "key bigint, grams array<bigint>, block bigint, tiles int, tile int")
     others = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: t != F.col("tile")))
     tasks = texts.select("key", "grams", "block", F.explode(others).alias("other"), "tile") \

@@ -95,6 +95,33 @@ def test_similar_documents(docs, none):
     assert ngram_join.link_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_similar_documents_match_all_pairs(spark, n, percent):
+    """Edited copies on both sides of the threshold, short texts among them, and a passage most of them quote."""
+    rows = []
+    for length in (4, 6, 12, 40, 150):
+        for _ in range(6):
+            text = prose(length).split()
+            for edits in range(5):
+                other = list(text)
+                for at in draw.integers(0, length, edits * max(1, length // 60)):
+                    other[at] = "Changed"
+                rows.append((len(rows), " ".join(other + SHARED.split() * (length == 40))))
+    sets = []
+    for _, text in rows:
+        w = split(text.lower())
+        sets.append({tuple(w[k:k + n]) for k in range(max(1, len(w) - n + 1))})
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = {r.doc_id: r for r in ngram_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), n, percent).collect()}
+    assert [found[k].n_shingles for k in range(len(rows))] == [len(s) for s in sets]
+    assert [found[k].component_id for k in range(len(rows))] == group
+
+
 def test_tokens_round_trip(docs, none):
     from tokenizers import Tokenizer
 
