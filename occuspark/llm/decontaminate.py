@@ -97,7 +97,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, similarity: float) -> Dat
                         .select("item_id", shingles(F.col("text")).alias("item_bag"))
                         .filter(F.size("item_bag") > 0).distinct()
                         .withColumn("length", F.size("item_bag"))
-                        .withColumn("item_blocks", _blocks(simhash(F.col("item_bag")))))
+                        .withColumn("item_blocks", bind(simhash(F.col("item_bag")), _blocks)))
     marks = cut_lineage(items.select("length", F.posexplode("item_bag").alias("at", "mark")).distinct())
 
     # where windows as long as an item would start, from each shared shingle
@@ -117,7 +117,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, similarity: float) -> Dat
                                             F.slice(bag, p["start"] + 1, p["length"]).alias("bag"))))).alias("w")) \
         .select("doc_id", "_text", "w.*")
     blocks = items.select("item_id", "item_bag", "length", F.explode("item_blocks").alias("item_block"))
-    candidates = windows.withColumn("block", F.explode(_blocks(simhash(F.col("bag"))))) \
+    candidates = windows.withColumn("block", F.explode(bind(simhash(F.col("bag")), _blocks))) \
         .join(bounded_broadcast(blocks, MAX_BROADCAST_ROWS), (F.col("w_length") == F.col("length"))
               & (F.col("block") == F.col("item_block"))) \
         .dropDuplicates(["doc_id", "_text", "start", "item_id", "w_length"])

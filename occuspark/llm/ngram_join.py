@@ -249,11 +249,13 @@ def _find_blocks(documents: DataFrame, n: int, percent: int) -> DataFrame:
         yield ties(nodes, labels)
 
     text = text_or_empty()
-    return cut_lineage(
+    found = cut_lineage(
         documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
         .mapInPandas(deal, schema)
         .repartitionById(groups, F.col("group")).mapInPandas(compare, schema).drop("group", "parts")
         .withColumn("doc_id", F.col("doc_id").cast(dict(documents.dtypes)["doc_id"])))
+    counts.destroy()  # the rows are written; nothing reads the counts again
+    return found
 
 
 def link_documents(documents: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
