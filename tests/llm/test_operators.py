@@ -185,6 +185,16 @@ def test_language_model(docs, none):
     assert language_model.score_documents(none).count() == 0
 
 
+def test_model_learns_from_every_document(spark, monkeypatch):
+    """Each document has a word of its own; a word's input row moves only if its document is read."""
+    monkeypatch.setattr(language_model, "PART_WORDS", 2_000)
+    docs = spark.createDataFrame([(i, f"word{i}") for i in range(3_000)], "doc_id bigint, text string")
+    learned = docs.filter(~language_model.held_out(docs.doc_id)).count()
+    vocabulary, model = language_model.train(docs)
+    assert vocabulary.size == learned + 1
+    assert (model.p["input"] != language_model.RecurrentModel(vocabulary.size).p["input"])[:-1].any(1).all()
+
+
 def test_model_gradient():
     model = language_model.RecurrentModel(100)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
