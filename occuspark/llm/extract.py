@@ -1,8 +1,9 @@
 """Main text of web pages: the best-scoring contiguous run of words and tags.
 
-A page is read as a sequence of words and tags.  Words score positive, tags
-negative, and words in menus, forms, adverts and the like negative too; the run
-with the largest sum is the content region, found in one linear scan.  The
+A page is read as a sequence of words and tags.  Words score positive and tags
+negative; the run with the largest sum is the content region, found in one linear
+scan.  Menus, forms, adverts and the like count nothing, with their tags: their words
+are left out of the text, and an article goes on behind one that interrupts it.  The
 weights come from labelled pages: those that mark their own article, where it is
 known which words and tags lie inside.  A tag that mostly stands outside articles
 costs more than one that structures text.
@@ -35,6 +36,7 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea
 BLOCKS = set("p div h1 h2 h3 h4 h5 h6 li ul ol dl dt dd tr td th table blockquote pre section article main figure "
              "figcaption hr header footer nav aside form body title address details summary".split())
 VOID = set("br hr img input meta link area base col embed source track wbr".split())
+SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/\Z")  # the slash of an unquoted address, as in <form action=/>, closes nothing
 # Elements whose words are not part of an article.
 OUTSIDE = set("head title nav header footer aside form button select menu dialog".split())
 # The same, told by a word in the class, id or role of an element.
@@ -55,7 +57,7 @@ def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
         if text is not None:
             tokens.append(("", text, outside > 0, links > 0))
         elif name:
-            name = name.lower()
+            name, ends = name.lower(), False  # whether the tag closes an outside element, and so belongs to it
             if closing:
                 if any(name == n for n, _ in stack):
                     while True:
@@ -64,20 +66,21 @@ def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
                         links -= n == "a"
                         if n == name:
                             break
-            elif name not in VOID and name != "p" and not attributes.endswith("/"):
+                    ends = out
+            elif name not in VOID and name != "p" and not SELF_CLOSED.search(attributes):
                 named = " ".join("".join(g) for g in NAMES.findall(attributes)) if attributes else ""
                 titled = name == "header" and any(n == "article" for n, _ in stack)
                 out = name in OUTSIDE and not titled or bool(named and name not in ("html", "body", "article", "main") and OUTSIDE_NAMES.search(named))
                 stack.append((name, out))
                 outside += out
                 links += name == "a"
-            tokens.append((("/" if closing else "") + name, "", outside > 0, links > 0))
+            tokens.append((("/" if closing else "") + name, "", outside > 0 or ends, links > 0))
     return tokens
 
 
-def _kind(tag: str, outside: bool, link: bool) -> str:
-    """What a weight belongs to: a tag or a word, with where it stands."""
-    return ("outside " if outside else "linked " if link and not tag else "") + (tag or "word")
+def _kind(tag: str, link: bool) -> str:
+    """What a weight belongs to: a tag, or a word in a link or not."""
+    return tag or ("linked word" if link else "word")
 
 
 def count_labelled(page: str) -> Counter:
@@ -87,8 +90,8 @@ def count_labelled(page: str) -> Counter:
     counts: Counter = Counter()
     if len(marks) == 2:
         for i, (tag, text, outside, link) in enumerate(tokens):
-            kind = _kind(tag, outside, link)
-            counts[kind, marks[0] < i < marks[1]] += 1 if tag else len(text.split())
+            if not outside:
+                counts[_kind(tag, link), marks[0] < i < marks[1]] += 1 if tag else len(text.split())
     return counts
 
 
@@ -118,12 +121,12 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     best = total = 0.0
     start = first = last = 0
     for i, (tag, text, outside, link) in enumerate(tokens):
+        if outside:
+            continue
         if tag:
-            total += weights.get(_kind(tag, outside, link), -TAG_COST if outside else UNSEEN_TAG)
-        elif outside:
-            total -= len(text.split())
+            total += weights.get(_kind(tag, link), UNSEEN_TAG)
         else:
-            total += len(text.split()) * weights.get(_kind(tag, outside, link), 1.0)
+            total += len(text.split()) * weights.get(_kind(tag, link), 1.0)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

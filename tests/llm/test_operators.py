@@ -225,3 +225,15 @@ def test_pages(spark):
         (1, len(PAGE), "revisit", 3), (3, len(PAGE), "response", None), (2, 0, "response", None),
         (None, 0, "revisit", 2), (4, 5, "response", None), (4, 5, "revisit", 4)], key=str)
     assert warc.archive_report(pages.limit(0)).count() == 0 and extract.extract_pages(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("inner", ["<div class='ad'><b>{}</b></div>", "<form action=/><p>{}</form>", "<aside>{}</aside>", "<div id=notice>{}</div>"])
+def test_article_goes_on_behind_an_advert(spark, inner):
+    """The page and its advert are made up for the test."""
+    first, middle, last = prose(12), prose(200), prose(15)
+    advert = inner.format(prose(30))
+    page = f"<body><nav>Home</nav><article><p>{first}</p>{advert}<p>{middle}</p>{advert}<p>{last}</p></article><footer>End</footer></body>"
+    pages = spark.createDataFrame([(i, None, PAGE) for i in range(40)] + [(40, None, page)], "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in extract.extract_pages(pages).collect()}
+    assert found[40] == f"{first}\n\n{middle}\n\n{last}"
+    assert found[0] == "Title & more\n\nSome words here and there.\n\nLast one."
