@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from occuspark.llm.text import text_or_empty, word_count
 from occuspark.operators.joins import bounded_broadcast
-from occuspark.session import cut_lineage
+from occuspark.session import cut_lineage, new_work_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)  # repeating, over the sources in code-point order, null last
 MAX_PASSES = 3
@@ -130,14 +130,29 @@ def shard_quotas(mix: DataFrame, seed: int = 7, shard_blocks: int = SHARD_BLOCKS
 
 
 def mixing_report(documents: DataFrame) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words the mix takes from it."""
-    return plan_mix(documents).select(F.col("_id").alias("doc_id"), "size", "source_size", "target",
-                                      (F.col("size") * F.col("passes")).alias("taken"), "passes")
+    """Per document: its size, its source's size and target, and the words the written mix has of it."""
+    spark = documents.sparkSession
+    mix = plan_mix(documents)
+    path = new_work_dir(spark, "mix")
+    _deal(documents, mix).write.parquet(path)
+    written = spark.read.parquet(path).select(F.col("doc_id").alias("w_id"), F.xxhash64(text_or_empty()).alias("w_text"),
+                                              word_count(text_or_empty()).alias("words")) \
+        .groupBy("w_id", "w_text").agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("times"))
+    # rows given several times are written equally often
+    copies = F.count(F.lit(1)).over(Window.partitionBy("_id", "_text"))
+    share = lambda name: F.coalesce((F.col(name) / F.col("copies")).cast("bigint"), F.lit(0).cast("bigint"))
+    return mix.withColumn("copies", copies).join(
+        written, F.col("_id").eqNullSafe(F.col("w_id")) & (F.col("_text") == F.col("w_text")), "left").select(
+        F.col("_id").alias("doc_id"), "size", "source_size", "target", share("words").alias("taken"), share("times").alias("passes"))
 
 
 def write_order(documents: DataFrame, seed: int = 7) -> DataFrame:
     """The mixed corpus: documents repeated as often as taken, dealt to shards and shuffled within them."""
-    mix = plan_mix(documents, seed)
+    return _deal(documents, plan_mix(documents, seed), seed)
+
+
+def _deal(documents: DataFrame, mix: DataFrame, seed: int = 7) -> DataFrame:
+    """The documents of a planned mix, in the order of its shards."""
     shards = shard_quotas(mix, seed)
     taken = mix.filter(F.col("passes") > 0).select(
         "_id", "_text", "_source", "block", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))).alias("_pass"))

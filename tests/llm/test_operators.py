@@ -161,6 +161,14 @@ def test_source_mix(docs, none):
     assert mixing.mixing_report(none).count() == 0
 
 
+def test_source_mix_is_counted_in_the_dealt_shards(docs, monkeypatch):
+    """Without the places of one block in the shards, its documents are not in the mix."""
+    assert any(r.taken for r in mixing.mixing_report(docs).collect())
+    quotas = mixing.shard_quotas
+    monkeypatch.setattr(mixing, "shard_quotas", lambda *given: quotas(*given).filter("q_source != 's0'"))
+    assert {r.doc_id for r in mixing.mixing_report(docs).collect() if r.passes} <= {1, 3, 5, 7, 9, 11, 13, 4, None}
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 90)], "source string, source_size bigint")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
