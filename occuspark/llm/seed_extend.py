@@ -1,10 +1,9 @@
-"""Removal of repeated passages, by seed and extend over words.
+"""Removal of repeated passages, by comparing windows of words.
 
-Documents are joined on winnowed anchors: of the 12-word runs in each window of
-``LENGTH`` words, the one with the smallest hash.  From a shared anchor, matches are
-extended both ways, one window hash for each position of the anchor in the window,
-so a match is kept only if at least ``LENGTH`` words around the anchor agree.
-Overlapping matches of a document join into maximal repeats.
+Every run of ``LENGTH`` words is a window with one hash.  Windows are dealt to tasks by
+their anchor, the 12-word run in them with the smallest hash, so equal windows meet in
+one task; there all their hashes are compared.  A word is removed if any window over it
+repeats one of an earlier document; overlapping windows join into one removed run.
 
 Defined results for odd input: a null text has no words; fewer words than a window
 lose nothing; a null id counts as larger than any id; rows with the same id never
