@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 from occuspark.llm.components import components, smallest_reachable
 from occuspark.llm.text import text_or_empty
 from occuspark.llm.windows import group_count, mixed, pack, run_hashes, spread, unpack
-from occuspark.operators.joins import bounded_broadcast
 from occuspark.session import cut_lineage
 
 WORDS = 3
@@ -274,12 +273,12 @@ def link_documents(documents: DataFrame, n: int = WORDS, percent: int = PERCENT)
     sizes = blocks.groupBy(F.col("label").alias("block")).agg(F.count(F.lit(1)).alias("members")).withColumn("tiles", tiles)
     placed = blocks.join(sizes, F.col("label") == F.col("block")).select(
         F.col("node"), "block", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile"))
-    # one document of each class is split into n-grams again
+    # one document of each class is split into n-grams again; their ids grow with the input, so they are never broadcast
     chosen = narrow.groupBy("key").agg(F.min(F.struct("text_hash", "doc_id")).alias("one"))
     chosen = cut_lineage(chosen.join(placed, F.col("key") == F.col("node")).select(
         "key", "block", "tiles", "tile", F.col("one.text_hash").alias("c_hash"), F.col("one.doc_id").alias("c_id")))
     texts = documents.select(F.col("doc_id").alias("_id"), text_or_empty().alias("_whole")) \
-        .join(bounded_broadcast(chosen), F.col("_id").eqNullSafe(F.col("c_id")) & (F.xxhash64("_whole") == F.col("c_hash"))) \
+        .join(chosen.hint("shuffle_hash"), F.col("_id").eqNullSafe(F.col("c_id")) & (F.xxhash64("_whole") == F.col("c_hash"))) \
         .select("key", F.col("_whole").alias("text"), "block", "tiles", "tile") \
         .mapInPandas(split, "key bigint, grams array<bigint>, block bigint, tiles int, tile int")
     others = F.when(F.col("tiles") == 1, F.array(F.lit(0))).otherwise(
@@ -321,7 +320,7 @@ def keep_one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
         F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")))
     names = [F.col(f"`{c}`") for c in documents.columns]
     rows = documents.select(F.struct(*names).alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64(text_or_empty()).alias("_text"))
-    found = rows.join(bounded_broadcast(kept), F.col("_id").eqNullSafe(kept["doc_id"]) & (F.col("_text") == kept["text_hash"]), "left_semi")
+    found = rows.join(kept.hint("shuffle_hash"), F.col("_id").eqNullSafe(kept["doc_id"]) & (F.col("_text") == kept["text_hash"]), "left_semi")
     if not kept.filter("n > 1").isEmpty():  # rows given twice
         found = found.dropDuplicates(["_id", "_text"])
     return found.select("_row.*")

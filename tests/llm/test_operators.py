@@ -95,6 +95,11 @@ def test_similar_documents(docs, none):
     assert ngram_join.link_documents(none).count() == 0
 
 
+def test_ids_of_kept_documents_are_not_broadcast(docs):
+    plan = ngram_join.keep_one_of_each(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_similar_documents_match_all_pairs(spark, n, percent):
     """Edited copies on both sides of the threshold, short texts among them, and a passage most of them quote."""
