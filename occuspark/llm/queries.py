@@ -10,12 +10,15 @@ from occuspark.llm import (
     decontaminate,
     extract,
     language_model,
+    merkle,
     mixing,
     ngram_join,
     quality,
     seed_extend,
     suffix_dedup,
+    token_counts,
     warc,
+    whitening,
 )
 from occuspark.llm import token_files as token_output
 
@@ -77,3 +80,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document under a recurrent model, beside a word-count score."""
     return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest, proof and check of every document against one digest for the corpus."""
+    return merkle.tamper_report(read_table(spark, folder, "documents"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document under the lower-case word tokenizer."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"),
+                                     os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened principal components of every embedding."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
