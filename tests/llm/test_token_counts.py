@@ -29,3 +29,9 @@ def test_equals_the_library(spark, monkeypatch, name):
 def test_no_rows(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert token_counts.count_tokens(spark.createDataFrame([], "doc_id bigint, text string"), path).count() == 0
+
+
+def test_only_empty_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " \n")], "doc_id bigint, text string").coalesce(1)
+    assert sorted(map(tuple, token_counts.count_tokens(docs, path).collect())) == [(1, 0, 0, False), (2, 0, 0, False), (3, 2, 0, False)]
