@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WHOLE_INTEGER = r"^[+-]?[0-9]+$"
 
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 
 def whole_integer(col: Column) -> Column:
     """The value as BIGINT when it is a whole integer after trimming spaces, else NULL.
@@ -51,3 +59,21 @@ def identity(surname: Column, given_name: Column) -> Column:
 def collapse_spaces_lower(col: Column) -> Column:
     """Name key for fuzzy matching: trimmed white space, runs collapsed, lower case."""
     return F.lower(F.regexp_replace(F.regexp_replace(col, r"^\s+|\s+$", ""), r"\s+", " "))
+
+
+def outer_trim_upper(col: Column) -> Column:
+    """Upper case without outer white space of any kind; NULL when nothing is left."""
+    trimmed = F.regexp_replace(F.upper(col), f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", "")
+    return F.when(trimmed != "", trimmed)
+
+
+def plain_name(text: str) -> str:
+    """A name in upper case, without accents, its words one space apart."""
+    letters = "".join(c for c in unicodedata.normalize("NFD", text.upper()) if unicodedata.category(c) != "Mn")
+    return re.sub(f"[{WHITE_SPACE}]+", " ", letters).strip(" ")
+
+
+@F.pandas_udf(T.StringType())
+def plain_names(names: pd.Series) -> pd.Series:
+    """``plain_name`` of a column, as Spark has no Unicode decomposition; NULL when nothing is left."""
+    return names.map(lambda name: plain_name(name) or None, na_action="ignore")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from occuspark.functions.text import identity, normalised_given_name, normalised_surname
+from occuspark.functions.text import identity, normalised_given_name, normalised_surname, outer_trim_upper, plain_names
 from occuspark.operators.joins import bounded_broadcast
 from occuspark.operators.keys import assign_dense_keys
+from occuspark.operators.observers import observer_teams
 from occuspark.sources import schemas
 
 # Organisation name that stands for a private person, and what it is shown as.
@@ -130,3 +131,37 @@ def registry_drift(people: DataFrame, registry: DataFrame) -> DataFrame:
         "id_personne", "identifiant_origine", F.col("nom").alias("registry_nom"),
         F.col("prenom").alias("registry_prenom"), F.col("N").alias("source_nom"),
         F.col("P").alias("source_prenom"))
+
+
+def same_people(registry: DataFrame) -> DataFrame:
+    """(id_personne, id_kept) of every registry row that is the same person as another row.
+
+    Rows are the same person when they share the stored source id, or both the
+    mail address and the name, whatever their case, accents and spacing; a third
+    row that matches either of them belongs to the person too.  ``id_kept`` is
+    the smallest id of the person.  Each key links its rows to the first of
+    them, so a key that many rows share costs no pairs.
+    """
+    mail, name = outer_trim_upper(F.col("mail")), plain_names(F.col("identite"))
+    keys = registry.select("id_personne", F.col("identifiant_origine").cast("string").alias("origin"),
+                           mail.alias("mail"), name.alias("name"))
+    by_origin = keys.filter("origin IS NOT NULL").select(F.struct("origin", F.lit("").alias("name")).alias("id_obs"), "id_personne")
+    by_mail = keys.filter("mail IS NOT NULL AND name IS NOT NULL").select(
+        F.struct(F.col("mail").alias("origin"), "name").alias("id_obs"), "id_personne")
+    return observer_teams(by_origin.unionByName(by_mail)).filter("component_size > 1") \
+        .select("id_personne", F.col("component").alias("id_kept"))
+
+
+def merged_people(registry: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One row per merged person: the kept id, its rows and source ids, and whether any row asks for anonymity."""
+    rows = registry.join(aliases, "id_personne")
+    return rows.groupBy("id_kept").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_set("identifiant_origine")).alias("source_ids"),
+        F.coalesce(F.bool_or("anonymiser"), F.lit(False)).alias("anonymiser"))
+
+
+def resolve_aliases(rows: DataFrame, aliases: DataFrame, column: str) -> DataFrame:
+    """``rows`` with every merged registry id in ``column`` replaced by the kept one."""
+    kept = bounded_broadcast(aliases.select(F.col("id_personne").alias("_alias"), "id_kept"))
+    return rows.join(kept, rows[column] == kept["_alias"], "left") \
+        .withColumn(column, F.coalesce("id_kept", column)).drop("_alias", "id_kept")

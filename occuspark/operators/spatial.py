@@ -88,8 +88,8 @@ def relate_to_zones(records: DataFrame, zones: DataFrame, id_col: str = "identif
     extent = zs.agg(F.min("_minx"), F.max("_maxx"), F.min("_miny"), F.max("_maxy"),
                     F.count(F.lit(1)), F.sum(cells_of)).first()
     if extent[0] is None:
-        return records.sparkSession.createDataFrame(
-            [], f"{id_col} string, zone_id bigint, type_zone string, code string")
+        return records.limit(0).select(id_col, F.lit(None).cast("bigint").alias("zone_id"),
+                                       F.lit(None).cast("string").alias("type_zone"), F.lit(None).cast("string").alias("code"))
     clip = (int(extent[0] // cell_size), int(extent[1] // cell_size),
             int(extent[2] // cell_size), int(extent[3] // cell_size))
     zone_cells = _cells(zs.select("zone_id", "_minx", "_maxx", "_miny", "_maxy"), cell_size) \

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from occuspark.operators import ledger as ledger_ops
 from occuspark.operators.people import reconcile_by_source_id
-from occuspark.plans import load
+from occuspark.plans import load, update
 from occuspark.plans.observations import build_facts, fact_rows, keyed_facts, with_taxon
-from occuspark.plans.records import dataset_records, with_reassessed_sensitivity, enriched_records
+from occuspark.plans.records import enriched_records, spatial_links, with_reassessed_sensitivity
 from occuspark.operators.quantiles import first_by_day
-from occuspark.operators.spatial import relate_to_zones
 from occuspark.profile import ImportProfile
 from occuspark.session import new_work_dir
 from occuspark.sources import schemas
@@ -67,15 +66,16 @@ def import_people(spark: SparkSession, sf_dir: str, profile: ImportProfile | Non
     """Registry rows added for source people not registered yet."""
     profile = profile or ImportProfile()
     sources, store = _open(spark, sf_dir, "import-people")
-    load.run_source_staging(sources, store, profile, report=False)
+    load.register_people(snapshot(sources, store, "people"), snapshot(sources, store, "organisations"), store, profile)
     return store.read(st.REGISTRY_TABLE).filter(F.col("batch") == F.lit(load.run_id_of(profile))).drop("batch")
 
 
 def build_person_crosswalk(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
     """Source person -> registry person pairs by normalised name, after registration."""
     sources, store = _open(spark, sf_dir, "crosswalk")
-    load.run_source_staging(sources, store, profile or ImportProfile(), report=False)
-    return store.read(st.CROSSWALK_TABLE, schemas.CROSSWALK)
+    people = snapshot(sources, store, "people")
+    load.register_people(people, snapshot(sources, store, "organisations"), store, profile or ImportProfile())
+    return load.refresh_crosswalk(people, store)
 
 
 def explode_observer_links(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -177,12 +177,22 @@ def apply_change_feed_to_ledger(spark: SparkSession, sf_dir: str, profile: Impor
     sources, store = _open(spark, sf_dir, "change-feed")
     d = profile.dataset_id
     merged = ledger_ops.apply_change_feed(store.read(st.LEDGER_TABLE), sources.change_feed, d)
-    path = store.staging(load.run_id_of(profile), "ledger_merged")
-    merged.filter(F.col("jdd_id") == F.lit(d)).write.mode("overwrite").parquet(path)
-    store.replace_partition(spark.read.schema(schemas.LEDGER).parquet(path), st.LEDGER_TABLE, "jdd_id", d)
+    store.publish(merged.filter(F.col("jdd_id") == F.lit(d)), st.LEDGER_TABLE, d)
     return store.read(st.LEDGER_TABLE)
 
 
+def import_changed_records(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
+    """What an update with the producer's change feed did to each record: action, permanent id and lineage dates."""
+    sources, store = _open(spark, sf_dir, "changed-records")
+    return update.import_changed_records(sources, store, profile or ImportProfile())
+
+
+def merge_registry_people(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
+    """People registered more than once, each with the id that was kept."""
+    sources, store = _open(spark, sf_dir, "merge-people")
+    return update.merge_registry_people(sources, store, profile or ImportProfile())
+
+
 def load_counts(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None,
                 prior: int = 0) -> DataFrame:
     """Row counts of a load: before and after removal, the dataset and the table after loading."""
@@ -200,9 +210,7 @@ def spatial_relationships(spark: SparkSession, sf_dir: str, profile: ImportProfi
     """Links of the dataset's records to every zone their geometry touches."""
     profile = profile or ImportProfile()
     sources, store = _open(spark, sf_dir, "spatial")
-    recs = dataset_records(sources, profile).select(
-        F.col("id_obs").cast("string").alias("identifiant_origine"), "geometrie")
-    links = relate_to_zones(recs, sources.zones).withColumn("jdd_id", F.lit(profile.dataset_id))
+    links = spatial_links(sources).withColumn("jdd_id", F.lit(profile.dataset_id))
     store.replace_partition(links, st.SPATIAL_LINKS_TABLE, "jdd_id", profile.dataset_id)
     return store.read(st.SPATIAL_LINKS_TABLE).filter(F.col("jdd_id") == F.lit(profile.dataset_id)) \
         .select("identifiant_origine", "zone_id", "type_zone", "code")
@@ -227,9 +235,10 @@ def reassess_sensitivity(spark: SparkSession, sf_dir: str, profile: ImportProfil
     updated.write.mode("overwrite").parquet(path)
     store.replace_partition(spark.read.schema(schemas.FACTS).parquet(path), st.FACTS_TABLE, "jdd_id",
                             profile.dataset_id)
-    out = store.read(st.FACTS_TABLE).filter(F.col("jdd_id") == F.lit(profile.dataset_id))
-    return out.select("identifiant_origine", "sensible", "sensi_date_attribution", "sensi_niveau",
-                      "sensi_referentiel", "sensi_version_referentiel").dropDuplicates(["identifiant_origine"])
+    # every source record has a level, also when its dataset is not registered and has no facts
+    return with_reassessed_sensitivity(enriched_records(sources, profile), sources, profile).select(
+        F.col("id_obs").cast("string").alias("identifiant_origine"), "sensible", "sensi_date_attribution", "sensi_niveau",
+        "sensi_referentiel", "sensi_version_referentiel")
 
 
 def refresh_publication(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
@@ -264,11 +273,11 @@ def unpivot_attributes(spark: SparkSession, sf_dir: str, profile: ImportProfile
 
 def zone_summary(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
     """Per zone touched by the dataset's records: records, taxa, listed taxa and sensitive records."""
-    from occuspark.plans.records import listed_taxa, spatial_links
+    from occuspark.plans.records import listed_taxa
     from occuspark.operators.joins import bounded_broadcast
     profile = profile or ImportProfile()
     sources = SourceTables(spark, sf_dir)
-    links = spatial_links(sources, profile)
+    links = spatial_links(sources)
     recs = with_reassessed_sensitivity(enriched_records(sources, profile), sources, profile) \
         .select(F.col("id_obs").cast("string").alias("_origin"), "cd_ref", "sensi_niveau")
     listed = bounded_broadcast(listed_taxa(sources.taxon_status, profile))
@@ -283,10 +292,9 @@ def zone_summary(spark: SparkSession, sf_dir: str, profile: ImportProfile | None
 
 def taxon_occupancy_grid(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
     """Per accepted taxon: distinct 1-km cells, 10-km cells and communes its records touch."""
-    from occuspark.plans.records import spatial_links
     profile = profile or ImportProfile()
     sources = SourceTables(spark, sf_dir)
-    links = spatial_links(sources, profile, ["maille_1km", "maille_10km", "commune"])
+    links = spatial_links(sources, ["maille_1km", "maille_10km", "commune"])
     taxa = with_taxon(sources.observations, sources.taxa).filter(F.col("fact_cd_ref").isNotNull()) \
         .select(F.col("id_obs").cast("string").alias("_origin"), F.col("fact_cd_ref").alias("cd_ref"))
     rows = links.join(taxa, links["identifiant_origine"] == taxa["_origin"], "inner")
@@ -305,10 +313,10 @@ def zone_effort_by_year(spark: SparkSession, sf_dir: str, profile: ImportProfile
     with few observers and few records cannot be compared with a heavily
     surveyed one.  Records without a day are left out.
     """
-    from occuspark.plans.records import record_links, spatial_links
+    from occuspark.plans.records import record_links
     profile = profile or ImportProfile()
     sources = SourceTables(spark, sf_dir)
-    links = spatial_links(sources, profile)
+    links = spatial_links(sources)
     recs = enriched_records(sources, profile).filter(F.col("date_debut").isNotNull()).select(
         "id_obs", F.col("id_obs").cast("string").alias("_origin"), F.year("date_debut").cast("int").alias("year"),
         "cd_ref")
@@ -332,10 +340,9 @@ def first_record_per_zone(spark: SparkSession, sf_dir: str, profile: ImportProfi
     (zone, taxon) with partial aggregation, so a popular taxon or a dense zone
     never collects into one task.
     """
-    from occuspark.plans.records import spatial_links
     profile = profile or ImportProfile()
     sources = SourceTables(spark, sf_dir)
-    links = spatial_links(sources, profile)
+    links = spatial_links(sources)
     recs = enriched_records(sources, profile).filter(F.col("cd_ref").isNotNull()).select(
         F.col("id_obs").cast("string").alias("_origin"), "id_obs", "cd_ref", "date_debut")
     rows = links.join(recs, links["identifiant_origine"] == recs["_origin"], "inner")

@@ -21,7 +21,7 @@ from occuspark.functions.identifiers import mint_uuid, run_salt
 from occuspark.operators import ledger as ledger_ops
 from occuspark.operators.joins import bounded_broadcast
 from occuspark.operators.observers import link_facts_to_people, observer_links
-from occuspark.operators.people import new_registry_people, person_crosswalk
+from occuspark.operators.people import new_registry_people, person_crosswalk, resolve_aliases
 from occuspark.operators.spatial import relate_to_zones
 from occuspark.plans.observations import build_facts
 from occuspark.plans.quality import enforce_strict
@@ -56,17 +56,28 @@ def _checkpoint(step: str, stop_after: str | None) -> None:
 
 # ------------------------------------------------------------------ stage 1
 
+def register_people(people: DataFrame, organisations: DataFrame, store: st.Store, profile: ImportProfile) -> None:
+    """Add the source people that the registry lacks, as this run's batch."""
+    run_id = run_id_of(profile)
+    added = new_registry_people(people, organisations, store.registry(excluding_batch=run_id))
+    store.replace_partition(added.withColumn("batch", F.lit(run_id)), st.REGISTRY_TABLE, "batch", run_id)
+
+
+def refresh_crosswalk(people: DataFrame, store: st.Store) -> DataFrame:
+    """Rebuild the pairs of source and registry people; merged people count as the one that was kept."""
+    pairs = resolve_aliases(person_crosswalk(people, store.registry()), store.aliases(), "id_personne_registry")
+    return store.overwrite(pairs.distinct(), st.CROSSWALK_TABLE)
+
+
 def run_source_staging(sources: SourceTables, store: st.Store, profile: ImportProfile,
                        stop_after: str | None = None, report: bool = True) -> tuple[StagedSources, dict[str, int]]:
     """Snapshot sources, register new people, rebuild crosswalk and observer links."""
     run_id = run_id_of(profile)
     staged = StagedSources(*stage_all(sources, store))
     _checkpoint("snapshots", stop_after)
-    before = store.registry(excluding_batch=run_id)
-    added = new_registry_people(staged.people, staged.organisations, before)
-    store.replace_partition(added.withColumn("batch", F.lit(run_id)), st.REGISTRY_TABLE, "batch", run_id)
+    register_people(staged.people, staged.organisations, store, profile)
     _checkpoint("registry", stop_after)
-    crosswalk = store.overwrite(person_crosswalk(staged.people, store.registry()), st.CROSSWALK_TABLE)
+    crosswalk = refresh_crosswalk(staged.people, store)
     links = store.overwrite(observer_links(staged.observations), st.OBSERVER_LINKS_TABLE)
     _checkpoint("links", stop_after)
     if not report:
@@ -108,6 +119,12 @@ def start_key(store: st.Store, dataset_id: str) -> int:
     return int(top or 0)
 
 
+def mark_highest_key(store: st.Store, dataset_id: str, high: int | None) -> None:
+    """Keep the highest surrogate key of the dataset's facts; none without facts."""
+    store.replace_partition(store.spark.createDataFrame([] if high is None else [(dataset_id, int(high))], schemas.KEY_MARKS),
+                            st.KEY_MARKS_TABLE, "jdd_id", dataset_id)
+
+
 def stage_facts(sources: SourceTables, staged: StagedSources, store: st.Store, profile: ImportProfile) -> DataFrame:
     """The dataset's new facts, computed once per run into the staging folder."""
     path = store.staging(run_id_of(profile), "facts")
@@ -137,12 +154,10 @@ def run_observation_load(sources: SourceTables, staged: StagedSources, store: st
     _checkpoint("dataset", stop_after)
     facts = stage_facts(sources, staged, store, profile)
     _checkpoint("staged_facts", stop_after)
-    store.replace_partition(ledger_ops.ledger_from_facts(facts, d), st.LEDGER_TABLE, "jdd_id", d)
+    store.publish(ledger_ops.ledger_from_facts(facts, d), st.LEDGER_TABLE, d, in_order=True)
     _checkpoint("ledger", stop_after)
-    store.replace_partition(facts, st.FACTS_TABLE, "jdd_id", d)
-    high = facts.agg(F.max("cle_obs")).first()[0]
-    store.replace_partition(store.spark.createDataFrame([] if high is None else [(d, int(high))], schemas.KEY_MARKS),
-                            st.KEY_MARKS_TABLE, "jdd_id", d)
+    store.replace_partition(facts, st.FACTS_TABLE, "jdd_id", d, in_order=True)
+    mark_highest_key(store, d, facts.agg(F.max("cle_obs")).first()[0])
     _checkpoint("facts", stop_after)
     links = link_facts_to_people(facts, store.read(st.OBSERVER_LINKS_TABLE, schemas.OBSERVER_LINKS),
                                  store.read(st.CROSSWALK_TABLE, schemas.CROSSWALK), d)
@@ -152,7 +167,7 @@ def run_observation_load(sources: SourceTables, staged: StagedSources, store: st
     spatial = relate_to_zones(records, sources.zones).withColumn("jdd_id", F.lit(d))
     store.replace_partition(spatial, st.SPATIAL_LINKS_TABLE, "jdd_id", d)
     _checkpoint("spatial", stop_after)
-    store.replace_partition(publication_rows(facts, sources, profile), st.PUBLICATION_TABLE, "jdd_id", d)
+    store.replace_partition(publication_rows(facts, sources, profile), st.PUBLICATION_TABLE, "jdd_id", d, in_order=True)
     if not report:
         return {}
 
@@ -211,4 +226,5 @@ def open_store(spark: SparkSession, root: str, sources: SourceTables) -> st.Stor
     """A store at ``root``, seeded from the sources' state tables when new."""
     store = st.Store(spark, root)
     store.seed(sources.ledger, sources.registry, sources.datasets)
+    store.recover()
     return store

@@ -10,7 +10,6 @@ from occuspark.operators.joins import bounded_broadcast
 from occuspark.operators.observers import observer_links
 from occuspark.operators.spatial import relate_to_zones
 from occuspark.operators.taxonomy import resolve_taxa
-from occuspark.plans.observations import dataset_attributes
 from occuspark.profile import ImportProfile
 from occuspark.sources.tables import SourceTables
 
@@ -40,16 +39,9 @@ def enriched_records(tables: SourceTables, profile: ImportProfile | None = None)
         sens["sensi_niveau"].alias("sensi_niveau"))
 
 
-def dataset_records(tables: SourceTables, profile: ImportProfile) -> DataFrame:
-    """Source records of the dataset: all of them when it is registered, none otherwise."""
-    present = dataset_attributes(tables.datasets, profile.dataset_id) is not None
-    return tables.observations if present else tables.observations.limit(0)
-
-
-def spatial_links(tables: SourceTables, profile: ImportProfile | None = None, zone_types: list[str] | None = None) -> DataFrame:
-    """Distinct (identifiant_origine, zone) links of the dataset's records."""
-    profile = profile or ImportProfile()
-    recs = dataset_records(tables, profile).select(
+def spatial_links(tables: SourceTables, zone_types: list[str] | None = None) -> DataFrame:
+    """Distinct (identifiant_origine, zone) links of all source records, whether their dataset is registered or not."""
+    recs = tables.observations.select(
         F.col("id_obs").cast("string").alias("identifiant_origine"), "geometrie")
     zones = tables.zones if zone_types is None else tables.zones.filter(F.col("type_zone").isin(zone_types))
     return relate_to_zones(recs, zones)

@@ -202,7 +202,7 @@ def record_quality_flags(spark: SparkSession, sf_dir: str, profile: ImportProfil
     from occuspark.plans.records import spatial_links
     profile = profile or ImportProfile()
     tables, recs = _records(spark, sf_dir, profile)
-    communes = spatial_links(tables, profile, ["commune"]) \
+    communes = spatial_links(tables, ["commune"]) \
         .select(F.col("identifiant_origine").alias("_in_commune")).distinct()
     rows = recs.join(communes, recs["id_obs"].cast("string") == communes["_in_commune"], "left")
     today = F.to_date(F.lit(profile.run_ts).cast("timestamp"))

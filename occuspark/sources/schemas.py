@@ -88,6 +88,7 @@ FACTS = _schema(
     "nature_objet_geo STRING, geom STRING")
 
 CROSSWALK = _schema("id_personne_source BIGINT, id_personne_registry BIGINT")
+ALIASES = _schema("id_personne BIGINT, id_kept BIGINT")
 OBSERVER_LINKS = _schema("id_obs BIGINT, id_personne BIGINT")
 OBSERVATION_PEOPLE = _schema(
     "jdd_id STRING, identifiant_origine STRING, cle_obs BIGINT, id_personne BIGINT, "
@@ -111,4 +112,5 @@ SOURCE_SCHEMAS = {
     "person_registry": REGISTRY,
     "id_ledger": LEDGER,
     "modified_observations": CHANGE_FEED,
+    "previous_publication": PUBLICATION,
 }

@@ -68,7 +68,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partit
 
 # Tables that grow with the data volume; their scans are spread over the
 # cluster's cores when the files give fewer splits than there are cores.
-GROWING_TABLES = {"field_observations", "observers", "person_registry", "id_ledger", "modified_observations"}
+GROWING_TABLES = {"field_observations", "observers", "person_registry", "id_ledger", "modified_observations",
+                  "previous_publication"}
 
 
 def spread(df: DataFrame) -> DataFrame:
