@@ -17,6 +17,8 @@ from occuspark.functions import geometry as G
 from occuspark.operators.joins import bounded_broadcast
 
 CELL_SIZE = 1000
+# A shape that would cover more than MAX_CELLS cells is placed on the next level, whose cells are LEVEL_STEP times as wide.
+MAX_CELLS, LEVEL_STEP, LEVELS = 1024, 32, 4
 _EMPTY_SEGMENTS = "array<struct<ax:decimal(14,4),ay:decimal(14,4),bx:decimal(14,4),by:decimal(14,4)>>"
 
 
@@ -49,18 +51,35 @@ def _with_shape(df: DataFrame, wkt: str) -> DataFrame:
         .drop("_parts", "_px", "_py", "_is_point")
 
 
-def _cell(v, size: int) -> F.Column:
-    return F.floor(v / F.lit(size)).cast("long")
+def _cell(v, size) -> F.Column:
+    return F.floor(v / size).cast("long")
 
 
-def _cells(df: DataFrame, size: int, clip: tuple | None = None) -> DataFrame:
-    lo_x, hi_x = _cell(F.col("_minx"), size), _cell(F.col("_maxx"), size)
-    lo_y, hi_y = _cell(F.col("_miny"), size), _cell(F.col("_maxy"), size)
-    if clip is not None:
-        cx0, cx1, cy0, cy1 = clip
-        lo_x, hi_x = F.greatest(lo_x, F.lit(cx0)), F.least(hi_x, F.lit(cx1))
-        lo_y, hi_y = F.greatest(lo_y, F.lit(cy0)), F.least(hi_y, F.lit(cy1))
-    df = df.withColumn("_cx0", lo_x).withColumn("_cx1", hi_x).withColumn("_cy0", lo_y).withColumn("_cy1", hi_y)
+def _cell_count(size) -> F.Column:
+    """Cells of one size that a shape's box covers."""
+    return (_cell(F.col("_maxx"), size) - _cell(F.col("_minx"), size) + 1) * (_cell(F.col("_maxy"), size) - _cell(F.col("_miny"), size) + 1)
+
+
+def _level(cell_size: int) -> F.Column:
+    """The finest level whose cells cover a shape's box with at most ``MAX_CELLS`` cells."""
+    level = F.lit(LEVELS - 1)
+    for i in reversed(range(LEVELS - 1)):
+        level = F.when(_cell_count(cell_size * LEVEL_STEP ** i) <= MAX_CELLS, i).otherwise(level)
+    return level
+
+
+def _cells(df: DataFrame, cell_size: int, extent: tuple[float, ...], levels: list[int]) -> DataFrame:
+    """One row per cell of each shape, on its own level and on those of ``levels`` that are coarser.
+
+    Two shapes meet on the coarser of their own levels, so neither is cut into
+    more than ``MAX_CELLS`` cells there.  Boxes are clipped to ``extent``.
+    """
+    coarser = F.filter(F.array(*[F.lit(i) for i in levels]).cast("array<int>"), lambda i: i > F.col("_own"))
+    df = df.withColumn("_own", _level(cell_size)).withColumn("_on", F.explode(F.concat(F.array("_own"), coarser)))
+    size = F.lit(cell_size) * F.element_at(F.array(*[F.lit(LEVEL_STEP ** i) for i in range(LEVELS)]), F.col("_on") + 1)
+    min_x, max_x, min_y, max_y = (F.lit(int(v)) for v in extent)
+    df = df.withColumn("_cx0", _cell(F.greatest("_minx", min_x), size)).withColumn("_cx1", _cell(F.least("_maxx", max_x), size)) \
+        .withColumn("_cy0", _cell(F.greatest("_miny", min_y), size)).withColumn("_cy1", _cell(F.least("_maxy", max_y), size))
     df = df.filter((F.col("_cx0") <= F.col("_cx1")) & (F.col("_cy0") <= F.col("_cy1")))
     return df.withColumn("_cx", F.explode(F.sequence("_cx0", "_cx1"))) \
         .withColumn("_cy", F.explode(F.sequence("_cy0", "_cy1")))
@@ -83,26 +102,25 @@ def relate_to_zones(records: DataFrame, zones: DataFrame, id_col: str = "identif
                     wkt_col: str = "geometrie", cell_size: int = CELL_SIZE) -> DataFrame:
     """(id, zone_id, type_zone, code) for every zone a record's geometry touches."""
     zs = zone_shapes(zones)
-    cells_of = (F.floor(F.col("_maxx") / cell_size) - F.floor(F.col("_minx") / cell_size) + 1) \
-        * (F.floor(F.col("_maxy") / cell_size) - F.floor(F.col("_miny") / cell_size) + 1)
-    extent = zs.agg(F.min("_minx"), F.max("_maxx"), F.min("_miny"), F.max("_maxy"),
-                    F.count(F.lit(1)), F.sum(cells_of)).first()
+    placed = zs.select("zone_id", "_minx", "_maxx", "_miny", "_maxy")
+    extent = placed.agg(F.floor(F.min("_minx")), F.ceil(F.max("_maxx")), F.floor(F.min("_miny")), F.ceil(F.max("_maxy")),
+                        F.count(F.lit(1)), F.collect_set(_level(cell_size)),
+                        F.sum(F.least(_cell_count(cell_size), F.lit(MAX_CELLS))) * LEVELS).first()
     if extent[0] is None:
         return records.limit(0).select(id_col, F.lit(None).cast("bigint").alias("zone_id"),
                                        F.lit(None).cast("string").alias("type_zone"), F.lit(None).cast("string").alias("code"))
-    clip = (int(extent[0] // cell_size), int(extent[1] // cell_size),
-            int(extent[2] // cell_size), int(extent[3] // cell_size))
-    zone_cells = _cells(zs.select("zone_id", "_minx", "_maxx", "_miny", "_maxy"), cell_size) \
-        .select("zone_id", F.col("_cx").alias("_zcx"), F.col("_cy").alias("_zcy"),
-                F.col("_cx0").alias("_zx0"), F.col("_cy0").alias("_zy0"))
+    zone_cells = _cells(placed, cell_size, extent[:4], list(range(LEVELS))) \
+        .select("zone_id", F.col("_cx").alias("_zcx"), F.col("_cy").alias("_zcy"), F.col("_own").alias("_z_own"),
+                F.col("_on").alias("_z_on"), F.col("_cx0").alias("_zx0"), F.col("_cy0").alias("_zy0"))
     zone_attrs = zs.select(F.col("zone_id").alias("_za_id"), "type_zone", "code",
                            F.col("_minx").alias("_zminx"), F.col("_maxx").alias("_zmaxx"),
                            F.col("_miny").alias("_zminy"), F.col("_maxy").alias("_zmaxy"),
                            "_z_edges", "_z_first", "_z_rect")
-    recs = _cells(_with_shape(records.select(id_col, wkt_col), wkt_col), cell_size, clip)
-    n_zones, n_cells = int(extent[4]), int(extent[5])
-    cand = recs.join(bounded_broadcast(zone_cells, rows=n_cells),
-                     (recs["_cx"] == F.col("_zcx")) & (recs["_cy"] == F.col("_zcy")), "inner")
+    recs = _cells(_with_shape(records.select(id_col, wkt_col), wkt_col), cell_size, extent[:4], sorted(extent[5]))
+    n_zones, n_cells = int(extent[4]), int(extent[6])  # the cells are counted from above
+    cand = recs.join(bounded_broadcast(zone_cells, rows=n_cells), (F.col("_on") == F.col("_z_on")) & (F.col("_cx") == F.col("_zcx"))
+                     & (F.col("_cy") == F.col("_zcy")), "inner")
+    cand = cand.filter((F.col("_on") == F.col("_own")) | (F.col("_on") == F.col("_z_own")))  # the coarser own level
     # Test each (record, zone) pair only in the lowest cell both boxes cover.
     cand = cand.filter((F.col("_cx") == F.greatest("_cx0", "_zx0")) & (F.col("_cy") == F.greatest("_cy0", "_zy0")))
     cand = cand.join(bounded_broadcast(zone_attrs, rows=n_zones), F.col("zone_id") == F.col("_za_id"), "inner")

@@ -44,6 +44,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         for f in declared.fields])
 
 
+# Columns that a spatial database hands over as text: shapes as WKT, times of day as HH:MM:SS.
+REMOTE_TEXT = {"geometrie": "ST_AsText(geometrie)", "heure_obs": "CAST(heure_obs AS text)"}
+
+
+def remote_query(table: str, name: str) -> str:
+    """The subquery that asks a remote ``table`` for the declared columns of ``name``, in their declared form."""
+    columns = [f"{REMOTE_TEXT[f.name]} AS {f.name}" if f.name in REMOTE_TEXT else f.name
+               for f in schemas.SOURCE_SCHEMAS[name].fields]
+    return f"(SELECT {', '.join(columns)} FROM {table}) src"
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partition_column: str | None = None,
                     lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int = 1,
                     properties: dict | None = None) -> DataFrame:
@@ -55,8 +66,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partit
     leave the source database.
     """
     declared = schemas.SOURCE_SCHEMAS[name]
-    query = f"(SELECT {', '.join(f.name for f in declared.fields)} FROM {table}) src"
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", query)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", remote_query(table, name))
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:

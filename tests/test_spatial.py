@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from occuspark.operators import spatial
 from occuspark.operators.spatial import relate_to_zones
 
 PART = re.compile(r"\(([^()]*)\)")
@@ -269,3 +270,22 @@ def test_first_record_per_zone(spark, sf001):
         on_first = [int(o) for o in origins if days[o] == first]
         expected.add((zid, zones[zid][0], zones[zid][1], ref, first, min(on_first), len(on_first), len(origins)))
     assert {tuple(r) for r in jobs.first_record_per_zone(spark, sf001).collect()} == expected
+
+
+def test_shapes_of_any_size_meet_in_few_cells(spark):
+    def box(x, y, size):
+        return f"POLYGON(({x} {y}, {x + size} {y}, {x + size} {y + size}, {x} {y + size}, {x} {y}))"
+    zones = [(1, 0, 0, 900), (2, 100_000, 100_000, 40_000), (3, -3_000_000, -3_000_000, 6_000_000), (4, 2_000_000, 0, 1000),
+             (5, 31_500, 31_500, 1000)]
+    shapes = [(0, 0, 0), (500, 500, 0), (120_000, 110_000, 0), (32_000, 32_000, 0), (-2_999_999, 5, 0), (9_000_000, 0, 0),
+              (0, 0, 200), (-500_000, -500_000, 700_000), (-4_000_000, -4_000_000, 9_000_000), (50_000, 50_000, 60_000), (900, 900, 31_000)]
+    expected = {(str(i), z) for i, (x, y, size) in enumerate(shapes) for z, zx, zy, zs in zones
+                if x <= zx + zs and zx <= x + size and y <= zy + zs and zy <= y + size}
+    records = spark.createDataFrame([(str(i), box(*shape) if shape[2] else f"POINT({shape[0]} {shape[1]})") for i, shape in enumerate(shapes)],
+                                    "identifiant_origine string, geometrie string")
+    areas = spark.createDataFrame([(z, "t", str(z), box(x, y, size)) for z, x, y, size in zones],
+                                  "zone_id bigint, type_zone string, code string, geometrie string")
+    found = relate_to_zones(records, areas).collect()
+    assert len(found) == len(expected) and {(r.identifiant_origine, r.zone_id) for r in found} == expected
+    cells = spatial._cells(spatial._with_shape(records, "geometrie"), 1000, (-4e6, 9e6, -4e6, 9e6), [0, 1, 2, 3])
+    assert cells.groupBy("identifiant_origine", "_on").count().agg({"count": "max"}).first()[0] <= spatial.MAX_CELLS
