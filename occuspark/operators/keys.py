@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -57,3 +58,21 @@ def assign_dense_keys(df: DataFrame, order_col: str, start: int, key: str,
     within = Window.partitionBy("_bucket").orderBy(*order)
     return numbered.withColumn(key, (F.lit(start) + F.col("_offset") + F.row_number().over(within)).cast("bigint")) \
         .drop("_bucket", "_offset")
+
+
+def first_keys(counts: DataFrame, start: int) -> tuple[DataFrame, bool]:
+    """For each source id, the last key before its own, when ids take keys from ``start`` + 1 in their order.
+
+    ``counts`` has ``id_obs`` and ``_w``, the keys that each of its rows needs.
+    Returns (``_id``, ``_before``) and whether any id has several rows.  Only ids
+    and counts are shuffled and sorted, in runs of at most ``ROWS_PER_BUCKET`` consecutive
+    ids; the driver adds up one total for each run.
+    """
+    run = F.floor(F.col("_id") / ROWS_PER_BUCKET)
+    ids = counts.groupBy(F.col("id_obs").alias("_id")).agg(F.sum("_w").alias("_keys"), F.count(F.lit(1)).alias("_rows")) \
+        .withColumn("_run", run)
+    runs = ids.groupBy("_run").agg(F.sum("_keys").alias("keys"), F.max("_rows").alias("rows")).orderBy("_run").collect()
+    offsets = [(row["_run"], before) for row, before in zip(runs, accumulate((row["keys"] for row in runs), initial=start))]
+    offsets = F.broadcast(counts.sparkSession.createDataFrame(offsets, "_run bigint, _offset bigint"))
+    before = F.col("_offset") + F.sum("_keys").over(Window.partitionBy("_run").orderBy("_id")) - F.col("_keys")
+    return ids.join(offsets, "_run").select("_id", before.alias("_before")), any(row["rows"] > 1 for row in runs)

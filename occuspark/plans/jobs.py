@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from occuspark.operators import ledger as ledger_ops
 from occuspark.operators.people import reconcile_by_source_id
 from occuspark.plans import load, update
-from occuspark.plans.observations import build_facts, fact_rows, keyed_facts, with_taxon
+from occuspark.plans.observations import build_facts, fact_multiplicity, fact_rows, keyed_facts, with_taxon
 from occuspark.plans.records import enriched_records, spatial_links, with_reassessed_sensitivity
 from occuspark.operators.quantiles import first_by_day
 from occuspark.profile import ImportProfile
@@ -265,7 +265,7 @@ def unpivot_attributes(spark: SparkSession, sf_dir: str, profile: ImportProfile
     """Each fact's how-seen text as a key/value extra attribute."""
     profile = profile or ImportProfile()
     sources = SourceTables(spark, sf_dir)
-    keyed = keyed_facts(fact_rows(sources, profile), sources.ledger, profile, start)
+    keyed = keyed_facts(fact_rows(sources, profile), fact_multiplicity(sources, sources.observations), sources.ledger, profile, start)
     return keyed.filter(F.col("determination").isNotNull()).select(
         "cle_obs", "identifiant_origine", F.lit("détermination").alias("parametre"),
         F.col("determination").alias("valeur")).dropDuplicates(["cle_obs", "parametre", "valeur"])

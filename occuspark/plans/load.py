@@ -132,7 +132,9 @@ def stage_facts(sources: SourceTables, staged: StagedSources, store: st.Store, p
         facts = build_facts(sources, profile, start=start_key(store, profile.dataset_id),
                             obs=staged.observations, ledger=store.read(st.LEDGER_TABLE),
                             datasets=store.datasets())
-        facts.write.mode("overwrite").parquet(path)
+        # facts of one part lie together, for every table written from them
+        facts.withColumn("part", st.part_of(F.col("identifiant_origine"))).hint("rebalance", F.col("part")).drop("part") \
+            .write.mode("overwrite").parquet(path)
     return store.spark.read.schema(schemas.FACTS).parquet(path)
 
 

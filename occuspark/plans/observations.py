@@ -17,7 +17,7 @@ from occuspark.functions import rules
 from occuspark.functions.identifiers import mint_uuid, run_salt
 from occuspark.functions.text import id_text
 from occuspark.operators.joins import bounded_broadcast
-from occuspark.operators.keys import assign_dense_keys
+from occuspark.operators.keys import first_keys
 from occuspark.operators.taxonomy import resolve_taxa
 from occuspark.profile import ImportProfile
 from occuspark.sources import schemas
@@ -151,27 +151,31 @@ def ledger_of(ledger: DataFrame, dataset_id: str) -> DataFrame:
                                              "dee_date_transformation"))).alias("_led"))
 
 
-def keyed_facts(facts: DataFrame, ledger: DataFrame, profile: ImportProfile, start: int,
-                salt: str | None = None, weights: DataFrame | None = None) -> DataFrame:
+def keyed_facts(facts: DataFrame, counts: DataFrame, ledger: DataFrame, profile: ImportProfile, start: int,
+                salt: str | None = None) -> DataFrame:
     """Add the surrogate key, the permanent id and the lineage dates.
 
-    The ledger grows with the data, so it is joined by a shuffle on the source
-    id, which has few rows per dataset and is therefore never skewed.  A record
-    whose place is listed several times has several facts: each takes the ledger
-    entry of its own rank, and the last one when there are fewer entries.
+    Keys are numbered on a narrow table of source ids (``counts``, from
+    ``fact_multiplicity``), joined there to the ledger, and both reach the facts in
+    one join on the source id, which is never skewed.  A record whose place is listed
+    several times has several facts: each takes the ledger entry of its own rank,
+    and the last one when there are fewer entries.
     """
     salt = salt or run_salt(profile.dataset_id, profile.run_ts.isoformat())
-    origin = facts.withColumn("identifiant_origine", id_text(F.col("id_obs")))
-    same_record = Window.partitionBy("identifiant_origine").orderBy("_place_copy", F.xxhash64(*[F.col(c) for c in facts.columns]))
-    origin = origin.withColumn("_place_copy", F.row_number().over(same_record))  # also of records given several times
+    ids, repeated = first_keys(counts, start)
     led = ledger_of(ledger, profile.dataset_id)
-    joined = origin.join(led, origin["identifiant_origine"] == led["_led_origin"], "left")
+    lineage = ids.withColumn("identifiant_origine", id_text(F.col("_id"))) \
+        .join(led, F.col("identifiant_origine") == F.col("_led_origin"), "left")
+    copy = F.coalesce("_place_copy", F.lit(1))
+    if repeated:  # records given several times are ranked among themselves
+        copy = F.row_number().over(Window.partitionBy("id_obs").orderBy("_place_copy", F.xxhash64(*[F.col(c) for c in facts.columns])))
+    joined = facts.withColumn("_place_copy", copy).join(lineage, F.col("id_obs") == F.col("_id"))
     copy = F.col("_place_copy")
     entry = F.get("_led", F.least(copy, F.size("_led")) - 1)
-    joined = joined.select("*", entry["identifiant_permanent"].alias("_led_permanent"),
-                           entry["dee_date_derniere_modification"].alias("_led_modified"),
-                           entry["dee_date_transformation"].alias("_led_transformed"))
-    keyed = assign_dense_keys(joined, "id_obs", start, "cle_obs", tiebreak=("_place_copy",), weights=weights)
+    keyed = joined.select("*", (F.col("_before") + copy).cast("bigint").alias("cle_obs"),
+                          entry["identifiant_permanent"].alias("_led_permanent"),
+                          entry["dee_date_derniere_modification"].alias("_led_modified"),
+                          entry["dee_date_transformation"].alias("_led_transformed"))
     run_ts = F.lit(profile.run_ts).cast("timestamp")
     known = F.col("_led_permanent").isNotNull()
     return keyed.withColumn(
@@ -190,7 +194,7 @@ def build_facts(tables: SourceTables, profile: ImportProfile, start: int = 0,
     obs = tables.observations if obs is None else obs
     ledger = tables.ledger if ledger is None else ledger
     facts = fact_rows(tables, profile, obs=with_taxon(obs, tables.taxa, tables.rows("taxa")), datasets=datasets)
-    keyed = keyed_facts(facts, ledger, profile, start, salt, weights=fact_multiplicity(tables, obs))
+    keyed = keyed_facts(facts, fact_multiplicity(tables, obs), ledger, profile, start, salt)
     cols = record_columns(keyed, profile)
     cols.update({
         "cd_nom": F.col("fact_cd_ref"),

@@ -4,6 +4,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from occuspark.operators import keys
 from occuspark.operators.keys import assign_dense_keys
 from occuspark.operators.quantiles import exact_median
 
@@ -25,3 +26,16 @@ def test_exact_median_with_one_hot_group(spark):
     assert got[1] == statistics.median([v % 97 for v in range(3001)])
     assert got[2] == 6.0
     assert 3 not in got
+
+
+def test_first_keys_run_on_across_runs_of_ids(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 100)
+    needed = {i * 7 - 300: i % 3 + 1 for i in range(200)}
+    counts = spark.createDataFrame(list(needed.items()), "id_obs bigint, _w bigint")
+    found, repeated = keys.first_keys(counts, 50)
+    total, expected = 50, {}
+    for i in sorted(needed):
+        expected[i], total = total, total + needed[i]
+    assert {r._id: r._before for r in found.collect()} == expected and not repeated
+    again, repeated = keys.first_keys(counts.unionByName(counts), 0)
+    assert repeated and again.count() == len(needed)

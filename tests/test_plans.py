@@ -1,6 +1,7 @@
 """Plan checks: the load and the reports stay in the JVM, filters and columns reach the scans."""
 
 import os
+import re
 
 import pytest
 
@@ -32,3 +33,11 @@ def test_scan_reads_only_needed_columns(spark):
 def test_flagship_has_no_nested_loop_join(spark):
     text = plan_text(observations.import_observations(spark, root()))
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_flagship_numbers_ids_only(spark):
+    """No step of the load runs in one task, and no window sees more of a record than its id."""
+    text = plan_text(observations.import_observations(spark, root()))
+    assert "Exchange SinglePartition" not in text
+    windows = [line for line in text.splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows and not any("nom_complet" in line or "remarque_obs" in line or "id_obs" in line for line in windows)
