@@ -224,6 +224,13 @@ def _loaded_facts(spark: SparkSession, sf_dir: str, purpose: str, profile: Impor
     return sources, store, mine
 
 
+def observation_keys(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
+    """Surrogate key, permanent identifier and lineage dates of the dataset's facts, after they were replaced."""
+    _, _, facts = _loaded_facts(spark, sf_dir, "keys", profile or ImportProfile())
+    return facts.select("cle_obs", "identifiant_origine", "identifiant_permanent",
+                        "dee_date_derniere_modification", "dee_date_transformation")
+
+
 def reassess_sensitivity(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
     """Sensitivity after raising records of listed taxa to level '4', updated in the facts."""
     profile = profile or ImportProfile()

@@ -227,14 +227,6 @@ def import_observations(spark: SparkSession, sf_dir: str, profile: ImportProfile
     return build_facts(SourceTables(spark, sf_dir), profile or ImportProfile(), start=start)
 
 
-def observation_keys(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None,
-                     start: int = 0) -> DataFrame:
-    """Surrogate key, permanent identifier and lineage dates of each fact."""
-    facts = import_observations(spark, sf_dir, profile, start)
-    return facts.select("cle_obs", "identifiant_origine", "identifiant_permanent",
-                        "dee_date_derniere_modification", "dee_date_transformation")
-
-
 def observation_taxon(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
     """Accepted taxon code and cited name of each source record."""
     profile = profile or ImportProfile()

@@ -174,3 +174,13 @@ def test_spatial_reports_do_not_need_a_registered_dataset(spark, tmp_path):
     assert jobs.zone_summary(spark, folder).count() == 1
     assert jobs.taxon_occupancy_grid(spark, folder).count() == 1
     assert reports.record_quality_flags(spark, folder).filter(F.array_contains("flags", "outside_communes")).isEmpty()
+
+
+def test_keys_of_replaced_facts(spark, folder):
+    found = jobs.observation_keys(spark, folder, ImportProfile()).collect()
+    ids = sorted(r["id_obs"] for r in RECORDS)
+    by_key = sorted(found, key=lambda r: r.cle_obs)
+    assert [r.cle_obs for r in by_key] == list(range(1, len(found) + 1))
+    copies = {r["id_obs"]: 2 if r["id_lieu_dit"] == "PLD1" else 1 for r in RECORDS}  # a place that is listed twice
+    assert [int(r.identifiant_origine) for r in by_key] == [i for i in ids for _ in range(copies[i])]
+    assert len({r.identifiant_permanent for r in found}) == len(found)
