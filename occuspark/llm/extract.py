@@ -39,12 +39,34 @@ VOID = set("br hr img input meta link area base col embed source track wbr".spli
 SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/\Z")  # the slash of an unquoted address, as in <form action=/>, closes nothing
 # Elements whose words are not part of an article.
 OUTSIDE = set("head title nav header footer aside form button select menu dialog".split())
-# The same, told by a word in the class, id or role of an element.
-OUTSIDE_NAMES = re.compile(
+# The same, told by a whole class, role or id of a block: one of these names, alone or among words for a place or part.
+# A name with any other word in it, such as related-work or social-history, says what the text is about.
+OUTSIDE_WORDS = (
+    r"(?:ads?|advert|adverts|advertisement|advertising|sponsor|sponsored|promo|promotion|banner|cookies?|consent|notice|popup|"
+    r"modal|newsletter|subscribe|share|sharing|social|related|recommended|sidebar|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"footer|header|masthead|comments?|replies|respond|disqus|search|login|pagination|complementary|contentinfo|toolbar)")
+PLACES = (r"(?:site|page|main|top|bottom|left|right|global|sticky|inline|primary|secondary|user|reader|post|posts|articles|stories|"
+          r"links?|list|items?|box|bar|slot|unit|block|area|section|container|wrapper|widget|form|buttons?|icons?|signup|thread|\d+)")
+OUTSIDE_NAME = re.compile(rf"(?:{PLACES}[_-])*{OUTSIDE_WORDS}(?:[_-](?:{PLACES}|{OUTSIDE_WORDS}))*", re.I)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+WHOLE_PAGE = set("html body article main".split())
+NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"share|social|related|recommended|sidebar|nav|navbar|navigation|menu|breadcrumbs?|footer|header|masthead|comments?|"
     r"replies|respond|disqus|search|login|pagination|complementary|contentinfo|toolbar)(?=$|[\s_-])", re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+
+
+def _named_outside(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether the names of an element say that its words are not part of an article.
+
+    Headings and inline elements are never judged by names, nor are sections of an
+    article by their id, which is the address of a chapter.
+    """
+    if not attributes or name not in BLOCKS or name in HEADINGS or name in WHOLE_PAGE or in_article and name == "header":
+        return False
+    return any(OUTSIDE_NAME.fullmatch(word) for kind, *value in NAMES.findall(attributes)
+               if not (in_article and name == "section" and kind.lower() == "id") for word in "".join(value).split())
 
 
 def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
@@ -67,13 +89,15 @@ def read_page(page: str) -> list[tuple[str, str, bool, bool]]:
                         if n == name:
                             break
                     ends = out
-            elif name not in VOID and name != "p" and not SELF_CLOSED.search(attributes):
-                named = " ".join("".join(g) for g in NAMES.findall(attributes)) if attributes else ""
-                titled = name == "header" and any(n == "article" for n, _ in stack)
-                out = name in OUTSIDE and not titled or bool(named and name not in ("html", "body", "article", "main") and OUTSIDE_NAMES.search(named))
-                stack.append((name, out))
-                outside += out
-                links += name == "a"
+            elif name not in VOID and not SELF_CLOSED.search(attributes):
+                if name in BLOCKS and stack and stack[-1][0] == "p":  # a new block ends a paragraph
+                    outside -= stack.pop()[1]
+                in_article = any(n == "article" for n, _ in stack)
+                out = name in OUTSIDE and not (name == "header" and in_article) or _named_outside(name, attributes, in_article)
+                if out or name != "p":  # other paragraphs need no closing tag and change nothing
+                    stack.append((name, out))
+                    outside += out
+                    links += name == "a"
             tokens.append((("/" if closing else "") + name, "", outside > 0 or ends, links > 0))
     return tokens
 
@@ -96,18 +120,22 @@ def count_labelled(page: str) -> Counter:
 
 
 def fit_weights(pages: DataFrame, labelled_pages: int = LABELLED_PAGES) -> dict[str, float]:
-    """Weight of each kind of token, from a sample of pages that mark their article."""
+    """Weight of each kind of token, from a sample of pages that mark their article.
+
+    The sample is the ``labelled_pages`` different pages with the smallest hashes.
+    They are read where they lie; only hashes and counts are moved.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            total: Counter = Counter()
-            for page in batch["html"]:
-                total += count_labelled(page)
-            yield pd.DataFrame([(kind, inside, n) for (kind, inside), n in total.items()], columns=["kind", "inside", "n"])
-
-    sample = pages.filter(F.col("html").contains("</article>")).select("html").orderBy(F.xxhash64("html")).limit(labelled_pages)
-    counts = sample.mapInPandas(count, "kind string, inside boolean, n bigint").groupBy("kind").agg(
-        F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")) \
-        .orderBy(F.col("n").desc(), "kind").limit(1_000).collect()  # kinds of tags, not pages
+            rows = [(key, kind, inside, n) for key, page in zip(batch["page"], batch["html"])
+                    for (kind, inside), n in count_labelled(page).items()]
+            yield pd.DataFrame(rows, columns=["page", "kind", "inside", "n"])
+
+    labelled = pages.filter(F.col("html").contains("</article>")).select(F.xxhash64("html").alias("page"), "html")
+    last = labelled.select("page").distinct().orderBy("page").limit(labelled_pages).agg(F.max("page")).first()[0]
+    counts = labelled.filter(F.col("page") <= F.lit(last)).mapInPandas(count, "page bigint, kind string, inside boolean, n bigint") \
+        .distinct().groupBy("kind").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")) \
+        .collect()  # kinds of tags in the sample, not pages
     weights = {}
     for row in counts:
         share = (row["inside"] + 1) / (row["n"] + 1)

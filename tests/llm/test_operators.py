@@ -132,7 +132,6 @@ def test_tokens_round_trip(docs, none):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     found = sorted(token_files.token_report(docs, path).collect(), key=lambda r: r.start)
     assert found[0].doc_id is None and [r.doc_id for r in found[1:]] == sorted(r[0] for r in ROWS if r[0] is not None)
     start = 0
@@ -240,7 +239,8 @@ def test_pages(spark):
     assert warc.archive_report(pages.limit(0)).count() == 0 and extract.extract_pages(pages.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("inner", ["<div class='ad'><b>{}</b></div>", "<form action=/><p>{}</form>", "<aside>{}</aside>", "<div id=notice>{}</div>"])
+@pytest.mark.parametrize("inner", ["<div class='ad'><b>{}</b></div>", "<form action=/><p>{}</form>", "<aside>{}</aside>", "<div id=notice>{}</div>",
+                                   "<p class='ad'>{}</p>", "<p class=ad>{}", "<div class='related-posts wide'>{}</div>"])
 def test_article_goes_on_behind_an_advert(spark, inner):
     """The page and its advert are made up for the test."""
     first, middle, last = prose(12), prose(200), prose(15)
@@ -250,3 +250,11 @@ def test_article_goes_on_behind_an_advert(spark, inner):
     found = {r.page_id: r.text for r in extract.extract_pages(pages).collect()}
     assert found[40] == f"{first}\n\n{middle}\n\n{last}"
     assert found[0] == "Title & more\n\nSome words here and there.\n\nLast one."
+
+
+def test_article_keeps_chapters_named_like_page_parts():
+    page = ("<body><div class=menu>Home</div><article><header class=article-header><h1>Title</h1></header><h2 id='related-work'>Related work</h2>"
+            "<p>One <span class=notice>two</span></p><h2 id='search-and-rescue'>Search</h2><p>Three</p>"
+            "<section id='social-history'><h3>History</h3><p>Four</p></section><section id=social><p>Five</p></section></article>"
+            "<section id=comments><p>A comment</p></section></body>")
+    assert extract.main_text(page, {"word": 10.0}) == "Title\n\nRelated work\n\nOne two\n\nSearch\n\nThree\n\nHistory\n\nFour\n\nFive"
