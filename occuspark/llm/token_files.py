@@ -50,14 +50,15 @@ class PieceEncoder:
     The tokenizer never joins a character to a single space that follows it, so
     a text can be cut before such spaces and the pieces encoded alone; the same
     holds for a line feed.  Only a space or line feed after other white space is
-    different: texts that have one are encoded whole.
+    different: texts that have one are encoded whole, and so are those that spell
+    out an added token such as an end mark, which the tokenizer reads as that token.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, k in self.tokenizer.get_vocab().items():
             self.spaced[k] = token.startswith("\u0120")  # how byte-level vocabularies write a space
@@ -101,8 +102,10 @@ class PieceEncoder:
             self._clear()
         pieces: list[str] = []
         counts = np.empty(len(texts), np.int64)
+        marked = [k for k, text in enumerate(texts) if any(token in text for token in self.added)]
+        apart = set(marked)
         for k, text in enumerate(texts):
-            own = text.replace("\n", " \n").split(" ")
+            own = ("" if k in apart else text).replace("\n", " \n").split(" ")
             own[0] = " " + own[0]
             counts[k] = len(own)
             pieces += own
@@ -110,7 +113,7 @@ class PieceEncoder:
         which = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
         owner = np.repeat(np.arange(len(texts)), counts)
         unsafe = self.shut[which[:-1]] & self.open[which[1:]] & (owner[:-1] == owner[1:])
-        whole = np.unique(owner[1:][unsafe])
+        whole = np.union1d(owner[1:][unsafe], marked).astype(np.int64)
         lengths = self.ends[which + 1] - self.ends[which]
         ids = self.ids[_ranges(self.ends[which], lengths)]
         n_ids = np.bincount(owner, lengths, len(texts)).astype(np.int64)
