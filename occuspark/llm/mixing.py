@@ -44,6 +44,11 @@ def _chance(seed: int, *columns: Column) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
+def _block(seed: int) -> Column:
+    """The block of a document among those of its source."""
+    return F.pmod(_chance(seed, F.col("_id"), F.col("_text")), F.col("_n_blocks"))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
     """Target of each source from ``source, source_size`` (one row per source).
 
@@ -70,7 +75,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_p
 
 def plan_mix(documents: DataFrame, seed: int = 7, weights: tuple[float, ...] = WEIGHTS,
              block_size: int = BLOCK_SIZE, shard_blocks: int = SHARD_BLOCKS, carry: DataFrame | None = None) -> DataFrame:
-    """How often the mix takes each document: ``_id, _source, size, source_size, target, passes, block``."""
+    """How often the mix takes each document: ``_id, _source, size, source_size, target, passes, block``.
+
+    Also its source's ``n_blocks`` and whether its block is ``cut``, so that not all its documents are taken equally often.
+    """
     rows = documents.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
                             word_count(text_or_empty()).alias("size"),
                             F.xxhash64(text_or_empty()).alias("_text"))
@@ -80,7 +88,7 @@ def plan_mix(documents: DataFrame, seed: int = 7, weights: tuple[float, ...] = W
         "n_blocks", F.greatest(F.ceil(F.col("source_size") / block_size), F.lit(1))))
     per_source = bounded_broadcast(targets)
     dealt = rows.join(per_source, F.col("_source").eqNullSafe(F.col("source"))).drop("source").withColumn(
-        "block", F.pmod(_chance(seed, F.col("_id"), F.col("_text")), F.col("n_blocks")))
+        "_n_blocks", F.col("n_blocks")).withColumn("block", _block(seed)).drop("_n_blocks")
 
     blocks = dealt.groupBy("_source", "block").agg(
         F.sum("size").alias("block_words"), F.first("target").alias("target"), F.first("source_size").alias("source_size"))
@@ -96,12 +104,13 @@ def plan_mix(documents: DataFrame, seed: int = 7, weights: tuple[float, ...] = W
                         & (F.col("block") == F.col("b_block")))
     # the block in which the target is reached is the only one that is split
     partial = (F.col("left_over") > 0) & (F.col("left_over") < F.col("block_words"))
-    whole_blocks = joined.filter(~partial).withColumn(
+    joined = joined.withColumn("cut", partial)
+    whole_blocks = joined.filter(~F.col("cut")).withColumn(
         "passes", F.col("whole") + F.when(F.col("left_over") >= F.greatest(F.col("block_words"), F.lit(1)), 1).otherwise(0))
-    split = joined.filter(partial).withColumn("reach", F.sum("size").over(in_block) - F.col("size") / 2) \
+    split = joined.filter("cut").withColumn("reach", F.sum("size").over(in_block) - F.col("size") / 2) \
         .withColumn("passes", F.col("whole") + F.when(F.col("reach") <= F.col("left_over"), 1).otherwise(0)).drop("reach")
     return whole_blocks.unionByName(split).select(
-        "_id", "_source", "_text", "size", "source_size", "target", F.col("passes").cast("bigint").alias("passes"), "block")
+        "_id", "_source", "_text", "size", "source_size", "target", F.col("passes").cast("bigint").alias("passes"), "block", "n_blocks", "cut")
 
 
 def shard_quotas(mix: DataFrame, seed: int = 7, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
@@ -136,13 +145,14 @@ def mixing_report(documents: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "mix")
     _deal(documents, mix).write.parquet(path)
     written = spark.read.parquet(path).select(F.col("doc_id").alias("w_id"), F.xxhash64(text_or_empty()).alias("w_text"),
-                                              word_count(text_or_empty()).alias("words")) \
-        .groupBy("w_id", "w_text").agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("times"))
+                                              F.col("source").alias("w_source"), word_count(text_or_empty()).alias("words")) \
+        .groupBy("w_id", "w_text", "w_source").agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("times"))
     # rows given several times are written equally often
-    copies = F.count(F.lit(1)).over(Window.partitionBy("_id", "_text"))
+    copies = F.count(F.lit(1)).over(Window.partitionBy("_id", "_text", "_source"))
     share = lambda name: F.coalesce((F.col(name) / F.col("copies")).cast("bigint"), F.lit(0).cast("bigint"))
     return mix.withColumn("copies", copies).join(
-        written, F.col("_id").eqNullSafe(F.col("w_id")) & (F.col("_text") == F.col("w_text")), "left").select(
+        written, F.col("_id").eqNullSafe(F.col("w_id")) & (F.col("_text") == F.col("w_text"))
+        & F.col("_source").eqNullSafe(F.col("w_source")), "left").select(
         F.col("_id").alias("doc_id"), "size", "source_size", "target", share("words").alias("taken"), share("times").alias("passes"))
 
 
@@ -152,16 +162,23 @@ def write_order(documents: DataFrame, seed: int = 7) -> DataFrame:
 
 
 def _deal(documents: DataFrame, mix: DataFrame, seed: int = 7) -> DataFrame:
-    """The documents of a planned mix, in the order of its shards."""
-    shards = shard_quotas(mix, seed)
-    taken = mix.filter(F.col("passes") > 0).select(
-        "_id", "_text", "_source", "block", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))).alias("_pass"))
-    placed = taken.join(bounded_broadcast(shards), F.col("_source").eqNullSafe(F.col("q_source"))
-                        & (F.col("block") == F.col("q_block")) & (F.col("_pass") == F.col("q_pass"))) \
-        .groupBy("_id", "_text").agg(F.array_distinct(F.collect_list(F.struct("_pass", "shard"))).alias("_places"))
-    own = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row")
-    texts = documents.select(own, F.col("doc_id").alias("_d_id"), F.xxhash64(text_or_empty()).alias("_d_text"))
-    rows = texts.join(placed, F.col("_d_id").eqNullSafe(F.col("_id")) & (F.col("_d_text") == F.col("_text"))) \
-        .select("_row", F.explode("_places").alias("_place"))
+    """The documents of a planned mix, in the order of its shards.
+
+    A document's block follows from its id, text and source, so its places come from the
+    table of blocks; only documents of cut blocks are looked up one by one.  Texts move once.
+    """
+    places = cut_lineage(shard_quotas(mix, seed).groupBy("q_source", "q_block").agg(
+        F.collect_list(F.struct(F.col("q_pass").alias("pass"), "shard")).alias("_places")))
+    sources = cut_lineage(mix.groupBy(F.col("_source").alias("n_source")).agg(F.first("n_blocks").alias("_n_blocks")))
+    single = cut_lineage(mix.filter("cut").groupBy(F.col("_id").alias("s_id"), F.col("_text").alias("s_text"), F.col("_source").alias("s_source"))
+                         .agg(F.max("passes").alias("_passes")))
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row")
+    rows = documents.select(row, F.col("doc_id").alias("_id"), F.xxhash64(text_or_empty()).alias("_text"), F.col("source").alias("_source")) \
+        .join(bounded_broadcast(sources), F.col("_source").eqNullSafe(F.col("n_source"))) \
+        .withColumn("_block", _block(seed)) \
+        .join(bounded_broadcast(places), F.col("_source").eqNullSafe(F.col("q_source")) & (F.col("_block") == F.col("q_block"))) \
+        .join(bounded_broadcast(single), F.col("_id").eqNullSafe(F.col("s_id")) & (F.col("_text") == F.col("s_text"))
+              & F.col("_source").eqNullSafe(F.col("s_source")), "left") \
+        .select("_row", F.explode(F.filter("_places", lambda p: F.col("_passes").isNull() | (p["pass"] <= F.col("_passes")))).alias("_place"))
     order = _chance(seed + 4, F.col("_row"), F.col("_place"))
     return rows.repartition(F.col("_place.shard")).sortWithinPartitions("_place.shard", order).select("_row.*")

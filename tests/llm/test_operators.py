@@ -173,6 +173,20 @@ def test_source_mix_is_counted_in_the_dealt_shards(docs, monkeypatch):
     assert {r.doc_id for r in mixing.mixing_report(docs).collect() if r.passes} <= {1, 3, 5, 7, 9, 11, 13, 4, None}
 
 
+def test_source_mix_keeps_equal_documents_of_two_sources_apart(spark, monkeypatch):
+    """With small blocks and several shards, as in a large corpus."""
+    monkeypatch.setattr(mixing.plan_mix, "__defaults__", (7, mixing.WEIGHTS, 200, 64, None))
+    monkeypatch.setattr(mixing.shard_quotas, "__defaults__", (7, 2))
+    rows = [(i, prose(20), "ab"[i % 2] if i % 7 else "c") for i in range(400)]
+    rows += [(1_000 + i, rows[i][1], s) for i in range(20) for s in "abc"] + [(2_000, "once more " * 5, "a")] * 2
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = mixing.mixing_report(docs).collect()
+    assert len(found) == len(rows) and all(0 <= r.taken <= 3 * r.size for r in found)
+    for target in {r.target for r in found}:
+        assert sum(r.taken for r in found if r.target == target) == pytest.approx(target, abs=60)
+    assert mixing.write_order(docs).count() == sum(r.passes for r in found)
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 90)], "source string, source_size bigint")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
