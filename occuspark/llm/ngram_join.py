@@ -1,14 +1,15 @@
 """Similarity join of documents on their word n-grams, exact for a Jaccard threshold.
 
 1. Documents with equal n-gram sets are one class, known by a hash of the set.
-2. Blocks: all sets are put in one order, rare n-grams first.  Two sets above the
-   threshold share an n-gram among the first few of both, as many as the threshold
-   lets them differ by, so only these are compared.  Passages that many documents
-   quote come last in the order and rarely bring two documents together.  Classes
-   that share one of these n-grams, directly or through others, form a block.
-   How rare an n-gram is comes from counts over all documents in ``BUCKETS``
-   hashed buckets.  Any order gives the same links; on a corpus with far more
-   n-grams than buckets, only the more frequent ones stand out, and blocks grow.
+2. Blocks: the space of n-gram hashes is cut into segments, more of them than the
+   n-grams in which two sets above the threshold can differ, so such sets hold the same
+   n-grams in some segments.  Segments are put in one order, those with a rare n-gram
+   first, and similar sets then agree on one among the first few of both: only these
+   are compared.  Segments of nothing but passages that many documents quote come last
+   and rarely bring two documents together.  Classes that agree on a segment, directly
+   or through others, form a block.
+   How rare an n-gram is comes from counts over all documents in ``BUCKETS`` hashed
+   buckets.  Any order gives the same links.
 3. In a block, the incidence matrix of classes by n-grams is multiplied with its
    transpose, some rows at a time, adding up overlap counts.  Pairs whose count is
    below the bound that follows from their sizes are discarded.  Only links that
@@ -42,9 +43,10 @@ WORDS = 3
 PERCENT = 90   # least Jaccard similarity of a link
 TILE = 1_500   # classes multiplied at once, on each side
 ROWS = 32      # rows of the product computed at once
-GROUP_BYTES = 8_000_000   # of text, whose rare n-grams are compared in one task
+GROUP_BYTES = 8_000_000   # of text, whose segments are compared in one task
 SLICE_BYTES = 4_000_000   # of text, split into n-grams at once
-PART_BYTES = 6            # sent of each n-gram's hash; equal ones by chance only add a candidate
+PART_BYTES = 6            # sent of each segment's hash; equal ones by chance only add a candidate
+SPARE = 1.3               # segments for each difference that similar sets can have
 BUCKETS = 1 << 24         # n-gram counts, one byte each when broadcast
 CHUNK = 1 << 16           # buckets summed together
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -128,17 +130,39 @@ def count_ngrams(documents: DataFrame, n: int) -> Broadcast:
     return documents.sparkSession.sparkContext.broadcast(levels)
 
 
-def rarest(grams: np.ndarray, sizes: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of each set of which similar sets share one, and the set that each belongs to."""
-    level = levels[grams % np.uint64(BUCKETS)]
-    order = (level.astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
-    begin = np.cumsum(sizes) - sizes
-    for lo, hi in zip(begin.tolist(), (begin + sizes).tolist()):
-        order[lo:hi].sort()
-    wanted = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
-    first, owner = order[spread(begin, wanted)], np.repeat(np.arange(len(sizes)), wanted)
-    shared = first >> np.uint64(56) > 1  # no other document has an n-gram that is alone in its bucket
-    return mixed(first[shared]), owner[shared]
+def segments(grams: np.ndarray, sizes: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the segments of each set of which similar sets share one, and the set that each belongs to.
+
+    Sizes fall into bands, and similar sets into the same band or the next.  Sets of two
+    neighbouring bands are cut alike, so each set is cut twice: with the band above its
+    own and with the one below.  Sets of ``a`` and ``b`` n-grams above the threshold differ in at most
+    ``(a + b) * (100 - percent) / (100 + percent)``, and each difference spoils one segment.  The first
+    segment in the common order that both have intact has at most that many before it.
+    """
+    step = np.log(100 / percent) * 1.0001  # a little wider, so that rounding never parts similar sets by two bands
+    band = np.floor(np.log(np.maximum(sizes, 1)) / step)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    places, weights, level = mixed(grams) >> np.uint64(20), mixed(grams ^ BASE), levels[grams % np.uint64(BUCKETS)]
+    parts, owners = [], []
+    for scheme in (band, band - 1):
+        largest = np.floor(np.exp((scheme + 2) * step)) + 1
+        count = np.where(sizes > 0, np.ceil(2 * largest * (100 - percent) / (100 + percent) * SPARE) + 1, 0).astype(np.int64)
+        begin = np.cumsum(count) - count
+        at = begin[owner] + (places % count[owner].astype(np.uint64)).astype(np.int64)
+        held, rarest = np.zeros(int(count.sum()), np.uint64), np.full(int(count.sum()), 255, np.uint8)
+        np.add.at(held, at, weights)
+        np.minimum.at(rarest, at, level)
+        number = spread(np.zeros(len(count), np.int64), count) + (np.repeat(scheme.astype(np.int64) + 1, count) << 40)
+        order = (rarest.astype(np.uint64) << np.uint64(56)) | (mixed(held + mixed(number.astype(np.uint64) + BASE)) >> np.uint64(8))
+        for lo, hi in zip(begin.tolist(), (begin + count).tolist()):
+            order[lo:hi].sort()
+        differ = (sizes + np.minimum(sizes * 100 // percent, largest.astype(np.int64))) * (100 - percent) // (100 + percent)
+        wanted = np.minimum(differ + 1, count)
+        first, whose = order[spread(begin, wanted)], np.repeat(np.arange(len(sizes)), wanted)
+        shared = first >> np.uint64(56) > 1  # no other document has an n-gram that is alone in its bucket
+        parts.append(mixed(first[shared]))
+        owners.append(whose[shared])
+    return np.concatenate(parts), np.concatenate(owners)
 
 
 def link_tile(keys: np.ndarray, sizes: np.ndarray, grams: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -190,10 +214,10 @@ def _agreeing(parts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _find_blocks(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """One row per document, and rows ``key, other`` that tie classes sharing a rare n-gram.
+    """One row per document, and rows ``key, other`` that tie classes agreeing on a segment.
 
-    N-grams travel as packed hashes, and classes of one batch that share one are tied
-    before the shuffle and sent as one, so an n-gram in a third of all documents
+    Segments travel as packed hashes, and classes of one batch that share one are tied
+    before the shuffle and sent as one, so a segment in a third of all documents
     arrives once per batch.
     """
     groups = group_count(documents, GROUP_BYTES)
@@ -216,7 +240,7 @@ def _find_blocks(documents: DataFrame, n: int, percent: int) -> DataFrame:
     def send(some: pd.DataFrame, grams: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> Iterator[pd.DataFrame]:
         hashes = some["text_hash"].to_numpy()
         yield frame(len(some), group=hashes % groups, doc_id=some["doc_id"].to_numpy(), text_hash=hashes, key=keys, n_shingles=sizes)
-        part, owner = rarest(grams, sizes, counts.value, percent)
+        part, owner = segments(grams, sizes, counts.value, percent)
         if not len(part):
             return
         nodes, labels, first = _agreeing(part, keys[owner])

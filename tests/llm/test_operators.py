@@ -127,6 +127,22 @@ def test_similar_documents_match_all_pairs(spark, n, percent):
     assert [found[k].component_id for k in range(len(rows))] == group
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_agree_on_a_segment(percent):
+    """Pairs exactly at the threshold, of all small sizes and some large ones."""
+    levels = draw.integers(2, 250, ngram_join.BUCKETS).astype(np.uint8)
+    for a in [*range(1, 60), 100, 333, 1_000, 4_000]:
+        for b in {a, min(a + 1, a * 100 // percent), a * 100 // percent}:
+            shared = -(-percent * (a + b) // (100 + percent))
+            if shared > a:
+                continue
+            for _ in range(5):
+                grams = draw.integers(0, 2 ** 64, a + b - shared, np.uint64)
+                both = np.concatenate([grams[:a], grams[a - shared:]])
+                parts, owner = ngram_join.segments(both, np.array([a, b]), levels, percent)
+                assert np.intersect1d(parts[owner == 0], parts[owner == 1]).size, (a, b)
+
+
 def test_tokens_round_trip(docs, none):
     from tokenizers import Tokenizer
 
