@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from occuspark.functions.text import observer_tokens, whole_integer
+from occuspark.operators.graph import component_labels
 from occuspark.operators.joins import bounded_broadcast
-from occuspark.session import cut_lineage
 
 
 def observer_tokens_of(obs: DataFrame) -> DataFrame:
@@ -66,36 +66,16 @@ def coobserver_pairs(links: DataFrame) -> DataFrame:
 
 
 def observer_teams(links: DataFrame) -> DataFrame:
-    """Connected components of the co-listing graph (min-label propagation).
+    """Connected components of the co-listing graph (see ``component_labels``).
 
     Each record contributes a star: every listed id is linked to the record's
     smallest id, so edges grow linearly with the lists, never with all pairs.
-    Labels are propagated along edges and shortcut through their own labels
-    (pointer jumping) until no label changes, which takes at most as many
-    rounds as the longest path in a component; every round is checkpointed.
     """
     per_record = record_people(links)
     hub = per_record.groupBy("id_obs").agg(F.min("id_personne").alias("_hub"))
     star = per_record.join(hub, "id_obs").filter(F.col("id_personne") != F.col("_hub")) \
         .select(F.col("id_personne").alias("src"), F.col("_hub").alias("dst"))
-    edges = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = cut_lineage(edges)
-    labels = cut_lineage(per_record.select(F.col("id_personne").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
-    while True:
-        proposals = edges.join(labels, edges["src"] == labels["node"]) \
-            .select(F.col("dst").alias("node"), F.col("label").alias("proposal"))
-        merged = labels.join(proposals.groupBy("node").agg(F.min("proposal").alias("proposal")), "node", "left") \
-            .select("node", F.least("label", F.coalesce("proposal", "label")).alias("label"))
-        parent = merged.select(F.col("node").alias("_p_node"), F.col("label").alias("_p_label"))
-        jumped = merged.join(parent, merged["label"] == parent["_p_node"], "left") \
-            .select("node", F.least("label", F.coalesce("_p_label", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.select("node", F.col("label").alias("_old")), "node") \
-            .filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+    labels = component_labels(per_record.select(F.col("id_personne").alias("node")), star)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("id_personne"), F.col("label").alias("component"),
