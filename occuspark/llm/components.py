@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from occuspark.operators.graph import component_labels
 from occuspark.session import cut_lineage
 
 
@@ -25,25 +26,10 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
 def components(edges: DataFrame) -> DataFrame:
     """``node, label`` from edges ``a, b``; the label is the component's smallest node.
 
-    First each node keeps one edge, to its smallest smaller neighbour, and passes
-    its other edges on to that one; in a dense group this leaves few edges.  Then
-    every node takes the smallest label among its neighbours and then the label of
-    its label, until nothing changes.  Each round is checkpointed.
+    Each node keeps one edge, to its smallest smaller neighbour, and passes its
+    other edges on to that one; in a dense group this leaves few edges.
     """
     down = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("a")).groupBy("node").agg(
         F.min("a").alias("b"), F.collect_set("a").alias("others"))
-    edges = cut_lineage(down.select("b", F.explode(F.concat(F.array("node"), "others")).alias("a")).filter("a <> b").distinct())
-    both = cut_lineage(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                       .filter("a <> b").distinct())
-    labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
-                         .select("node", F.least("node", "b").alias("label")))
-    while True:
-        heard = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("heard"))
-        nearer = labels.join(heard, labels["node"] == heard["a"]).select(
-            "node", F.col("label").alias("old"), F.least("label", "heard").alias("label"))
-        jump = labels.select(F.col("node").alias("j_node"), F.col("label").alias("j_label"))
-        moved = cut_lineage(nearer.join(jump, F.col("label") == F.col("j_node"), "left").select(
-            "node", "old", F.least("label", F.coalesce("j_label", "label")).alias("label")))
-        labels = moved.select("node", "label")
-        if moved.filter("label <> old").isEmpty():
-            return labels
+    links = cut_lineage(down.select(F.col("b").alias("src"), F.explode(F.concat(F.array("node"), "others")).alias("dst")).filter("src <> dst").distinct())
+    return component_labels(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
