@@ -6,10 +6,19 @@ import math
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 25_000
+
+
+def run_of(source_id: Column) -> Column:
+    """The run of consecutive source ids that an id, or its text, is in.
+
+    Tables about records are joined run by run.  So their rows are shuffled once, lie in the order of
+    their ids afterwards, and can be stored in parts without another shuffle.
+    """
+    return F.floor(source_id.try_cast("bigint") / ROWS_PER_BUCKET)
 
 
 def _bucketize(df: DataFrame, order_col: str, splits: list[float] | None) -> DataFrame:
@@ -20,7 +29,7 @@ def _bucketize(df: DataFrame, order_col: str, splits: list[float] | None) -> Dat
 
 
 def assign_dense_keys(df: DataFrame, order_col: str, start: int, key: str,
-                      tiebreak: tuple[str, ...] = (), rows_per_bucket: int = ROWS_PER_BUCKET,
+                      tiebreak: tuple[str, ...] = (), rows_per_bucket: int = 1_000_000,
                       weights: DataFrame | None = None) -> DataFrame:
     """Add ``key`` = start+1 .. start+n, increasing with ``order_col``.
 
@@ -64,15 +73,14 @@ def first_keys(counts: DataFrame, start: int) -> tuple[DataFrame, bool]:
     """For each source id, the last key before its own, when ids take keys from ``start`` + 1 in their order.
 
     ``counts`` has ``id_obs`` and ``_w``, the keys that each of its rows needs.
-    Returns (``_id``, ``_before``) and whether any id has several rows.  Only ids
+    Returns (``_run``, ``_id``, ``_before``), together by run, and whether any id has several rows.  Only ids
     and counts are shuffled and sorted, in runs of at most ``ROWS_PER_BUCKET`` consecutive
     ids; the driver adds up one total for each run.
     """
-    run = F.floor(F.col("_id") / ROWS_PER_BUCKET)
-    ids = counts.groupBy(F.col("id_obs").alias("_id")).agg(F.sum("_w").alias("_keys"), F.count(F.lit(1)).alias("_rows")) \
-        .withColumn("_run", run)
+    ids = counts.select(run_of(F.col("id_obs")).alias("_run"), F.col("id_obs").alias("_id"), "_w").repartition("_run") \
+        .groupBy("_run", "_id").agg(F.sum("_w").alias("_keys"), F.count(F.lit(1)).alias("_rows"))
     runs = ids.groupBy("_run").agg(F.sum("_keys").alias("keys"), F.max("_rows").alias("rows")).orderBy("_run").collect()
     offsets = [(row["_run"], before) for row, before in zip(runs, accumulate((row["keys"] for row in runs), initial=start))]
     offsets = F.broadcast(counts.sparkSession.createDataFrame(offsets, "_run bigint, _offset bigint"))
     before = F.col("_offset") + F.sum("_keys").over(Window.partitionBy("_run").orderBy("_id")) - F.col("_keys")
-    return ids.join(offsets, "_run").select("_id", before.alias("_before")), any(row["rows"] > 1 for row in runs)
+    return ids.join(offsets, "_run").select("_run", "_id", before.alias("_before")), any(row["rows"] > 1 for row in runs)

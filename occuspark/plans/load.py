@@ -5,9 +5,9 @@ person crosswalk and the observer links.  Stage two registers the dataset,
 loads its facts, rewrites its ledger rows, links observers, and derives the
 spatial links and the publication table.  Writes are ordered so that a run
 stopped at any point can simply be started again with the same inputs and
-run time: facts are computed once into the run's staging folder, the ledger
-is published from them before anything else, and every published table
-replaces only the dataset's own partition.
+run time: the keys and permanent ids of the facts are computed once into the
+run's staging folder, the ledger is published from them before anything else,
+and every published table replaces only the dataset's own partition.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from occuspark.functions.identifiers import mint_uuid, run_salt
 from occuspark.operators import ledger as ledger_ops
 from occuspark.operators.joins import bounded_broadcast
+from occuspark.operators.keys import run_of
 from occuspark.operators.observers import link_facts_to_people, observer_links
 from occuspark.operators.people import new_registry_people, person_crosswalk, resolve_aliases
 from occuspark.operators.spatial import relate_to_zones
-from occuspark.plans.observations import build_facts
+from occuspark.plans.observations import build_facts, fact_keys
 from occuspark.plans.quality import enforce_strict
 from occuspark.plans.records import listed_taxa
 from occuspark.profile import ImportProfile
@@ -73,7 +74,7 @@ def run_source_staging(sources: SourceTables, store: st.Store, profile: ImportPr
                        stop_after: str | None = None, report: bool = True) -> tuple[StagedSources, dict[str, int]]:
     """Snapshot sources, register new people, rebuild crosswalk and observer links."""
     run_id = run_id_of(profile)
-    staged = StagedSources(*stage_all(sources, store))
+    staged = StagedSources(*stage_all(sources, store, run_id))
     _checkpoint("snapshots", stop_after)
     register_people(staged.people, staged.organisations, store, profile)
     _checkpoint("registry", stop_after)
@@ -125,17 +126,19 @@ def mark_highest_key(store: st.Store, dataset_id: str, high: int | None) -> None
                             st.KEY_MARKS_TABLE, "jdd_id", dataset_id)
 
 
-def stage_facts(sources: SourceTables, staged: StagedSources, store: st.Store, profile: ImportProfile) -> DataFrame:
-    """The dataset's new facts, computed once per run into the staging folder."""
-    path = store.staging(run_id_of(profile), "facts")
+def stage_keys(sources: SourceTables, staged: StagedSources, store: st.Store, profile: ImportProfile) -> DataFrame:
+    """Keys and permanent ids of the dataset's new facts, computed once per run into the staging folder."""
+    path = store.staging(run_id_of(profile), "keys")
     if not store.is_complete(path):
-        facts = build_facts(sources, profile, start=start_key(store, profile.dataset_id),
-                            obs=staged.observations, ledger=store.read(st.LEDGER_TABLE),
-                            datasets=store.datasets())
-        # facts of one part lie together, for every table written from them
-        facts.withColumn("part", st.part_of(F.col("identifiant_origine"))).hint("rebalance", F.col("part")).drop("part") \
-            .write.mode("overwrite").parquet(path)
-    return store.spark.read.schema(schemas.FACTS).parquet(path)
+        fact_keys(sources, profile, start_key(store, profile.dataset_id), staged.observations,
+                  store.read(st.LEDGER_TABLE), store.datasets()).write.mode("overwrite").parquet(path)
+    return store.spark.read.parquet(path)
+
+
+def located_records(facts: DataFrame) -> DataFrame:
+    """Each record of the facts with its geometry, once, by runs of source ids."""
+    return facts.select(run_of(F.col("identifiant_origine")).alias("_run"), "identifiant_origine", F.col("geom").alias("geometrie")) \
+        .repartition("_run").distinct()
 
 
 def publication_rows(facts: DataFrame, sources: SourceTables, profile: ImportProfile) -> DataFrame:
@@ -154,16 +157,20 @@ def run_observation_load(sources: SourceTables, staged: StagedSources, store: st
     d = profile.dataset_id
     register_dataset(store, profile)
     _checkpoint("dataset", stop_after)
-    facts = stage_facts(sources, staged, store, profile)
+    keys = stage_keys(sources, staged, store, profile)
     _checkpoint("staged_facts", stop_after)
-    store.publish(ledger_ops.ledger_from_facts(facts, d), st.LEDGER_TABLE, d, in_order=True)
+    if not store.is_done(run_id_of(profile), "ledger"):
+        store.publish(ledger_ops.ledger_from_facts(keys.withColumn("jdd_id", F.lit(d)), d), st.LEDGER_TABLE, d, in_order=True)
+        store.mark_done(run_id_of(profile), "ledger")
     _checkpoint("ledger", stop_after)
-    store.replace_partition(facts, st.FACTS_TABLE, "jdd_id", d, in_order=True)
-    mark_highest_key(store, d, facts.agg(F.max("cle_obs")).first()[0])
+    store.replace_partition(build_facts(sources, profile, obs=staged.observations, datasets=store.datasets(), keys=keys),
+                            st.FACTS_TABLE, "jdd_id", d, in_order=True)
+    mark_highest_key(store, d, keys.agg(F.max("cle_obs")).first()[0])
     _checkpoint("facts", stop_after)
+    facts = store.read(st.FACTS_TABLE).filter(F.col("jdd_id") == F.lit(d))
     links = link_facts_to_people(facts, store.read(st.OBSERVER_LINKS_TABLE, schemas.OBSERVER_LINKS),
                                  store.read(st.CROSSWALK_TABLE, schemas.CROSSWALK), d)
-    store.replace_partition(links, st.OBSERVATION_PEOPLE_TABLE, "jdd_id", d)
+    store.replace_partition(links, st.OBSERVATION_PEOPLE_TABLE, "jdd_id", d, in_order=True)
     _checkpoint("observer_links", stop_after)
     records = facts.select("identifiant_origine", F.col("geom").alias("geometrie")).distinct()
     spatial = relate_to_zones(records, sources.zones).withColumn("jdd_id", F.lit(d))

@@ -17,13 +17,14 @@ from occuspark.functions import rules
 from occuspark.functions.identifiers import mint_uuid, run_salt
 from occuspark.functions.text import id_text
 from occuspark.operators.joins import bounded_broadcast
-from occuspark.operators.keys import first_keys
+from occuspark.operators.keys import first_keys, run_of
 from occuspark.operators.taxonomy import resolve_taxa
 from occuspark.profile import ImportProfile
 from occuspark.sources import schemas
 from occuspark.sources.tables import SourceTables
 
 FACT_COLUMNS = [f.name for f in schemas.FACTS.fields]
+KEY_COLUMNS = ["cle_obs", "identifiant_permanent", "dee_date_derniere_modification", "dee_date_transformation"]
 
 
 def record_columns(obs: DataFrame, profile: ImportProfile) -> dict[str, F.Column]:
@@ -145,12 +146,24 @@ def fact_multiplicity(tables: SourceTables, obs: DataFrame, places: DataFrame |
 
 
 def ledger_of(ledger: DataFrame, dataset_id: str) -> DataFrame:
-    """The dataset's ledger, one row per source id with its entries in the order of their permanent ids."""
-    return ledger.filter(F.col("jdd_id") == F.lit(dataset_id)).groupBy(F.col("identifiant_origine").alias("_led_origin")).agg(
+    """The dataset's ledger by run, one row per source id with its entries in the order of their permanent ids."""
+    return ledger.filter(F.col("jdd_id") == F.lit(dataset_id)).withColumn("_led_run", run_of(F.col("identifiant_origine"))) \
+        .repartition("_led_run").groupBy("_led_run", F.col("identifiant_origine").alias("_led_origin")).agg(
         F.sort_array(F.collect_list(F.struct("identifiant_permanent", "dee_date_derniere_modification",
                                              "dee_date_transformation"))).alias("_led"))
 
 
+def ranked_facts(facts: DataFrame, repeated: bool) -> DataFrame:
+    """Facts by run of source ids, each with its rank among those of its record (``_place_copy``).
+
+    ``repeated`` tells that records may be given several times; these are ranked among themselves.
+    """
+    copy = F.coalesce("_place_copy", F.lit(1))
+    if repeated:
+        copy = F.row_number().over(Window.partitionBy("_fact_run", "id_obs").orderBy("_place_copy", F.xxhash64(*[F.col(c) for c in facts.columns])))
+    return facts.withColumn("_fact_run", run_of(F.col("id_obs"))).repartition("_fact_run").withColumn("_place_copy", copy)
+
+
 def keyed_facts(facts: DataFrame, counts: DataFrame, ledger: DataFrame, profile: ImportProfile, start: int,
                 salt: str | None = None) -> DataFrame:
     """Add the surrogate key, the permanent id and the lineage dates.
@@ -159,20 +172,18 @@ def keyed_facts(facts: DataFrame, counts: DataFrame, ledger: DataFrame, profile:
     ``fact_multiplicity``), joined there to the ledger, and both reach the facts in
     one join on the source id, which is never skewed.  A record whose place is listed
     several times has several facts: each takes the ledger entry of its own rank,
-    and the last one when there are fewer entries.
+    and the last one when there are fewer entries.  ``_repeated`` tells whether any
+    record is given several times.
     """
     salt = salt or run_salt(profile.dataset_id, profile.run_ts.isoformat())
     ids, repeated = first_keys(counts, start)
     led = ledger_of(ledger, profile.dataset_id)
     lineage = ids.withColumn("identifiant_origine", id_text(F.col("_id"))) \
-        .join(led, F.col("identifiant_origine") == F.col("_led_origin"), "left")
-    copy = F.coalesce("_place_copy", F.lit(1))
-    if repeated:  # records given several times are ranked among themselves
-        copy = F.row_number().over(Window.partitionBy("id_obs").orderBy("_place_copy", F.xxhash64(*[F.col(c) for c in facts.columns])))
-    joined = facts.withColumn("_place_copy", copy).join(lineage, F.col("id_obs") == F.col("_id"))
+        .join(led, (F.col("_run") == F.col("_led_run")) & (F.col("identifiant_origine") == F.col("_led_origin")), "left")
+    joined = ranked_facts(facts, repeated).join(lineage, (F.col("_fact_run") == F.col("_run")) & (F.col("id_obs") == F.col("_id")))
     copy = F.col("_place_copy")
     entry = F.get("_led", F.least(copy, F.size("_led")) - 1)
-    keyed = joined.select("*", (F.col("_before") + copy).cast("bigint").alias("cle_obs"),
+    keyed = joined.select("*", F.lit(repeated).alias("_repeated"), (F.col("_before") + copy).cast("bigint").alias("cle_obs"),
                           entry["identifiant_permanent"].alias("_led_permanent"),
                           entry["dee_date_derniere_modification"].alias("_led_modified"),
                           entry["dee_date_transformation"].alias("_led_transformed"))
@@ -187,14 +198,34 @@ def keyed_facts(facts: DataFrame, counts: DataFrame, ledger: DataFrame, profile:
         .withColumn("dee_date_transformation", F.coalesce(F.col("_led_transformed"), run_ts))
 
 
+def fact_keys(tables: SourceTables, profile: ImportProfile, start: int, obs: DataFrame, ledger: DataFrame,
+              datasets: DataFrame) -> DataFrame:
+    """The keys, permanent ids and lineage dates of the dataset's facts, without the rest of the facts."""
+    keyed = keyed_facts(fact_rows(tables, profile, obs=obs, datasets=datasets), fact_multiplicity(tables, obs), ledger, profile, start)
+    return keyed.select("id_obs", "identifiant_origine", "_place_copy", "_repeated", *KEY_COLUMNS)
+
+
+def facts_with_keys(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Facts joined to their stored ``fact_keys``."""
+    first = keys.select("_repeated").first()
+    keys = keys.select(run_of(F.col("id_obs")).alias("_run"), F.col("id_obs").alias("_id"), F.col("_place_copy").alias("_copy"), *KEY_COLUMNS) \
+        .repartition("_run")
+    return ranked_facts(facts, first is not None and first["_repeated"]).join(
+        keys, (F.col("_fact_run") == F.col("_run")) & (F.col("id_obs") == F.col("_id")) & (F.col("_place_copy") == F.col("_copy")))
+
+
 def build_facts(tables: SourceTables, profile: ImportProfile, start: int = 0,
                 obs: DataFrame | None = None, ledger: DataFrame | None = None,
-                datasets: DataFrame | None = None, salt: str | None = None) -> DataFrame:
-    """The dataset's 50-column facts, in the standard column order."""
+                datasets: DataFrame | None = None, salt: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+    """The dataset's 50-column facts, in the standard column order; they lie together by runs of source ids.
+
+    Facts whose ``keys`` are stored already take these.
+    """
     obs = tables.observations if obs is None else obs
     ledger = tables.ledger if ledger is None else ledger
     facts = fact_rows(tables, profile, obs=with_taxon(obs, tables.taxa, tables.rows("taxa")), datasets=datasets)
-    keyed = keyed_facts(facts, fact_multiplicity(tables, obs), ledger, profile, start, salt)
+    keyed = facts_with_keys(facts, keys) if keys is not None else \
+        keyed_facts(facts, fact_multiplicity(tables, obs), ledger, profile, start, salt)
     cols = record_columns(keyed, profile)
     cols.update({
         "cd_nom": F.col("fact_cd_ref"),

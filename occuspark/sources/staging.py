@@ -29,6 +29,14 @@ def snapshot(sources: SourceTables, store: Store, name: str) -> DataFrame:
     return store.overwrite(df, f"snapshots/{name}")
 
 
-def stage_all(sources: SourceTables, store: Store) -> list[DataFrame]:
-    """Observations, people, organisations and places snapshots, in that order."""
-    return [snapshot(sources, store, name) for name in SNAPSHOTS]
+def stage_all(sources: SourceTables, store: Store, run_id: str) -> list[DataFrame]:
+    """Observations, people, organisations and places snapshots, in that order.
+
+    A run that is started again goes on with the snapshots it took, unless another run has taken new ones since.
+    """
+    if store.is_done(run_id, "snapshots") and store.read_note("snapshots") == run_id:
+        return [store.spark.read.schema(schema).parquet(store.path("snapshots", name)) for name, (_, schema) in SNAPSHOTS.items()]
+    store.write_note("snapshots", run_id)
+    staged = [snapshot(sources, store, name) for name in SNAPSHOTS]
+    store.mark_done(run_id, "snapshots")
+    return staged

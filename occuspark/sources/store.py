@@ -118,6 +118,14 @@ class Store:
         finally:
             source.close()
 
+    def write_note(self, folder: str, text: str) -> None:
+        """Leave a text in a folder, beside its tables."""
+        self._write_text(self.path(folder, "_note"), text)
+
+    def read_note(self, folder: str) -> str | None:
+        path = self.path(folder, "_note")
+        return self._read_text(path) if self.exists(path) else None
+
     # ---------------------------------------------------------------- reads
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         path = self.path(name)
@@ -231,6 +239,13 @@ class Store:
     def staging(self, run_id: str, name: str) -> str:
         return self.path("staging", partition_value(run_id), name)
 
+    def is_done(self, run_id: str, step: str) -> bool:
+        """Whether a run that was stopped had finished a step."""
+        return self.exists(self.staging(run_id, f"{step}.done"))
+
+    def mark_done(self, run_id: str, step: str) -> None:
+        self._write_text(self.staging(run_id, f"{step}.done"), "")
+
     def remove_staging(self, run_id: str) -> None:
         """Delete the staging folder this run created, once its results are published."""
         p, fs = self._file_system(self.path("staging", partition_value(run_id)))
