@@ -202,12 +202,11 @@ def reimport_dataset(sources: SourceTables, store: st.Store, profile: ImportProf
     old_ledger_path = store.staging(run_id_of(profile), "old_ledger")
     if not store.is_complete(old_ledger_path):
         store.read(st.LEDGER_TABLE).filter(F.col("jdd_id") == F.lit(d)) \
-            .groupBy("identifiant_origine").agg(F.min("identifiant_permanent").alias("identifiant_permanent")) \
+            .select(F.col("identifiant_origine").alias("_old_origin")).distinct() \
             .write.mode("overwrite").parquet(old_ledger_path)
     staged, _ = run_source_staging(sources, store, profile, stop_after, report=False)
     run_observation_load(sources, staged, store, profile, stop_after, report=False)
-    old = store.spark.read.parquet(old_ledger_path).select(
-        F.col("identifiant_origine").alias("_old_origin"), F.col("identifiant_permanent").alias("_old_id"))
+    old = store.spark.read.parquet(old_ledger_path)
     new = store.read(st.LEDGER_TABLE).filter(F.col("jdd_id") == F.lit(d)) \
         .groupBy(F.col("identifiant_origine").alias("_new_origin")).agg(F.min("identifiant_permanent").alias("_new_id"))
     both = old.join(new, old["_old_origin"] == new["_new_origin"], "full_outer")
