@@ -219,7 +219,7 @@ def spatial_relationships(spark: SparkSession, sf_dir: str, profile: ImportProfi
 def _loaded_facts(spark: SparkSession, sf_dir: str, purpose: str, profile: ImportProfile):
     sources, store = _open(spark, sf_dir, purpose)
     facts = build_facts(sources, profile)
-    store.replace_partition(facts, st.FACTS_TABLE, "jdd_id", profile.dataset_id)
+    store.replace_partition(facts, st.FACTS_TABLE, "jdd_id", profile.dataset_id, in_order=True)
     mine = store.read(st.FACTS_TABLE).filter(F.col("jdd_id") == F.lit(profile.dataset_id))
     return sources, store, mine
 
@@ -235,13 +235,12 @@ def reassess_sensitivity(spark: SparkSession, sf_dir: str, profile: ImportProfil
     """Sensitivity after raising records of listed taxa to level '4', updated in the facts."""
     profile = profile or ImportProfile()
     sources, store, facts = _loaded_facts(spark, sf_dir, "reassess", profile)
-    src = sources.observations.select(F.col("id_obs").cast("string").alias("_src_origin"), "diffusable")
-    updated = with_reassessed_sensitivity(facts.join(src, facts["identifiant_origine"] == src["_src_origin"], "left"),
-                                          sources, profile).select(*[f.name for f in schemas.FACTS.fields])
+    updated = with_reassessed_sensitivity(facts, sources, profile, provisional={name: F.col(name) for name in facts.columns}) \
+        .select(*[f.name for f in schemas.FACTS.fields])
     path = store.staging(load.run_id_of(profile), "reassessed_facts")
     updated.write.mode("overwrite").parquet(path)
     store.replace_partition(spark.read.schema(schemas.FACTS).parquet(path), st.FACTS_TABLE, "jdd_id",
-                            profile.dataset_id)
+                            profile.dataset_id, in_order=True)
     # every source record has a level, also when its dataset is not registered and has no facts
     return with_reassessed_sensitivity(enriched_records(sources, profile), sources, profile).select(
         F.col("id_obs").cast("string").alias("identifiant_origine"), "sensible", "sensi_date_attribution", "sensi_niveau",
@@ -253,7 +252,7 @@ def refresh_publication(spark: SparkSession, sf_dir: str, profile: ImportProfile
     profile = profile or ImportProfile()
     sources, store, facts = _loaded_facts(spark, sf_dir, "publication", profile)
     store.replace_partition(load.publication_rows(facts, sources, profile), st.PUBLICATION_TABLE, "jdd_id",
-                            profile.dataset_id)
+                            profile.dataset_id, in_order=True)
     return store.read(st.PUBLICATION_TABLE).filter(F.col("jdd_id") == F.lit(profile.dataset_id)) \
         .select("identifiant_origine", "jdd_id", "sensi_niveau", "geom")
 

@@ -57,11 +57,15 @@ def listed_taxa(taxon_status: DataFrame, profile: ImportProfile) -> DataFrame:
         .select(F.col("cd_ref").alias("_listed_ref")).distinct()
 
 
-def with_reassessed_sensitivity(records: DataFrame, tables: SourceTables, profile: ImportProfile) -> DataFrame:
-    """Replace the provisional sensitivity of records of listed taxa (level '4', named referential)."""
+def with_reassessed_sensitivity(records: DataFrame, tables: SourceTables, profile: ImportProfile,
+                                provisional: dict[str, F.Column] | None = None) -> DataFrame:
+    """Replace the provisional sensitivity of records of listed taxa (level '4', named referential).
+
+    Without ``provisional`` columns, it follows from the record's may-be-published flag.
+    """
     listed = bounded_broadcast(listed_taxa(tables.taxon_status, profile), rows=tables.rows("taxon_status"))
     c = F.col
-    base = rules.sensitivity_columns(c("diffusable"), profile.organisation, profile.run_ts)
+    base = provisional or rules.sensitivity_columns(c("diffusable"), profile.organisation, profile.run_ts)
     joined = records.join(listed, records["cd_ref"] == listed["_listed_ref"], "left")
     hit = c("_listed_ref").isNotNull()
     return joined.withColumn("sensible", F.when(hit, F.lit("NON")).otherwise(base["sensible"])) \

@@ -59,3 +59,11 @@ def test_records_given_twice_keep_apart_with_stored_keys(spark, tmp_path):
     facts = store.read(st.FACTS_TABLE).collect()
     assert sorted(f.cle_obs for f in facts) == [1, 2, 3] and len({f.identifiant_permanent for f in facts}) == 3
     assert {(f.identifiant_origine, f.denombrement_max) for f in facts} == {("1", 1), ("1", 5), ("2", 1)}
+
+
+def test_facts_are_reassessed_without_their_source_records(spark, folder):
+    sources, profile = SourceTables(spark, folder), ImportProfile()
+    facts = observations.build_facts(sources, profile)
+    again = records.with_reassessed_sensitivity(facts, sources, profile, provisional={c: F.col(c) for c in facts.columns})
+    columns = ["identifiant_origine", "sensible", "sensi_niveau", "sensi_referentiel"]
+    assert sorted(again.select(columns).collect()) == sorted(facts.select(columns).collect())
