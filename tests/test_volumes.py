@@ -67,3 +67,9 @@ def test_facts_are_reassessed_without_their_source_records(spark, folder):
     again = records.with_reassessed_sensitivity(facts, sources, profile, provisional={c: F.col(c) for c in facts.columns})
     columns = ["identifiant_origine", "sensible", "sensi_niveau", "sensi_referentiel"]
     assert sorted(again.select(columns).collect()) == sorted(facts.select(columns).collect())
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path, folder):
+    store = load.open_store(spark, str(tmp_path / "store"), SourceTables(spark, folder))
+    store.overwrite(spark.range(3).toDF("id"), "numbers")
+    assert all(".zstd." in f for f in spark.read.parquet(store.path("numbers")).inputFiles())
