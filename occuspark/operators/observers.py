@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from occuspark.functions.text import observer_tokens, whole_integer
 from occuspark.operators.graph import component_labels
 from occuspark.operators.joins import bounded_broadcast
+from occuspark.operators.keys import run_of
 
 
 def observer_tokens_of(obs: DataFrame) -> DataFrame:
@@ -35,13 +36,15 @@ def link_facts_to_people(facts: DataFrame, links: DataFrame, crosswalk: DataFram
     the crosswalk (one row per person pair, small next to the links) is
     broadcast after a size check; beyond the bound the join is a shuffle join
     whose skewed partitions adaptive execution splits.  The fact join is on
-    the unique source id.
+    the unique source id, run by run.
     """
-    f = facts.filter(F.col("jdd_id") == F.lit(dataset_id)).select("jdd_id", "identifiant_origine", "cle_obs")
-    l = links.select(F.col("id_obs").cast("string").alias("_l_origin"), F.col("id_personne").alias("_l_person"))
+    f = facts.filter(F.col("jdd_id") == F.lit(dataset_id)).select("jdd_id", "identifiant_origine", "cle_obs") \
+        .withColumn("_run", run_of(F.col("identifiant_origine"))).repartition("_run")
+    l = links.select(run_of(F.col("id_obs")).alias("_l_run"), F.col("id_obs").cast("string").alias("_l_origin"),
+                     F.col("id_personne").alias("_l_person")).repartition("_l_run")
     cw = bounded_broadcast(crosswalk.select(F.col("id_personne_source").alias("_c_source"),
                                             F.col("id_personne_registry").alias("id_personne")))
-    joined = f.join(l, f["identifiant_origine"] == l["_l_origin"], "inner") \
+    joined = f.join(l, (F.col("_run") == F.col("_l_run")) & (F.col("identifiant_origine") == F.col("_l_origin")), "inner") \
         .join(cw, F.col("_l_person") == F.col("_c_source"), "inner")
     return joined.select("jdd_id", "identifiant_origine", "cle_obs", "id_personne",
                          F.lit("Obs").alias("role_personne"))

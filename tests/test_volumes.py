@@ -73,3 +73,12 @@ def test_stored_tables_are_compressed_with_zstd(spark, tmp_path, folder):
     store = load.open_store(spark, str(tmp_path / "store"), SourceTables(spark, folder))
     store.overwrite(spark.range(3).toDF("id"), "numbers")
     assert all(".zstd." in f for f in spark.read.parquet(store.path("numbers")).inputFiles())
+
+
+def test_observer_links_lie_together_by_run(spark):
+    facts = spark.createDataFrame([("1", "d", 7), ("40000", "d", 8)], "identifiant_origine string, jdd_id string, cle_obs bigint")
+    links = spark.createDataFrame([(1, 10), (40000, 10), (40000, 11)], schemas.OBSERVER_LINKS)
+    people = spark.createDataFrame([(10, 100), (11, 101)], schemas.CROSSWALK)
+    found = link_facts_to_people(facts, links, people, "d")
+    assert sorted((r.cle_obs, r.id_personne) for r in found.collect()) == [(7, 100), (8, 100), (8, 101)]
+    assert all("_run" in e for e in exchanges(found))
