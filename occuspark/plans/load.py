@@ -172,9 +172,8 @@ def run_observation_load(sources: SourceTables, staged: StagedSources, store: st
                                  store.read(st.CROSSWALK_TABLE, schemas.CROSSWALK), d)
     store.replace_partition(links, st.OBSERVATION_PEOPLE_TABLE, "jdd_id", d, in_order=True)
     _checkpoint("observer_links", stop_after)
-    records = facts.select("identifiant_origine", F.col("geom").alias("geometrie")).distinct()
-    spatial = relate_to_zones(records, sources.zones).withColumn("jdd_id", F.lit(d))
-    store.replace_partition(spatial, st.SPATIAL_LINKS_TABLE, "jdd_id", d)
+    spatial = relate_to_zones(located_records(facts), sources.zones).withColumn("jdd_id", F.lit(d))
+    store.replace_partition(spatial, st.SPATIAL_LINKS_TABLE, "jdd_id", d, in_order=True)
     _checkpoint("spatial", stop_after)
     store.replace_partition(publication_rows(facts, sources, profile), st.PUBLICATION_TABLE, "jdd_id", d, in_order=True)
     if not report:

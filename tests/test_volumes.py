@@ -82,3 +82,9 @@ def test_observer_links_lie_together_by_run(spark):
     found = link_facts_to_people(facts, links, people, "d")
     assert sorted((r.cle_obs, r.id_personne) for r in found.collect()) == [(7, 100), (8, 100), (8, 101)]
     assert all("_run" in e for e in exchanges(found))
+
+
+def test_located_records_lie_together_by_run(spark):
+    facts = spark.createDataFrame([("1", "POINT(1 2)"), ("1", "POINT(1 2)"), ("9", None)], "identifiant_origine string, geom string")
+    located = load.located_records(facts)
+    assert located.count() == 2 and len(exchanges(located)) == 1
