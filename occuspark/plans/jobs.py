@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occuspark.operators import ledger as ledger_ops
+from occuspark.operators.joins import bounded_broadcast
 from occuspark.operators.people import reconcile_by_source_id
 from occuspark.plans import load, update
 from occuspark.plans.observations import build_facts, fact_multiplicity, fact_rows, keyed_facts, with_taxon
 from occuspark.plans.records import enriched_records, spatial_links, with_reassessed_sensitivity
 from occuspark.operators.quantiles import first_by_day
+from occuspark.operators.tallies import distinct_counts, in_bounded_tasks
 from occuspark.profile import ImportProfile
 from occuspark.session import new_work_dir
 from occuspark.sources import schemas
@@ -277,6 +279,18 @@ def unpivot_attributes(spark: SparkSession, sf_dir: str, profile: ImportProfile
         F.col("determination").alias("valeur")).dropDuplicates(["cle_obs", "parametre", "valeur"])
 
 
+def _zone_rows(sources: SourceTables, records: DataFrame) -> DataFrame:
+    """``records`` (with ``id_obs``) joined to the zones they touch, in tasks of bounded size."""
+    n = sources.rows("field_observations")
+    links = spatial_links(sources).select(F.col("identifiant_origine").cast("bigint").alias("id_obs"), "zone_id")
+    return in_bounded_tasks(links, n, "id_obs").join(in_bounded_tasks(records, n, "id_obs"), "id_obs")
+
+
+def _with_zone_names(sources: SourceTables, counts: DataFrame, *columns: str) -> DataFrame:
+    names = bounded_broadcast(sources.zones.select("zone_id", "type_zone", "code").distinct(), rows=sources.rows("zones"))
+    return counts.join(names, "zone_id").select("zone_id", "type_zone", "code", *columns)
+
+
 def zone_summary(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
     """Per zone touched by the dataset's records: records, taxa, listed taxa and sensitive records."""
     from occuspark.plans.records import listed_taxa
@@ -322,18 +336,15 @@ def zone_effort_by_year(spark: SparkSession, sf_dir: str, profile: ImportProfile
     from occuspark.plans.records import record_links
     profile = profile or ImportProfile()
     sources = SourceTables(spark, sf_dir)
-    links = spatial_links(sources)
     recs = enriched_records(sources, profile).filter(F.col("date_debut").isNotNull()).select(
-        "id_obs", F.col("id_obs").cast("string").alias("_origin"), F.year("date_debut").cast("int").alias("year"),
-        "cd_ref")
-    rows = links.join(recs, links["identifiant_origine"] == recs["_origin"], "inner")
+        "id_obs", F.year("date_debut").cast("int").alias("year"), "cd_ref")
     # One pass: records are joined to their observers (left, so records listing
     # nobody still count) and every figure is a distinct count of that join.
-    with_people = rows.join(record_links(sources), "id_obs", "left")
-    return with_people.groupBy("zone_id", "type_zone", "code", "year").agg(
-        F.countDistinct("identifiant_origine").alias("n_records"),
-        F.countDistinct("id_personne").alias("n_observers"),
-        F.countDistinct("cd_ref").alias("n_taxa"))
+    people = in_bounded_tasks(record_links(sources), sources.rows("field_observations"), "id_obs")
+    with_people = _zone_rows(sources, recs).join(people, "id_obs", "left")
+    counts = distinct_counts(with_people, ["zone_id", "year"], {
+        "n_records": F.col("id_obs"), "n_observers": F.col("id_personne"), "n_taxa": F.col("cd_ref")})
+    return _with_zone_names(sources, counts, "year", "n_records", "n_observers", "n_taxa")
 
 
 def first_record_per_zone(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
