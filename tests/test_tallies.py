@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from occuspark.operators import tallies
+from occuspark.operators.ledger import integrity_violations
 from occuspark.plans import jobs
+from occuspark.sources import schemas
 from builders import observation, reference_tables, write_inputs
 
 
@@ -24,3 +27,11 @@ def test_zone_reports_hold_narrow_rows(spark, folder, query):
     report = query(spark, folder)
     assert [(r.zone_id, r.type_zone, r.code, r.n_records, r.n_taxa) for r in report.collect()] == [(1, "commune", "97101", 4, 1)]
     assert not any("identifiant_origine" in e for e in exchanges(report))
+
+
+def test_tasks_get_more_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "ROWS_PER_TASK", 10)
+    ledger = spark.createDataFrame([("d", str(i // 2), None, None, None) for i in range(400)], schemas.LEDGER)
+    assert tallies.in_bounded_tasks(ledger, 400, "jdd_id").rdd.getNumPartitions() == 41
+    report = integrity_violations(ledger, 400)
+    assert any(", 41)" in e for e in exchanges(report)) and report.filter("kind = 'dup_key'").count() == 200
