@@ -294,20 +294,16 @@ def _with_zone_names(sources: SourceTables, counts: DataFrame, *columns: str) ->
 def zone_summary(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:
     """Per zone touched by the dataset's records: records, taxa, listed taxa and sensitive records."""
     from occuspark.plans.records import listed_taxa
-    from occuspark.operators.joins import bounded_broadcast
     profile = profile or ImportProfile()
     sources = SourceTables(spark, sf_dir)
-    links = spatial_links(sources)
     recs = with_reassessed_sensitivity(enriched_records(sources, profile), sources, profile) \
-        .select(F.col("id_obs").cast("string").alias("_origin"), "cd_ref", "sensi_niveau")
+        .select("id_obs", "cd_ref", "sensi_niveau")
     listed = bounded_broadcast(listed_taxa(sources.taxon_status, profile))
-    rows = links.join(recs, links["identifiant_origine"] == recs["_origin"], "inner") \
-        .join(listed, F.col("cd_ref") == F.col("_listed_ref"), "left")
-    return rows.groupBy("zone_id", "type_zone", "code").agg(
-        F.countDistinct("identifiant_origine").alias("n_records"),
-        F.countDistinct("cd_ref").alias("n_taxa"),
-        F.countDistinct("_listed_ref").alias("n_listed_taxa"),
-        F.countDistinct(F.when(F.col("sensi_niveau") == "4", F.col("identifiant_origine"))).alias("n_sensitive_records"))
+    rows = _zone_rows(sources, recs).join(listed, F.col("cd_ref") == F.col("_listed_ref"), "left")
+    counts = distinct_counts(rows, ["zone_id"], {
+        "n_records": F.col("id_obs"), "n_taxa": F.col("cd_ref"), "n_listed_taxa": F.col("_listed_ref"),
+        "n_sensitive_records": F.when(F.col("sensi_niveau") == "4", F.col("id_obs"))})
+    return _with_zone_names(sources, counts, "n_records", "n_taxa", "n_listed_taxa", "n_sensitive_records")
 
 
 def taxon_occupancy_grid(spark: SparkSession, sf_dir: str, profile: ImportProfile | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def exchanges(df):
     return re.findall(r"Exchange (?:hashpartitioning|rangepartitioning|RoundRobin)\S*.*", plan)
 
 
-@pytest.mark.parametrize("query", [jobs.zone_effort_by_year])
+@pytest.mark.parametrize("query", [jobs.zone_effort_by_year, jobs.zone_summary])
 def test_zone_reports_hold_narrow_rows(spark, folder, query):
     report = query(spark, folder)
     assert [(r.zone_id, r.type_zone, r.code, r.n_records, r.n_taxa) for r in report.collect()] == [(1, "commune", "97101", 4, 1)]
