@@ -37,6 +37,7 @@ def _links_of_reach(points: DataFrame, group: list[str], reach: int) -> DataFram
         .withColumn("cx", F.col("cx") + F.col("dx")).withColumn("cy", F.col("cy") + F.col("dy")) \
         .withColumn("line", F.when(sideways, F.col("y")).otherwise(F.col("x"))) \
         .withColumn("towards", F.when(sideways, F.signum("dx") * F.col("x")).otherwise(F.signum("dy") * F.col("y")).cast("bigint")) \
+        .select(*cell, "dx", "dy", "line", "towards", "node").repartition(*cell) \
         .groupBy(*cell, "dx", "dy", "line").agg(F.max(F.struct("towards", "node")).alias("rim"))
     rim_x = F.when(sideways, F.signum("dx") * F.col("rim.towards")).otherwise(F.col("line"))
     rim_y = F.when(sideways, F.col("line")).otherwise(F.signum("dy") * F.col("rim.towards"))

@@ -6,6 +6,7 @@ import pytest
 
 from occuspark.operators import tallies
 from occuspark.operators.ledger import integrity_violations
+from occuspark.operators.nearby import near_links
 from occuspark.plans import jobs
 from occuspark.sources import schemas
 from builders import observation, reference_tables, write_inputs
@@ -35,3 +36,10 @@ def test_tasks_get_more_with_the_rows(spark, monkeypatch):
     assert tallies.in_bounded_tasks(ledger, 400, "jdd_id").rdd.getNumPartitions() == 41
     report = integrity_violations(ledger, 400)
     assert any(", 41)" in e for e in exchanges(report)) and report.filter("kind = 'dup_key'").count() == 200
+
+
+def test_rims_of_cells_are_shuffled_once(spark):
+    points = spark.createDataFrame([(1, 0, 0, 0, 50), (2, 0, 30, 0, 50), (3, 0, 900, 0, 50)], "node bigint, g int, x bigint, y bigint, reach int")
+    links = near_links(points, ["g"], [50])
+    assert {(min(r), max(r)) for r in links.collect()} == {(1, 2)}
+    assert not any("line" in e.split("),")[0] for e in exchanges(links))
