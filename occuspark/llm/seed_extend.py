@@ -31,8 +31,8 @@ def _read(codes: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, np.int64), *codes]).astype(np.int64).view(np.uint64), sizes
 
 
-def _describe(text: str, spans: np.ndarray) -> tuple:
-    tokens = text.encode().split()  # bytes split at ASCII white space only
+def _describe(data: bytes, spans: np.ndarray) -> tuple:
+    tokens = data.split()  # bytes split at ASCII white space only
     edges = [0, *spans.ravel().tolist(), len(tokens)]
     kept = [w for lo, hi in zip(edges[::2], edges[1::2]) for w in tokens[lo:hi]]
     return len(tokens), len(tokens) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest(), spans.ravel().tolist()
@@ -42,6 +42,6 @@ def dedup_words(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document: number of words, of removed words, hash of what remains, and the removed runs' bounds."""
     rows = windows.keyed(documents)
     codes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
-    spans = windows.repeated_windows(rows.select("id", "text_hash", codes.alias("units")), _read, length,
-                                     ship_text=False, groups=windows.group_count(rows, GROUP_BYTES))
-    return windows.with_spans(rows, spans, _describe, "n_words bigint, n_removed bigint, kept_sha256 string, spans array<bigint>")
+    groups = windows.group_count(rows, GROUP_BYTES)
+    spans = windows.repeated_windows(rows.select("id", "text_hash", codes.alias("units")), _read, length, ship_text=False, groups=groups)
+    return windows.with_spans(rows, spans, _describe, "n_words bigint, n_removed bigint, kept_sha256 string, spans array<bigint>", groups)

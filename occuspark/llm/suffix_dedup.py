@@ -39,8 +39,7 @@ def remaining(data: bytes, spans: np.ndarray) -> bytes:
     return b"".join(data[lo:hi] for lo, hi in zip(edges[::2], edges[1::2]))
 
 
-def _describe(text: str, spans: np.ndarray) -> tuple:
-    data = text.encode()
+def _describe(data: bytes, spans: np.ndarray) -> tuple:
     return (len(data), int((spans[:, 1] - spans[:, 0]).sum()), len(spans),
             hashlib.sha256(remaining(data, spans)).hexdigest(), spans.ravel().tolist())
 
@@ -48,7 +47,7 @@ def _describe(text: str, spans: np.ndarray) -> tuple:
 def dedup_bytes(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document: sizes, number of removed runs, hash of what remains, and the removed runs' bounds."""
     rows = windows.keyed(documents)
-    spans = windows.repeated_windows(rows.select("id", "text_hash", rows["text"].alias("units")), _read, length,
-                                     ship_text=True, groups=windows.group_count(rows, GROUP_BYTES))
+    groups = windows.group_count(rows, GROUP_BYTES)
+    spans = windows.repeated_windows(rows.select("id", "text_hash", rows["text"].alias("units")), _read, length, ship_text=True, groups=groups)
     return windows.with_spans(rows, spans, _describe,
-                              "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, spans array<bigint>")
+                              "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, spans array<bigint>", groups)

@@ -6,6 +6,11 @@ so windows are dealt to tasks by anchor and compared there.  Consecutive windows
 with one anchor travel together as a stretch.  A stretch that several documents of
 one input batch share is sent once, by the document with the smallest id, so a
 passage in a third of all documents does not gather in one task.
+
+The stretches overlap, so together they are longer than the texts.  To keep them small
+on their way, several batches share one compressed block for each group, numbers travel
+with their bytes apart, and a hash of the text goes along only where the id alone does
+not tell documents apart.
 """
 
 from __future__ import annotations
@@ -20,6 +25,8 @@ from pyspark.sql import functions as F
 
 ANCHOR = 12               # units in an anchor
 BATCH_UNITS = 2_000_000   # units hashed at once
+BLOCK_BYTES = 16_000_000  # of texts or hashes that are dealt into blocks at once
+SPANS_HELD = 500_000      # spans that a comparing task joins before it sends them
 GROUP_WINDOWS = 2_000_000  # windows compared at once, about
 NO_ID = 2 ** 63 - 1       # a document without id counts as the last one
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -97,8 +104,8 @@ class LevelledIndex:
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.found: list[np.ndarray] = []
 
-    def _scan(self, keys: np.ndarray, ids: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
+    def _scan(self, keys: np.ndarray, ids: np.ndarray, where: np.ndarray, sort: str = "stable") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(keys, kind=sort)  # the stable sort makes use of levels that are in order already
         keys, ids, where = keys[order], ids[order], where[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         smallest = np.repeat(np.minimum.reduceat(ids, first), np.diff(first, append=len(keys)))
@@ -109,7 +116,7 @@ class LevelledIndex:
     def add(self, keys: np.ndarray, ids: np.ndarray, where: np.ndarray) -> None:
         if not len(keys):
             return
-        level = self._scan(keys, ids, where)
+        level = self._scan(keys, ids, where, "quicksort")
         while self.levels and len(self.levels[-1][0]) <= len(level[0]):
             level = self._scan(*map(np.concatenate, zip(self.levels.pop(), level)))
         self.levels.append(level)
@@ -137,12 +144,31 @@ def unpack(blob: bytes, kinds: tuple[str, ...]) -> list[np.ndarray]:
     return found
 
 
-KINDS = ("i8", "i8", "i4", "i4", "i4")  # ids, text hashes, and per stretch: document, start, windows (0 or less: known repeat)
+def bytes_apart(values: np.ndarray) -> np.ndarray:
+    """First bytes of all values, then second bytes, and so on: numbers compress better so."""
+    return np.ascontiguousarray(values.view("u1").reshape(-1, values.itemsize).T).ravel()
+
+
+def bytes_together(planes: np.ndarray, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def share_of(ids: np.ndarray, hashes: np.ndarray, shares: int) -> np.ndarray:
+    """The share of the documents in which a text meets its spans."""
+    return (mixed(mixed(ids.view(np.uint64)) + hashes.view(np.uint64)) % np.uint64(shares)).astype(np.int64)
+
+
+def in_groups(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group with the positions of its members, in their order."""
+    order = np.argsort(group, kind="stable")
+    edges = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1], True]) if len(order) else [0]
+    for lo, hi in zip(edges, edges[1:]):
+        yield int(group[order[lo]]), order[lo:hi]
 
 
 def repeated_windows(documents: DataFrame, read: Callable[[pd.Series], tuple[np.ndarray, np.ndarray]], length: int,
                      ship_text: bool, groups: int) -> DataFrame:
-    """Spans covered by repeated windows: ``id, text_hash, spans`` (packed int32 starts and ends).
+    """Spans covered by repeated windows, in blocks for ``with_spans``: ``share, blob``.
 
     ``documents`` has ``id, text_hash, units``; ``read`` turns a batch of units into
     one array and the documents' sizes.  With ``ship_text`` the units themselves go to
@@ -150,54 +176,82 @@ def repeated_windows(documents: DataFrame, read: Callable[[pd.Series], tuple[np.
     """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
             units, sizes = read(batch["units"])
             cuts = np.r_[0, np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_UNITS)) + 1, len(sizes)]
             ends = np.r_[0, np.cumsum(sizes)]
             for lo, hi in zip(cuts, cuts[1:]):
                 if hi > lo:
-                    yield send(units[ends[lo]:ends[hi]], sizes[lo:hi], batch["id"].to_numpy()[lo:hi], batch["text_hash"].to_numpy()[lo:hi])
-
-    def send(units: np.ndarray, sizes: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
+                    held.append(cut(units[ends[lo]:ends[hi]], sizes[lo:hi], batch["id"].to_numpy()[lo:hi], batch["text_hash"].to_numpy()[lo:hi]))
+                    size += held[-1][0].nbytes
+                if size >= BLOCK_BYTES:
+                    yield blocks(held)
+                    held, size = [], 0
+        if held:
+            yield blocks(held)
+
+    def cut(units: np.ndarray, sizes: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What is sent of a batch, its ids and hashes, and per stretch: group, content, document, position, start and windows."""
         anchor, content, doc, at, count, windows = stretches(units, sizes, length)
         start = at - (np.cumsum(sizes) - sizes)[doc]
+        group = (mixed(anchor) % np.uint64(groups)).astype(np.int64)
+        return units if ship_text else windows, ids, hashes, group, content, doc, at, start.astype("i4"), count.astype("i4")
+
+    def blocks(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        """One block for each group, with the stretches of all batches in ``held``."""
+        before = np.cumsum([[0, 0]] + [[len(source), len(ids)] for source, ids, *_ in held], axis=0)
+        source, ids, hashes, group, content, doc, at, start, count = map(np.concatenate, zip(*held))
+        stretches_of = [len(h[3]) for h in held]
+        at, doc = at + np.repeat(before[:-1, 0], stretches_of), doc + np.repeat(before[:-1, 1], stretches_of)
         # of equal stretches, only those of the smallest document need comparing
-        order = np.lexsort((ids[doc], content))
+        order = np.argsort(content)
         first = np.flatnonzero(np.r_[True, content[order][1:] != content[order][:-1]]) if len(order) else order
-        smallest = np.repeat(ids[doc][order][first], np.diff(first, append=len(order)))
-        known = np.zeros(len(doc), bool)
-        known[order] = ids[doc][order] > smallest
-        group = (mixed(anchor) % np.uint64(groups)).astype(np.int64)
-        order = np.lexsort((doc, group))
-        edges = np.flatnonzero(np.r_[True, group[order][1:] != group[order][:-1], True]) if len(order) else [0]
+        owner = ids[doc][order]
+        known = owner > np.repeat(np.minimum.reduceat(owner, first), np.diff(first, append=len(order))) if len(order) else order
+        count[order[known]] *= -1
         rows = []
-        for lo, hi in zip(edges, edges[1:]):
-            own = order[lo:hi]
-            sent = own[~known[own]]
-            docs, which = np.unique(doc[own], return_inverse=True)
-            body = units[spread(at[sent], count[sent] + length - 1)] if ship_text else windows[spread(at[sent], count[sent])]
-            rows.append((int(group[own[0]]), pack(ids[docs], hashes[docs], which.astype("i4"), start[own].astype("i4"),
-                                                   np.where(known[own], -count[own], count[own]).astype("i4"), body)))
+        for number, own in in_groups(group):
+            sent = own[count[own] > 0]
+            following = np.r_[True, doc[own][1:] != doc[own][:-1]]
+            docs = doc[own][following]
+            body = source[spread(at[sent], count[sent] + (length - 1 if ship_text else 0))]
+            rows.append((number, pack(bytes_apart(ids[docs]), hashes[docs], following.astype("u1"),
+                                                   bytes_apart(start[own]), bytes_apart(count[own]), body)))
         return pd.DataFrame(rows, columns=["group", "blob"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, blobs = None, []
+        current, blobs, found = None, [], []
         for batch in batches:
             for group, blob in zip(batch["group"], batch["blob"]):
                 if group != current and blobs:
-                    yield spans(blobs)
+                    found.append(spans(blobs))
                     blobs = []
+                    if sum(len(f[0]) for f in found) >= SPANS_HELD:
+                        yield by_share(*map(np.concatenate, zip(*found)))
+                        found = []
                 current = group
                 blobs.append(blob)
         if blobs:
-            yield spans(blobs)
-
-    def spans(blobs: list[bytes]) -> pd.DataFrame:
+            found.append(spans(blobs))
+        if found:
+            yield by_share(*map(np.concatenate, zip(*found)))
+
+    def by_share(ids: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame:
+        ids, hashes, start, end = spans_of_documents(ids, hashes, start, end)
+        rows = [(share, pack(bytes_apart(ids[own]), hashes[own], bytes_apart(start[own].astype("i4")), bytes_apart(end[own].astype("i4"))))
+                for share, own in in_groups(share_of(ids, hashes, groups))]
+        return pd.DataFrame(rows, columns=["share", "blob"])
+
+    def spans(blobs: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Ids and text hashes of documents with the starts and ends of their repeats in one group."""
         index = LevelledIndex()
         ids, hashes, docs, starts, held, n_docs, n_windows = [], [], [], [], [], 0, 0
         known_doc, known_start, known_end = [], [], []
         for k, blob in enumerate(blobs):
-            own_ids, own_hashes, which, start, count, body = unpack(blob, (*KINDS, "u1" if ship_text else "u8"))
+            own_ids, own_hashes, following, start, count, body = unpack(blob, ("u1", "i8", "u1", "u1", "u1", "u1" if ship_text else "u8"))
+            own_ids, start, count = bytes_together(own_ids, "i8"), bytes_together(start, "i4"), bytes_together(count, "i4")
+            which = np.cumsum(following) - 1
             known, sent = count < 0, count > 0
             known_doc.append(which[known] + n_docs)
             known_start.append(start[known])
@@ -222,16 +276,12 @@ def repeated_windows(documents: DataFrame, read: Callable[[pd.Series], tuple[np.
         start = np.concatenate([np.concatenate(starts)[found], *known_start])
         end = np.concatenate([np.concatenate(starts)[found] + length, *known_end])
         ids, hashes = np.concatenate(ids), np.concatenate(hashes)
-        # one row per document: blobs of one document may come from several tasks
         doc, start, end = join_spans(doc, start, end)
-        edges = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1], True]) if len(doc) else [0]
-        packed = np.column_stack([start, end]).astype("<i4")
-        return pd.DataFrame({"id": ids[doc[edges[:-1]]] if len(doc) else ids[:0], "text_hash": hashes[doc[edges[:-1]]] if len(doc) else hashes[:0],
-                             "spans": [packed[lo:hi].tobytes() for lo, hi in zip(edges, edges[1:])]})
+        return ids[doc], hashes[doc], start, end
 
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return documents.mapInPandas(deal, "group int, blob binary").repartition(partitions, "group") \
-        .sortWithinPartitions("group").mapInPandas(compare, "id bigint, text_hash bigint, spans binary")
+        .sortWithinPartitions("group").mapInPandas(compare, "share int, blob binary")
 
 
 def join_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -247,43 +297,84 @@ def join_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.
     return doc[first], start[first], (reach - shift)[last]
 
 
-def with_spans(documents: DataFrame, spans: DataFrame, describe: Callable[[str, np.ndarray], tuple], schema: str) -> DataFrame:
-    """``describe(text, spans)`` of every document; spans is an (n, 2) array of maximal removed runs.
+def spans_of_documents(ids: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same spans by document, with overlapping or touching ones joined."""
+    order = np.lexsort((hashes, ids))
+    ids, hashes = ids[order], hashes[order]
+    doc = np.cumsum(np.r_[False, (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1])][:len(ids)])
+    first = np.searchsorted(doc, np.arange(doc[-1] + 1)) if len(doc) else doc
+    doc, start, end = join_spans(doc, start[order], end[order])
+    return ids[first[doc]], hashes[first[doc]], start, end
+
+
+def with_spans(documents: DataFrame, spans: DataFrame, describe: Callable[[bytes, np.ndarray], tuple], schema: str, shares: int) -> DataFrame:
+    """``describe(text, spans)`` of every document, its text in UTF-8; spans is an (n, 2) array of maximal removed runs.
 
-    Spans and texts meet in one shuffle by document and are merged as they stream by.
+    Documents are dealt into ``shares``, as the blocks of ``spans`` are.  Texts travel in compressed
+    blocks too, and each share's spans come before its texts.
     """
     names = [field.split()[0] for field in schema.split(", ")]
 
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            raw = [t.encode() for t in batch["text"]]
+            sizes = np.array([len(r) for r in raw], np.int64)
+            cuts = np.r_[0, np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_UNITS)) + 1, len(sizes)]
+            for lo, hi in zip(cuts, cuts[1:]):
+                held.append((raw[lo:hi], *(batch[c].to_numpy()[lo:hi] for c in ("id", "text_hash", "no_id"))))
+                size += int(sizes[lo:hi].sum())
+                if size >= BLOCK_BYTES:
+                    yield blocks(held)
+                    held, size = [], 0
+        if held:
+            yield blocks(held)
+
+    def blocks(held: list[tuple]) -> pd.DataFrame:
+        raw = [r for texts, *_ in held for r in texts]
+        ids, hashes, no_id = (np.concatenate([h[k] for h in held]) for k in (1, 2, 3))
+        rows = []
+        for share, own in in_groups(share_of(ids, hashes, shares)):
+            texts = [raw[k] for k in own]
+            rows.append((share, True, pack(bytes_apart(ids[own]), hashes[own], no_id[own].astype("u1"), np.array([len(t) for t in texts], np.int64),
+                                            np.frombuffer(b"".join(texts), np.uint8))))
+        return pd.DataFrame(rows, columns=["share", "texts", "blob"])
+
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, held = None, []
+        current, held, cuts, none = None, [], {}, np.empty((0, 2), np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text_hash, no_id, text, packed in zip(batch["id"], batch["text_hash"], batch["no_id"], batch["text"], batch["spans"]):
-                if (doc_id, text_hash) != current:
-                    current, held = (doc_id, text_hash), []
-                if packed is not None:
-                    held.append(np.frombuffer(packed, "<i4").reshape(-1, 2))
+            for share, texts, blob in zip(batch["share"], batch["texts"], batch["blob"]):
+                if share != current:
+                    current, held, cuts = share, [], {}
+                if not texts:
+                    ids, hashes, start, end = unpack(blob, ("u1", "i8", "u1", "u1"))
+                    held.append((bytes_together(ids, "i8"), hashes, bytes_together(start, "i4"), bytes_together(end, "i4")))
                     continue
-                cut = np.concatenate(held) if held else np.empty((0, 2), np.int64)
-                if len(held) > 1:
-                    _, start, end = join_spans(np.zeros(len(cut), np.int64), cut[:, 0], cut[:, 1])
-                    cut = np.column_stack([start, end])
-                held = [cut]
-                rows.append((None if no_id else doc_id, *describe(text, cut)))
+                if held:
+                    ids, hashes, start, end = spans_of_documents(*map(np.concatenate, zip(*held)))
+                    edges = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1]), True])
+                    both = np.column_stack([start, end])
+                    cuts, held = {(int(ids[lo]), int(hashes[lo])): both[lo:hi] for lo, hi in zip(edges, edges[1:])}, []
+                ids, hashes, no_id, sizes, body = unpack(blob, ("u1", "i8", "u1", "i8", "u1"))
+                body, ends = body.tobytes(), np.cumsum(sizes).tolist()
+                for doc_id, text_hash, unnamed, lo, hi in zip(bytes_together(ids, "i8").tolist(), hashes.tolist(), no_id, [0, *ends], ends):
+                    rows.append((None if unnamed else doc_id, *describe(body[lo:hi], cuts.get((doc_id, text_hash), none))))
             frame = pd.DataFrame(rows, columns=["doc_id", *names])
             yield frame.assign(doc_id=frame["doc_id"].astype("Int64"))
 
-    texts = documents.select("id", "text_hash", "no_id", "text", F.lit(None).cast("binary").alias("spans"))
-    cuts = spans.select("id", "text_hash", F.lit(False).alias("no_id"), F.lit(None).cast("string").alias("text"), "spans")
+    texts = documents.select("id", "text_hash", "no_id", "text").mapInPandas(deal, "share int, texts boolean, blob binary")
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.unionByName(cuts).repartition(partitions, "id", "text_hash") \
-        .sortWithinPartitions("id", "text_hash", F.col("spans").isNull()).mapInPandas(merge, f"doc_id bigint, {schema}")
+    return texts.unionByName(spans.select("share", F.lit(False).alias("texts"), "blob")).repartition(partitions, "share") \
+        .sortWithinPartitions("share", "texts").mapInPandas(merge, f"doc_id bigint, {schema}")
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    """``id, text_hash, no_id, text`` with nulls replaced."""
+    """``id, text_hash, no_id, text`` with nulls replaced; the hash is 0 where the id is enough to tell documents apart."""
     text = F.coalesce("text", F.lit(""))
-    return documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("text_hash"),
+    repeated = not documents.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1").isEmpty()
+    text_hash = F.xxhash64(text) if repeated else F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(F.lit(0))
+    return documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_hash.cast("bigint").alias("text_hash"),
                             F.col("doc_id").isNull().alias("no_id"), text.alias("text"))
 
 

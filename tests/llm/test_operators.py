@@ -19,6 +19,7 @@ from occuspark.llm import (
     suffix_dedup,
     token_files,
     warc,
+    windows,
 )
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string"  # a clashing extra column
@@ -85,6 +86,29 @@ def test_repeated_passages(docs, none):
     assert seed_extend.dedup_words(none).count() == 0
 
 
+def test_repeats_are_found_over_several_batches_and_blocks(spark, docs, none, monkeypatch):
+    monkeypatch.setattr(windows, "BATCH_UNITS", 3_000)
+    monkeypatch.setattr(windows, "BLOCK_BYTES", 9_000)
+    once = ROWS[:len(TEXTS)]  # no id is repeated, so no text hash is sent
+    found = suffix_dedup.dedup_bytes(spark.createDataFrame(once, SCHEMA).coalesce(1)).collect()
+    assert {(r.doc_id, r.n_bytes, r.n_removed, r.kept_sha256) for r in found} == without_repeats(
+        once, lambda t: (t or "").encode(), bytes)
+    test_repeated_bytes(docs, none)
+    test_repeated_passages(docs, none)
+
+
+def test_text_hashes_travel_only_with_ids_that_need_them(spark):
+    hashed = lambda rows: [r.text_hash != 0 for r in windows.keyed(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("id").collect()]
+    assert hashed([(1, "a"), (2, "b"), (None, "c"), (None, "d")]) == [False, False, True, True]
+    assert hashed([(1, "a"), (1, "b"), (None, "c")]) == [True, True, True]
+
+
+def test_numbers_are_sent_with_their_bytes_apart():
+    ids = np.arange(0, 5_000_000, 977)
+    assert (windows.bytes_together(windows.bytes_apart(ids), "i8") == ids).all()
+    assert len(windows.pack(windows.bytes_apart(ids))) < len(windows.pack(ids)) / 2
+
+
 def test_similar_documents(docs, none):
     found = {r.doc_id: r for r in ngram_join.link_documents(docs).collect()}
     assert [found[k].component_id for k in (3, 4, 5, 6, 7, 8, 0)] == [3, 3, 3, 6, 7, 8, 0]
